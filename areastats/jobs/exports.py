@@ -25,7 +25,6 @@ from areastats.operators.combine import fan_out, union_aligned, union_by_name
 from areastats.operators.levels import assign_level, kept_columns, non_null_counts
 from areastats.operators.ordering import assign_periods, number_by_first_appearance, rank_nulls_last, translated_label
 from areastats.operators.reshape import dedupe_min, merge_wide, pivot_wide
-from areastats.operators.rollup import append_rollup
 from areastats.plans import census
 from areastats.plans.atlas import atlas_header
 from areastats.sources.lookups import region_dimension
@@ -270,10 +269,9 @@ def pivot_single(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_wide(long, ["communities", "periodo"], "index_type", "value", values=list(names), names=names)
 
 
-def rent_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def rent_kind_rows(rows: DataFrame, kind: str) -> DataFrame:
     """Rent rows of one kind with codes, year and value; exact repeats once."""
-    rows = read_table(spark, data_dir, "rent_rows").where(F.col("tipo_de_dato") == F.lit(kind))
-    distinct = rows.drop("line_no").distinct()
+    distinct = rows.where(F.col("tipo_de_dato") == F.lit(kind)).drop("line_no").distinct()
     return distinct.select(
         slice_text("distritos", 1, 5).alias("Municipality_code"),
         slice_text("distritos", 6, 2).alias("District_code"),
@@ -284,10 +282,14 @@ def rent_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def rollup_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual rent variation by district plus its unweighted mean per municipality."""
-    detail = rent_kind(spark, data_dir, "Variación anual").where(F.col("Municipality_code").isNotNull())
-    return append_rollup(detail, ["Municipality_code", "Year"], "District_code", ["value"], how="mean").select(
-        "Municipality_code", "District_code", "Year", "value"
+    rows = read_table(spark, data_dir, "rent_rows").where(F.col("distritos").isNotNull())
+    detail = rent_kind_rows(rows, "Variación anual")
+    rolled = (
+        detail.groupBy("Municipality_code", "Year")
+        .agg(F.avg("value").alias("value"))
+        .withColumn("District_code", F.lit(None).cast("string"))
     )
+    return detail.unionByName(rolled).select("Municipality_code", "District_code", "Year", "value")
 
 
 CENSUS_DIMENSIONS = ("sexo", "edad", "nacionalidad", "lugar_nacimiento", "relacion_nacimiento")
