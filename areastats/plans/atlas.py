@@ -15,11 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastats.functions.labels import column_name, composite_label, recode, slice_text
+from areastats.functions.labels import composite_label, recode, slice_text
 from areastats.functions.parsing import parse_decimal
 from areastats.operators.levels import drop_empty_columns_by_level, level_expression
-from areastats.operators.reshape import distinct_values
-from areastats.plans.wide import group_files, label_owners, merge_file_groups
+from areastats.plans.wide import merge_file_groups, release_layout
 
 AREA_KEYS = ("Municipality_name", "Municipality_code", "District_code", "Section_code", "Year")
 LEVELS = ("Municipality", "Districts", "Sections")
@@ -52,7 +51,8 @@ def atlas_header(indicator="indicator", sex="sex", nationality="nationality", ag
 
 def atlas_cells(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """Long cells with province group and file position from the manifest:
-    ``group_pos, file_pos, <area keys>, label, value``."""
+    ``group_pos, file_pos, <area keys>, label, value``; ``label`` is the raw header
+    (column names are derived once per distinct header, see ``plans.wide``)."""
     files = manifest.select("file_id", "group_pos", "file_pos")
     return rows.join(files, "file_id").select(
         "group_pos",
@@ -62,7 +62,7 @@ def atlas_cells(rows: DataFrame, manifest: DataFrame) -> DataFrame:
         slice_text("distritos", 6, 2).alias("District_code"),
         slice_text("secciones", 8, 3).alias("Section_code"),
         F.col("periodo").try_cast("int").alias("Year"),
-        column_name(atlas_header()).alias("label"),
+        atlas_header().alias("label"),
         parse_decimal("total").alias("value"),
     )
 
@@ -91,9 +91,8 @@ def income_atlas_table(
     filtering the full table.  Rows that fit no level are left out.
     """
     cells = atlas_cells(rows, manifest)
-    owners = label_owners(cells)
-    groups = group_files(cells)
-    labels = list(columns) if columns is not None else distinct_values(owners, "label")
+    layout = release_layout(cells)
+    labels = list(columns) if columns is not None else list(layout.columns)
     main = cells
     if municipality_codes is not None:
         codes = [municipality_codes] if isinstance(municipality_codes, str) else list(municipality_codes)
@@ -101,7 +100,7 @@ def income_atlas_table(
         for code in codes:
             prefix = prefix | F.col("municipalities").startswith(code)
         main = atlas_cells(rows.where(prefix), manifest).where(F.col("Municipality_code").isin(codes))
-    wide = merge_file_groups(main, AREA_KEYS, labels, owners.where(F.col("label").isin(labels)), groups)
+    wide = merge_file_groups(main, AREA_KEYS, layout, labels)
     return wide.select(
         atlas_level().alias("level"),
         F.lit("ES").alias("Country_code"),

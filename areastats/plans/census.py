@@ -17,13 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastats.functions.labels import column_name, composite_label, finest_label, location_codes, normalize_age_band, recode
+from areastats.functions.labels import composite_label, finest_label, location_codes, normalize_age_band, recode
 from areastats.functions.parsing import parse_count
 from areastats.operators.columns import rename_strict
 from areastats.operators.levels import level_expression
-from areastats.operators.reshape import distinct_values
 from areastats.operators.rollup import rollup_rows
-from areastats.plans.wide import group_files, label_owners, merge_file_groups
+from areastats.session import ensure_checkpoint_dir
+from areastats.plans.wide import merge_file_groups, release_layout
 
 FIRST_YEAR = 2021
 POPULATION = "Population"
@@ -90,7 +90,7 @@ def census_cells(rows: DataFrame, manifest: DataFrame) -> DataFrame:
         "file_pos",
         (F.lit(FIRST_YEAR) + F.col("group_pos")).cast("int").alias("Year"),
         finest_label("section", "municipality", "province", "national", "mixed_location").alias("Location"),
-        column_name(census_header(dims)).alias("label"),
+        census_header(dims).alias("label"),
         parse_count("total").alias("value"),
     )
 
@@ -113,9 +113,8 @@ def population_census_table(rows: DataFrame, manifest: DataFrame, columns: Seque
     label are still decided over the whole release.
     """
     cells = census_cells(rows, manifest)
-    owners = label_owners(cells)
-    groups = group_files(cells)
-    labels = list(columns) if columns is not None else distinct_values(owners, "label")
+    layout = release_layout(cells)
+    labels = list(columns) if columns is not None else list(layout.columns)
     codes = location_codes(F.col("Location"))
     local = cells.withColumn("_codes", codes).where(F.col("_codes.municipality").isNotNull())
     local = local.select(
@@ -127,14 +126,12 @@ def population_census_table(rows: DataFrame, manifest: DataFrame, columns: Seque
         "label",
         "value",
     )
-    wide = merge_file_groups(
-        local,
-        ("Year", "Location", *CODE_COLUMNS),
-        labels,
-        owners.where(F.col("label").isin(labels)),
-        groups,
-    ).drop("group_pos", "Location")
+    wide = merge_file_groups(local, ("Year", "Location", *CODE_COLUMNS), layout, labels).drop("group_pos", "Location")
     wide = wide.withColumn("Country_code", F.lit("ES"))
+    # The section-level table feeds both the output and the district sums; a
+    # reliable checkpoint (in the session's shared checkpoint folder) computes it once.
+    ensure_checkpoint_dir(wide.sparkSession)
+    wide = wide.checkpoint(eager=True)
     districts = rollup_rows(
         wide.where(F.col("Section_code").isNotNull()),
         ["Country_code", "Province_code", "Municipality_code", "District_code", "Year"],

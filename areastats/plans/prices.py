@@ -138,8 +138,8 @@ CPI_PREFIX = "CPI_2015_base_Class_"
 
 
 def cpi_long(rows: DataFrame, kind: str = INDEX_KIND) -> DataFrame:
-    """``Year, Month, label, column, value`` of one measure kind; class labels are
-    trimmed and the general index is called 'General'."""
+    """``Year, Month, label, value`` of one measure kind; class labels are trimmed
+    and the general index is called 'General'."""
     kept = filter_measure(rows, "tipo_de_dato", kind)
     label = F.trim(F.col("clases"))
     label = F.when(label == F.lit(GENERAL_CLASS_LABEL), F.lit(GENERAL_CLASS)).otherwise(label)
@@ -148,7 +148,6 @@ def cpi_long(rows: DataFrame, kind: str = INDEX_KIND) -> DataFrame:
         period["year"].alias("Year"),
         period["month"].alias("Month"),
         label.alias("label"),
-        F.concat(F.lit(CPI_PREFIX), column_name(label, symbols={})).alias("column"),
         parse_decimal("total").alias("value"),
     )
 
@@ -157,9 +156,24 @@ def consumer_price_index_table(rows: DataFrame, columns=None) -> DataFrame:
     """One national row per year and month, one double column per spending class
     (``CPI_2015_base_Class_`` + the class label made a column name)."""
     long = cpi_long(rows)
-    names = list(columns) if columns is not None else distinct_values(long, "column")
-    wide = pivot_wide(long, ["Year", "Month"], "column", "value", values=names, on_duplicate="min")
-    return wide.select(F.lit("ES").alias("Country_code"), "Year", "Month", *[F.col(f"`{c}`") for c in names])
+    spark = rows.sparkSession
+    labels = distinct_values(long, "label")
+    # Column names are made once per distinct class label, not per row.
+    named = spark.createDataFrame([(lab,) for lab in labels], "label string").select(
+        "label", F.concat(F.lit(CPI_PREFIX), column_name(F.col("label"), symbols={})).alias("column")
+    )
+    names = {r["label"]: r["column"] for r in named.collect()} if labels else {}
+    by_column: dict = {}
+    for lab in labels:
+        by_column.setdefault(names[lab], []).append(lab)
+    wanted = sorted(by_column) if columns is None else list(columns)
+    long = long.withColumn("column", F.col("label"))
+    for column, labs in by_column.items():
+        if len(labs) > 1:
+            long = long.withColumn("column", F.when(F.col("label").isin(labs), F.lit(labs[0])).otherwise(F.col("column")))
+    values = [by_column[c][0] for c in wanted if c in by_column]
+    wide = pivot_wide(long, ["Year", "Month"], "column", "value", values=values, names={by_column[c][0]: c for c in wanted if c in by_column}, on_duplicate="min")
+    return wide.select(F.lit("ES").alias("Country_code"), "Year", "Month", *[F.col(f"`{c}`") for c in wanted if c in by_column])
 
 
 def general_cpi(rows: DataFrame) -> DataFrame:

@@ -7,79 +7,121 @@ files' wide forms are inner-joined on the area keys, and a column found in sever
 files is taken from the earliest file holding it.
 
 Instead of pivoting each file and joining file after file, the whole release is
-handled in one pass over one scan:
+handled in two passes over one scan:
 
-1. ``owners``: for each group and column label, the earliest file holding the label
-   (a small aggregation; its result has one row per group and label).
-2. One hash aggregation grouped by group and area keys computes every column as
-   ``min(value)`` over the owning file's cells (the smallest of repeated cells
-   wins) and a bit mask of the files the area occurs in.
-3. Rows whose mask lacks a file of their group are dropped: the inner join.
+1. ``release_layout``: one aggregation grouped by (group, header) finds the earliest
+   file holding each header and the files present in each group.  Its result has
+   one row per group and header (schema-sized), so it is collected, and the column
+   name of every header is derived from that short list only, not per row.
+2. ``merge_file_groups``: one hash aggregation grouped by group and area keys
+   computes every column as ``min(value)`` over the owning file's cells (the
+   smallest of repeated cells wins) and a bit mask of the files the area occurs in;
+   rows missing a file of their group are dropped, which is the inner join.
 
-That is one shuffle for the whole release, keyed by area, so no single file,
-province or city ends up in one task.
+The data is shuffled once, keyed by area, so no single file, province or city ends
+up in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from areastats.functions.labels import column_name
 from areastats.operators.columns import q
 
+# Above this file position presence is counted instead of kept in a 64-bit mask.
+MASK_BITS = 62
 
-def label_owners(cells: DataFrame, group: str = "group_pos", label: str = "label", file_pos: str = "file_pos") -> DataFrame:
-    """``(group, label, owner_pos)``: the earliest file of each group holding each label."""
-    return cells.groupBy(q(group), q(label)).agg(F.min(q(file_pos)).alias("owner_pos"))
 
+@dataclass
+class ReleaseLayout:
+    """Which file owns each header, which files each group has, and column names."""
 
-def group_files(cells: DataFrame, group: str = "group_pos", file_pos: str = "file_pos") -> DataFrame:
-    """``(group, files_mask, n_files, max_pos)`` over the files present in each group."""
-    files = cells.select(q(group), q(file_pos)).distinct()
-    return files.groupBy(q(group)).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.least(q(file_pos), F.lit(62)))).alias("files_mask"),
-        F.count(F.lit(1)).alias("n_files"),
-        F.max(q(file_pos)).alias("max_pos"),
-    )
+    owners: list[tuple]  # (group, header, owner_pos)
+    group_positions: dict  # group -> sorted file positions present
+    columns: dict  # column name -> list of headers sharing it
+
+    def owners_frame(self, spark: SparkSession, group: str, label: str) -> DataFrame:
+        schema = f"`{group}` int, `{label}` string, owner_pos int"
+        return spark.createDataFrame(self.owners, schema)
+
+    def groups_frame(self, spark: SparkSession, group: str) -> DataFrame:
+        rows = [
+            (g, sum(1 << min(p, MASK_BITS) for p in ps), len(ps), max(ps)) for g, ps in self.group_positions.items()
+        ]
+        return spark.createDataFrame(rows, f"`{group}` int, files_mask bigint, n_files bigint, max_pos int")
+
+    @property
+    def largest_position(self) -> int:
+        return max((max(ps) for ps in self.group_positions.values()), default=0)
+
+
+def release_layout(
+    cells: DataFrame,
+    group: str = "group_pos",
+    label: str = "label",
+    file_pos: str = "file_pos",
+    symbols=None,
+) -> ReleaseLayout:
+    """Collect the layout of a release with one aggregation whose result has one row
+    per group, header and file (bounded by the release's layout, not its rows)."""
+    spark = cells.sparkSession
+    # Distinct (group, header, file) triples: one per file holding each header.
+    rows = cells.select(q(group), q(label), q(file_pos)).distinct().collect()
+    owner: dict = {}
+    positions: dict = {}
+    for g, h, p in rows:
+        if p is None:
+            continue
+        owner[(g, h)] = min(p, owner.get((g, h), p))
+        positions.setdefault(g, set()).add(p)
+    owners = [(g, h, p) for (g, h), p in owner.items()]
+    headers = sorted({h for (_, h) in owner if h is not None})
+    names: dict = {}
+    if headers:
+        named = spark.createDataFrame([(h,) for h in headers], "h string").select(
+            "h", column_name(F.col("h"), symbols).alias("n")
+        )
+        for r in named.collect():
+            names.setdefault(r["n"], []).append(r["h"])
+    return ReleaseLayout(owners, {g: sorted(p) for g, p in positions.items()}, dict(sorted(names.items())))
 
 
 def merge_file_groups(
     cells: DataFrame,
     keys: Sequence[str],
-    labels: Sequence[str],
-    owners: DataFrame,
-    groups: DataFrame,
+    layout: ReleaseLayout,
+    columns: Sequence[str] | None = None,
     group: str = "group_pos",
     label: str = "label",
     file_pos: str = "file_pos",
     value: str = "value",
-    extra_aggs: Sequence = (),
 ) -> DataFrame:
     """Wide rows of every group: inner join of its files on ``keys``, one column per
-    label taken from the label's owning file.
-
-    ``cells`` hold ``group, file_pos, keys..., label, value``; ``owners`` and
-    ``groups`` come from ``label_owners`` and ``group_files`` (computed over all of a
-    group's cells, even when ``cells`` were filtered).  When a group has more than 63
-    files, presence is counted instead of masked.
-    """
-    largest = groups.agg(F.max("max_pos")).first()[0]
-    if largest is not None and largest >= 62:
+    name in ``layout.columns`` (or the listed ``columns``), each taken from the file
+    owning its header.  ``cells`` may be a filtered part of the release the layout
+    was read from."""
+    spark = cells.sparkSession
+    wanted = list(columns) if columns is not None else list(layout.columns)
+    if layout.largest_position >= MASK_BITS:
         presence = F.count_distinct(q(file_pos)).alias("_present")
         complete = F.col("_present") == F.col("n_files")
     else:
         presence = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), q(file_pos))).alias("_present")
         complete = F.col("_present") == F.col("files_mask")
-    owned = cells.join(F.broadcast(owners), [group, label], "left").withColumn(
-        "_owned", q(file_pos) == F.col("owner_pos")
-    )
+    # Both lookups hold one row per group and header or per group: schema-sized.
+    owners = F.broadcast(layout.owners_frame(spark, group, label))
+    groups = F.broadcast(layout.groups_frame(spark, group).select(group, "files_mask", "n_files"))
+    owned = cells.join(owners, [group, label], "left").withColumn("_owned", q(file_pos) == F.col("owner_pos"))
     lab, val = q(label), q(value)
-    aggs = [F.min(F.when(F.col("_owned") & (lab == F.lit(name)), val)).alias(name) for name in labels]
-    wide = owned.groupBy(q(group), *[q(k) for k in keys]).agg(presence, *aggs, *extra_aggs)
-    return (
-        wide.join(F.broadcast(groups.select(group, "files_mask", "n_files")), group)
-        .where(complete)
-        .drop("_present", "files_mask", "n_files")
-    )
+    aggs = []
+    for name in wanted:
+        headers = layout.columns.get(name, [])
+        match = lab.isin(headers) if len(headers) != 1 else lab == F.lit(headers[0])
+        aggs.append(F.min(F.when(F.col("_owned") & match, val)).alias(name))
+    wide = owned.groupBy(q(group), *[q(k) for k in keys]).agg(presence, *aggs)
+    return wide.join(groups, group).where(complete).drop("_present", "files_mask", "n_files")
