@@ -91,7 +91,7 @@ def drop_empty_columns_by_level(
         by_level[row.level].add(row.column_name)
     out = {}
     for level in levels:
-        cols = [c for c in df.columns if c in by_level[level]]
+        cols = [c for c in df.columns if c in by_level[level] or c == column]
         out[level] = df.where(q(column) == F.lit(level)).select(*[q(c) for c in cols])
     return out
 
