@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from areastats.functions.labels import slice_text
 from areastats.functions.parsing import is_locale_number, is_missing_text, parse_decimal
 from areastats.jobs.pipelines import BIG_CITY, section_directory
-from areastats.operators.combine import enrich
+from areastats.operators.combine import enrich, union_by_name
 from areastats.plans.atlas import NET_INCOME_PER_PERSON, income_atlas_table
 from areastats.plans.census import POPULATION, population_census_table
 from areastats.plans.prices import general_cpi, house_price_by_community, rental_price_index_table
@@ -198,6 +198,7 @@ def export_quality(tables: dict[str, DataFrame], manifest: DataFrame, quarantine
     malformed statistics.  Rows with malformed totals are written to
     ``quarantine_path`` when it is given."""
     per_file = []
+    quarantined = []
     for name, df in tables.items():
         content = [c for c in df.columns if c != "line_no"]
         # Level 1: one row per distinct row content; level 2 sums per file.
@@ -212,9 +213,11 @@ def export_quality(tables: dict[str, DataFrame], manifest: DataFrame, quarantine
                 F.sum(F.when(malformed, F.col("_n")).otherwise(0)).alias("malformed"),
             )
         )
-        if quarantine_path is not None:
-            bad = df.where(~is_missing_text(F.col("total")) & ~is_locale_number(F.col("total")))
-            bad.withColumn("source_table", F.lit(name)).write.parquet(f"{quarantine_path}/table={name}")
+        bad = df.where(~is_missing_text(F.col("total")) & ~is_locale_number(F.col("total")))
+        quarantined.append(bad.withColumn("source_table", F.lit(name)))
+    if quarantine_path is not None:
+        # One write for every table's malformed rows, partitioned by table.
+        union_by_name(quarantined).write.partitionBy("source_table").parquet(quarantine_path)
     stacked = per_file[0]
     for p in per_file[1:]:
         stacked = stacked.unionByName(p)

@@ -57,14 +57,15 @@ def rental_price_index_table(rows: DataFrame) -> DataFrame:
     """District rows and their municipality means (each district counted once,
     unweighted, nulls skipped) under a ``level`` column."""
     districts = rent_districts(rows)
-    municipalities = (
-        districts.where(F.col("Municipality_code").isNotNull())
-        .groupBy("Municipality_code", "Year")
-        .agg(F.avg("Household_rental_index").alias("Household_rental_index"))
-        .withColumn("District_code", F.lit(None).cast("string"))
-    )
-    both = districts.withColumn("level", F.lit("Districts")).unionByName(
-        municipalities.withColumn("level", F.lit("Municipality"))
+    # District rows and municipal means as two grouping sets over the district table:
+    # one scan and one district shuffle feed both levels.  A district group holds one
+    # row, so its mean is its value.
+    keys = ["Municipality_code", "District_code", "Year"]
+    both = (
+        districts.groupingSets([keys, ["Municipality_code", "Year"]], *keys)
+        .agg(F.grouping_id().alias("_set"), F.avg("Household_rental_index").alias("Household_rental_index"))
+        .where((F.col("_set") == 0) | F.col("Municipality_code").isNotNull())
+        .withColumn("level", F.when(F.col("_set") == 0, F.lit("Districts")).otherwise(F.lit("Municipality")))
     )
     return both.select(
         "level",
