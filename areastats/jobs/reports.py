@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.labels import slice_text
-from areastats.functions.parsing import is_locale_number, is_missing_text, parse_decimal
+from areastats.functions.parsing import is_locale_number, is_missing_text
 from areastats.jobs.pipelines import BIG_CITY, section_directory
 from areastats.operators.combine import enrich, union_by_name
 from areastats.plans.atlas import NET_INCOME_PER_PERSON, income_atlas_table

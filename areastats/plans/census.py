@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from areastats.functions.labels import composite_label, finest_label, location_codes, normalize_age_band, recode
 from areastats.functions.parsing import parse_count
 from areastats.operators.columns import rename_strict
-from areastats.operators.levels import level_expression
+from areastats.operators.levels import drop_empty_columns_by_level, level_expression
 from areastats.operators.rollup import rollup_rows
 from areastats.session import ensure_checkpoint_dir
 from areastats.plans.wide import merge_file_groups, release_layout
@@ -148,3 +148,16 @@ def population_census_table(rows: DataFrame, manifest: DataFrame, columns: Seque
         "Year",
         *[F.col(f"`{c}`") for c in labels],
     ).where(F.col("level").isNotNull())
+
+
+def population_census(rows: DataFrame, manifest: DataFrame) -> dict[str, DataFrame]:
+    """``{"Municipality", "Districts", "Sections"}`` tables, each without the columns
+    its level never fills (its key columns are always kept)."""
+    table = population_census_table(rows, manifest)
+    base = ["level", "Country_code", "Province_code", "Municipality_code", "Year"]
+    keys = {
+        "Municipality": base,
+        "Districts": base + ["District_code"],
+        "Sections": base + ["District_code", "Section_code"],
+    }
+    return drop_empty_columns_by_level(table, "level", keys)

@@ -18,6 +18,7 @@ from areastats.functions.labels import column_name, slice_text
 from areastats.functions.parsing import parse_decimal, parse_month, parse_quarter
 from areastats.operators.columns import filter_measure, rename_strict
 from areastats.operators.combine import fan_out
+from areastats.operators.levels import drop_empty_columns_by_level
 from areastats.operators.reshape import distinct_values, pivot_wide
 from areastats.sources.lookups import region_dimension
 
@@ -181,3 +182,20 @@ def general_cpi(rows: DataFrame) -> DataFrame:
     """``Year, Month, general`` without pivoting the other classes."""
     long = cpi_long(rows).where(F.col("label") == F.lit(GENERAL_CLASS))
     return long.groupBy("Year", "Month").agg(F.min("value").alias("general"))
+
+
+def rental_price_index(rows: DataFrame) -> dict[str, DataFrame]:
+    """``{"Municipality", "Districts"}`` tables without the columns a level never fills."""
+    base = ["level", "Country_code", "Province_code", "Municipality_code", "Year"]
+    keys = {"Municipality": base, "Districts": base + ["District_code"]}
+    return drop_empty_columns_by_level(rental_price_index_table(rows), "level", keys)
+
+
+def house_price_index(rows: DataFrame) -> dict[str, DataFrame]:
+    """``{"Province": table}``: the quarterly index repeated for every province."""
+    return {"Province": house_price_index_table(rows)}
+
+
+def consumer_price_index(rows: DataFrame) -> dict[str, DataFrame]:
+    """``{"National": table}``: one row per month, one column per spending class."""
+    return {"National": consumer_price_index_table(rows)}

@@ -150,3 +150,17 @@ def test_materialize_builds_once_and_ignores_unfinished_copies(spark):
     second = materialize(spark, path, build).collect()
     assert first == second == [("007", 1)]
     assert len(calls) == 1
+
+
+def test_level_tables_drop_what_a_level_never_fills(spark, small_dir):
+    from areastats.plans.census import population_census
+    from areastats.plans.prices import rental_price_index
+    from areastats.sources.tables import read_table
+
+    rent = rental_price_index(read_table(spark, small_dir, "rent_rows"))
+    assert "District_code" not in rent["Municipality"].columns
+    assert "District_code" in rent["Districts"].columns
+    census = population_census(read_table(spark, small_dir, "census_rows"), read_table(spark, small_dir, "export_files"))
+    assert "Section_code" not in census["Districts"].columns
+    assert {"District_code", "Section_code", "Population"} <= set(census["Sections"].columns)
+    assert census["Municipality"].count() > 0
