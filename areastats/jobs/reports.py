@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.labels import slice_text
-from areastats.functions.parsing import is_locale_number, is_missing_text
+from areastats.functions.parsing import is_locale_number, is_missing_text, parse_decimal
 from areastats.jobs.pipelines import BIG_CITY, section_directory
 from areastats.operators.combine import enrich, union_by_name
 from areastats.plans.atlas import NET_INCOME_PER_PERSON, income_atlas_table
@@ -242,3 +242,57 @@ def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation of every export file; malformed rows go to a new quarantine folder."""
     tables = {t: read_table(spark, data_dir, t) for t in EXPORT_TABLES}
     return export_quality(tables, read_table(spark, data_dir, "export_files"), fresh_folder(spark, "quarantine"))
+
+
+def cpi_annual_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly general consumer price index with its change over the same month of
+    the year before, in percent (null without a previous value or when it is 0)."""
+    monthly = general_cpi(read_table(spark, data_dir, "cpi_rows")).where(F.col("Year").isNotNull() & F.col("Month").isNotNull())
+    previous = monthly.select((F.col("Year") + 1).alias("Year"), "Month", F.col("general").alias("previous"))
+    joined = monthly.join(previous, ["Year", "Month"], "left")
+    change = F.when(F.col("previous") != 0, (F.col("general") / F.col("previous") - 1) * 100)
+    return joined.select("Year", "Month", "general", "previous", change.alias("annual_change_pct"))
+
+
+def rent_variation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District rent index change recomputed from the index beside the annual
+    variation the export reports, and their difference in percentage points."""
+    rows = read_table(spark, data_dir, "rent_rows").where(F.col("distritos").isNotNull())
+    keys = ["Municipality_code", "District_code", "Year"]
+    parsed = rows.select(
+        "tipo_de_dato",
+        slice_text("distritos", 1, 5).alias("Municipality_code"),
+        slice_text("distritos", 6, 2).alias("District_code"),
+        F.col("periodo").try_cast("int").alias("Year"),
+        parse_decimal("total").alias("value"),
+    ).where(F.col("tipo_de_dato").isin("Índice", "Variación anual"))
+    # Index and reported variation side by side: one aggregation, smallest value of a
+    # repeated cell.
+    wide = parsed.groupBy(*keys).agg(
+        F.min(F.when(F.col("tipo_de_dato") == "Índice", F.col("value"))).alias("rent_index"),
+        F.min(F.when(F.col("tipo_de_dato") == "Variación anual", F.col("value"))).alias("reported_change"),
+        F.count(F.when(F.col("tipo_de_dato") == "Índice", F.lit(1))).alias("_has_index"),
+    )
+    current = wide.where(F.col("_has_index") > 0).drop("_has_index")
+    previous = current.select(
+        "Municipality_code", "District_code", (F.col("Year") + 1).alias("Year"), F.col("rent_index").alias("previous_index")
+    )
+    joined = current.join(previous, keys, "left")
+    computed = F.when(F.col("previous_index") != 0, (F.col("rent_index") / F.col("previous_index") - 1) * 100)
+    return joined.select(
+        *keys,
+        "rent_index",
+        "previous_index",
+        computed.alias("computed_change"),
+        "reported_change",
+        (computed - F.col("reported_change")).alias("difference"),
+    )
+
+
+def district_income_ranking(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """The ``top`` districts of each municipality and year by net income per person
+    (ties share a rank; districts without a value are not ranked)."""
+    income = atlas_income(spark, data_dir, "Districts").where(F.col("net_income").isNotNull())
+    w = Window.partitionBy("Municipality_code", "Year").orderBy(F.col("net_income").desc())
+    ranked = income.select("Municipality_code", "District_code", "Year", "net_income", F.rank().over(w).alias("rank"))
+    return ranked.where(F.col("rank") <= top).withColumn("rank", F.col("rank").cast("int"))

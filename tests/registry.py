@@ -75,4 +75,7 @@ JOBS = {
     "house_price_cpi_quarterly": reports.house_price_cpi_quarterly,
     "section_income_population": reports.section_income_population,
     "population_change_by_section": reports.population_change_by_section,
+    "cpi_annual_inflation": reports.cpi_annual_inflation,
+    "rent_variation_check": reports.rent_variation_check,
+    "district_income_ranking": reports.district_income_ranking,
 }
