@@ -92,7 +92,8 @@ def dense_position(df: DataFrame, column: str, out: str = "position") -> DataFra
 def assign_periods(df: DataFrame, order: str, start: int = 2021, out: str = "Year") -> DataFrame:
     """Give the n-th group (dense rank of ``order``, from 0) the period ``start + n``."""
     positions = dense_position(df, order, "_n")
-    return df.join(F.broadcast(positions), order, "left").withColumn(
+    # One row per distinct period; adaptive execution broadcasts it when it is small.
+    return df.join(positions, order, "left").withColumn(
         out, (F.lit(start) + F.col("_n")).cast("int")
     ).drop("_n")
 

@@ -16,12 +16,26 @@ from areastats.functions.parsing import parse_decimal, to_integer
 from areastats.session import fresh_folder
 from areastats.sources.datastore import records_schema
 from areastats.sources.tables import table_path
-from areastats.streaming.keyed import append_batch, fold_latest, fold_min, read_deltas
+from areastats.streaming.keyed import append_batch, compact, fold_latest, fold_min, read_target
 
 ATLAS_CELL = ("file_id", "municipalities", "distritos", "secciones", "indicator", "sex", "age_ranges", "nationality", "periodo")
 ATLAS_TARGET_SCHEMA = "file_id bigint, " + ", ".join(f"{c} string" for c in ATLAS_CELL[1:]) + ", value double"
 PAGE_KEY = ("resource_id", "page_no")
 PAGE_TARGET_SCHEMA = "resource_id string, page_no bigint, latest struct<fetched_at:timestamp,records:bigint,people:bigint>"
+ATLAS_FOLD = fold_min(ATLAS_CELL, "value")
+PAGE_FOLD = fold_latest(PAGE_KEY, "latest")
+
+
+def _compactor(spark: SparkSession, target: str, schema: str, fold, every: int | None):
+    """Called after each batch is written: compacts after every ``every`` batches."""
+    if not every:
+        return None
+
+    def after(batch_id: int) -> None:
+        if (batch_id + 1) % every == 0:
+            compact(spark, target, schema, fold)
+
+    return after
 
 
 def start_atlas_upsert(
@@ -31,16 +45,23 @@ def start_atlas_upsert(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Stream atlas export files into a target holding, per cell, the smallest
-    parsed value seen so far (null while every value seen is null)."""
+    parsed value seen so far (null while every value seen is null).  With
+    ``compact_every`` the target is compacted after every that many batches."""
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     cells = reader.parquet(source).select(*ATLAS_CELL, parse_decimal("total").alias("value"))
     state = cells.groupBy(*ATLAS_CELL).agg(F.min("value").alias("value"))
-    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append_batch(target))
+    after = _compactor(spark, target, ATLAS_TARGET_SCHEMA, ATLAS_FOLD, compact_every)
+    writer = (
+        state.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(append_batch(target, after))
+    )
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -48,7 +69,7 @@ def start_atlas_upsert(
 
 def atlas_target(spark: SparkSession, target: str) -> DataFrame:
     """Current content of an atlas upsert target: one row per cell."""
-    return fold_min(read_deltas(spark, target, ATLAS_TARGET_SCHEMA), list(ATLAS_CELL), "value")
+    return read_target(spark, target, ATLAS_TARGET_SCHEMA, ATLAS_FOLD)
 
 
 def page_summary(pages: DataFrame) -> DataFrame:
@@ -74,6 +95,7 @@ def start_register_snapshots(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Stream saved datastore pages into a target holding the latest copy of each
     page; a page fetched again replaces the earlier copy even when it lands late."""
@@ -83,7 +105,12 @@ def start_register_snapshots(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pages = page_summary(reader.parquet(source))
     state = pages.groupBy(*PAGE_KEY).agg(F.max("latest").alias("latest"))
-    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append_batch(target))
+    after = _compactor(spark, target, PAGE_TARGET_SCHEMA, PAGE_FOLD, compact_every)
+    writer = (
+        state.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(append_batch(target, after))
+    )
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -91,7 +118,7 @@ def start_register_snapshots(
 
 def register_totals(spark: SparkSession, target: str) -> DataFrame:
     """Per resource: distinct pages, records and summed counts over latest copies."""
-    latest = fold_latest(read_deltas(spark, target, PAGE_TARGET_SCHEMA), list(PAGE_KEY), "latest")
+    latest = read_target(spark, target, PAGE_TARGET_SCHEMA, PAGE_FOLD)
     return latest.groupBy("resource_id").agg(
         F.count(F.lit(1)).alias("pages"),
         F.sum("latest.records").cast("bigint").alias("records"),

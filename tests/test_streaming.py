@@ -8,8 +8,15 @@ import tempfile
 from pyspark.sql import functions as F
 
 from areastats.jobs.portal import register_records
-from areastats.streaming.jobs import atlas_target, register_totals, start_atlas_upsert, start_register_snapshots
-from areastats.streaming.keyed import append_batch
+from areastats.streaming.jobs import (
+    ATLAS_FOLD,
+    ATLAS_TARGET_SCHEMA,
+    atlas_target,
+    register_totals,
+    start_atlas_upsert,
+    start_register_snapshots,
+)
+from areastats.streaming.keyed import append_batch, compact, latest_snapshot
 from tests.oracle import compare, duck, oracle_text
 
 
@@ -59,3 +66,14 @@ def test_register_snapshots_keep_latest_page_even_when_it_arrives_first(spark, o
     # Same totals as the batch job over the unnested records.
     records = register_records(spark, odd_dir)
     assert got.agg(F.sum("records")).first()[0] == records.count()
+
+
+def test_compacted_target_reads_the_same(spark, odd_dir):
+    rows = spark.read.parquet(os.path.join(odd_dir, "atlas_rows.parquet"))
+    run = tempfile.mkdtemp(prefix="atlas-compact-")
+    split_into_files(rows, f"{run}/in", "line_no", 5)
+    start_atlas_upsert(spark, f"{run}/in", f"{run}/target", f"{run}/ck", 1, compact_every=2).awaitTermination()
+    assert latest_snapshot(spark, f"{run}/target")[0] == 3
+    compare(atlas_target(spark, f"{run}/target"), duck(odd_dir), oracle_text("dedupe_min"), "atlas compacted")
+    assert compact(spark, f"{run}/target", ATLAS_TARGET_SCHEMA, ATLAS_FOLD) == 4
+    compare(atlas_target(spark, f"{run}/target"), duck(odd_dir), oracle_text("dedupe_min"), "atlas fully compacted")
