@@ -25,11 +25,12 @@ def cumulative_before(distinct: DataFrame, order: str, weight: str | None = None
     """
     spark = distinct.sparkSession
     ensure_checkpoint_dir(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = F.lit(1).cast("bigint") if weight is None else q(weight).cast("bigint")
+    # No fixed partition count: adaptive execution may merge neighbouring ranges,
+    # which keeps partition ids in value order.
     parted = (
         distinct.withColumn("_w", w)
-        .repartitionByRange(n, q(order))
+        .repartitionByRange(q(order))
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )

@@ -164,3 +164,22 @@ def test_level_tables_drop_what_a_level_never_fills(spark, small_dir):
     assert "Section_code" not in census["Districts"].columns
     assert {"District_code", "Section_code", "Population"} <= set(census["Sections"].columns)
     assert census["Municipality"].count() > 0
+
+
+def test_global_rank_across_many_range_partitions(spark):
+    import random
+
+    rng = random.Random(7)
+    values = [rng.choice([None, float(rng.randint(0, 700))]) if i % 10 == 0 else float(rng.randint(0, 700)) for i in range(4000)]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+        got = {r.i: r.rank for r in rank_nulls_last(df, "v").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    non_null = sorted(v for v in values if v is not None)
+    import bisect
+
+    expected = {i: (1 + bisect.bisect_left(non_null, v)) if v is not None else len(non_null) + 1 for i, v in enumerate(values)}
+    assert got == expected
