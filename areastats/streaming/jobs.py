@@ -1,8 +1,8 @@
 """Streaming ingestion of atlas exports and register datastore pages.
 
-Both jobs read Parquet files as they land in a folder (or match a glob), keep a keyed
-target up to date through a checkpointed streaming aggregation and return the
-target's current content.  ``trigger_once`` processes what is available and stops,
+Both jobs read Parquet files as they land in a folder (or match a glob), merge every
+micro-batch into a keyed target (see ``streaming.keyed``) with checkpointed progress
+and return the target's current content.  ``trigger_once`` processes what is available and stops,
 which suits scheduled runs; without it the query keeps running.
 """
 
@@ -55,12 +55,9 @@ def start_atlas_upsert(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     cells = reader.parquet(source).select(*ATLAS_CELL, parse_decimal("total").alias("value"))
-    state = cells.groupBy(*ATLAS_CELL).agg(F.min("value").alias("value"))
     after = _compactor(spark, target, ATLAS_TARGET_SCHEMA, ATLAS_FOLD, compact_every)
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(append_batch(target, after))
+    writer = cells.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        append_batch(target, after, ATLAS_FOLD)
     )
     if trigger_once:
         writer = writer.trigger(availableNow=True)
@@ -104,12 +101,9 @@ def start_register_snapshots(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pages = page_summary(reader.parquet(source))
-    state = pages.groupBy(*PAGE_KEY).agg(F.max("latest").alias("latest"))
     after = _compactor(spark, target, PAGE_TARGET_SCHEMA, PAGE_FOLD, compact_every)
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(append_batch(target, after))
+    writer = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        append_batch(target, after, PAGE_FOLD)
     )
     if trigger_once:
         writer = writer.trigger(availableNow=True)

@@ -1,13 +1,13 @@
-"""A keyed target table fed by a streaming aggregation.
+"""A keyed target table fed by a stream.
 
-Structured Streaming keeps the keyed state (one entry per key, checkpointed in the
-state store) and, in update mode, emits the keys that changed in each micro-batch.
-``foreachBatch`` appends those changed rows to the target folder under the batch id,
-each write in a new attempt folder.  Reading the target folds the appended rows per
-key with the same merge the state uses (a minimum, or the latest by time).  The merge
-is idempotent, so a batch replayed after a restart (same id, same rows) changes
-nothing, and the checkpoint makes sure no batch is lost.  Nothing is deleted or
-overwritten.
+Each micro-batch is reduced to one row per key with the target's merge (a minimum,
+or the latest by time) and ``foreachBatch`` appends the result to the target folder
+under the batch id, each write in a new attempt folder.  Reading the target folds
+the appended rows per key with the same merge.  Because the merge is idempotent and
+order-free, a batch replayed after a restart (same id, same rows) changes nothing,
+and the stream's checkpointed offsets make sure no batch is lost.  No per-key state
+is kept in the state store: the target itself is the state, so nothing grows with
+the number of keys but the target.  Nothing is deleted or overwritten.
 
 ``compact`` folds everything appended up to a batch into a snapshot, marked complete
 only after it is written; readers then fold the newest complete snapshot with the
@@ -30,12 +30,17 @@ MARKER = "_complete-"
 Fold = Callable[[DataFrame], DataFrame]
 
 
-def append_batch(target: str, after: Callable[[int], None] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each micro-batch's changed rows; ``after``
-    is called with the batch id once the rows are written."""
+def append_batch(
+    target: str,
+    after: Callable[[int], None] | None = None,
+    reduce: Fold | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each micro-batch, first reduced with
+    ``reduce`` when given; ``after`` is called with the batch id once it is written."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{target}/{DELTAS}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        rows = reduce(batch) if reduce is not None else batch
+        rows.write.parquet(f"{target}/{DELTAS}/batch={batch_id}/attempt={uuid.uuid4().hex}")
         if after is not None:
             after(batch_id)
 
