@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals that SQL run by DuckDB on the same tables,
+"""Every job with SQL stating its expected result equals that SQL run by DuckDB on the same tables,
 on the small sample and on the sample with nulls, repeats and repeated keys."""
 
 from __future__ import annotations
