@@ -166,8 +166,11 @@ def consumer_price_index_table(rows: DataFrame, columns=None) -> DataFrame:
     )
     names = {r["label"]: r["column"] for r in named.collect()} if labels else {}
     by_column: dict = {}
+    spelling: dict = {}
     for lab in labels:
-        by_column.setdefault(names[lab], []).append(lab)
+        # Names differing only in case are one column to Spark: merge them.
+        column = spelling.setdefault(names[lab].lower(), names[lab])
+        by_column.setdefault(column, []).append(lab)
     wanted = sorted(by_column) if columns is None else list(columns)
     long = long.withColumn("column", F.col("label"))
     for column, labs in by_column.items():

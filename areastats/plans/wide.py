@@ -86,8 +86,12 @@ def release_layout(
         named = spark.createDataFrame([(h,) for h in headers], "h string").select(
             "h", column_name(F.col("h"), symbols).alias("n")
         )
-        for r in named.collect():
-            names.setdefault(r["n"], []).append(r["h"])
+        # Spark resolves column names without regard to case, so names that differ
+        # only in case share one column (spelled as the first of them).
+        spelling: dict = {}
+        for r in sorted(named.collect(), key=lambda r: (r["n"], r["h"])):
+            name = spelling.setdefault(r["n"].lower(), r["n"])
+            names.setdefault(name, []).append(r["h"])
     return ReleaseLayout(owners, {g: sorted(p) for g, p in positions.items()}, dict(sorted(names.items())))
 
 

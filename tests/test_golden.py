@@ -194,3 +194,16 @@ def test_municipal_population_decodes_types_and_totals(spark):
         ],
         key=str,
     )
+
+
+def test_consumer_price_classes_differing_in_case_or_spaces_share_a_column(spark):
+    rows = spark.createDataFrame(
+        [
+            (5, 1, "0111 Pan", "Índice", "2024M03", "128,1"),
+            (5, 2, " 0111 PAN", "Índice", "2024M04", "129,0"),
+        ],
+        CPI,
+    )
+    out = consumer_price_index_table(rows)
+    assert out.columns == ["Country_code", "Year", "Month", "CPI_2015_base_Class_0111_PAN"]
+    assert sorted(tuple(r) for r in out.collect()) == [("ES", 2024, 3, 128.1), ("ES", 2024, 4, 129.0)]
