@@ -43,8 +43,15 @@ def stored(spark: SparkSession, name: str, data_dir: str, tables, build) -> Data
 
 
 def income_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Income and demography indicators per municipality, district and section and year."""
-    return income_atlas_table(read_table(spark, data_dir, "atlas_rows"), read_table(spark, data_dir, "export_files"))
+    """Income and demography indicators per municipality, district, section and year;
+    stored and reused."""
+    return stored(
+        spark,
+        "income_atlas",
+        data_dir,
+        ["atlas_rows", "export_files"],
+        lambda: income_atlas_table(read_table(spark, data_dir, "atlas_rows"), read_table(spark, data_dir, "export_files")),
+    )
 
 
 def population_census(spark: SparkSession, data_dir: str) -> DataFrame:
