@@ -12,4 +12,4 @@ Sub-packages:
 - ``jobs``: one runnable function per job, taking a session and a data folder.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

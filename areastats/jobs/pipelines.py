@@ -1,8 +1,10 @@
 """Dataset pipelines as runnable jobs: raw export tables in, analysis-ready tables out.
 
-The price indices and the census are built once per input and stored as Parquet;
-later runs read the stored copy (see ``sources.store``).  The store lives under the
-session's storage root and is keyed by the input location and the library version.
+The atlas, the census and the price indices are built once per input and stored as
+Parquet; later runs read the stored copy (see ``sources.store``).  The area tables
+are laid out by province, so reads for some provinces skip the others' files.  The
+store lives under the session's storage root and is keyed by the input location and
+the library version.
 """
 
 from __future__ import annotations
@@ -36,10 +38,10 @@ SECTION_DIRECTORY_NAMES = (
 BIG_CITY = "08990"
 
 
-def stored(spark: SparkSession, name: str, data_dir: str, tables, build) -> DataFrame:
+def stored(spark: SparkSession, name: str, data_dir: str, tables, build, partition_by=()) -> DataFrame:
     """Materialise ``build()`` under a path keyed by its input tables and version."""
     inputs = [table_path(data_dir, t) for t in tables] + [f"version={__version__}"]
-    return materialize(spark, dataset_path(spark, name, *inputs), build)
+    return materialize(spark, dataset_path(spark, name, *inputs), build, partition_by)
 
 
 def income_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +53,7 @@ def income_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
         data_dir,
         ["atlas_rows", "export_files"],
         lambda: income_atlas_table(read_table(spark, data_dir, "atlas_rows"), read_table(spark, data_dir, "export_files")),
+        ["Province_code"],
     )
 
 
@@ -64,6 +67,7 @@ def population_census(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: population_census_table(
             read_table(spark, data_dir, "census_rows"), read_table(spark, data_dir, "export_files")
         ),
+        ["Province_code"],
     )
 
 
@@ -75,6 +79,7 @@ def rental_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
         data_dir,
         ["rent_rows"],
         lambda: rental_price_index_table(read_table(spark, data_dir, "rent_rows")),
+        ["Province_code"],
     )
 
 

@@ -183,3 +183,14 @@ def test_global_rank_across_many_range_partitions(spark):
 
     expected = {i: (1 + bisect.bisect_left(non_null, v)) if v is not None else len(non_null) + 1 for i, v in enumerate(values)}
     assert got == expected
+
+
+def test_materialize_partitioned_keeps_codes_order_and_prunes(spark):
+    path = tempfile.mkdtemp(prefix="store-") + "/ds"
+    df = spark.createDataFrame([("a", "08", 1), ("b", "01", 2), ("c", None, 3)], "name string, province string, n int")
+    first = materialize(spark, path, lambda: df, ["province"])
+    again = materialize(spark, path, lambda: (_ for _ in ()).throw(AssertionError("rebuilt")), ["province"])
+    assert first.columns == again.columns == ["name", "province", "n"]
+    assert sorted(again.collect(), key=str) == sorted([("a", "08", 1), ("b", "01", 2), ("c", None, 3)], key=str)
+    plan = again.where("province = '08'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(province" in plan
