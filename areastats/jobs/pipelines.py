@@ -38,10 +38,15 @@ SECTION_DIRECTORY_NAMES = (
 BIG_CITY = "08990"
 
 
-def stored(spark: SparkSession, name: str, data_dir: str, tables, build, partition_by=()) -> DataFrame:
+# Layout of the stored area tables: folders by province, rows ordered by area within.
+BY_PROVINCE = ("Province_code",)
+AREA_ORDER = ("Municipality_code", "District_code", "Section_code", "Year")
+
+
+def stored(spark: SparkSession, name: str, data_dir: str, tables, build, partition_by=(), cluster_by=()) -> DataFrame:
     """Materialise ``build()`` under a path keyed by its input tables and version."""
     inputs = [table_path(data_dir, t) for t in tables] + [f"version={__version__}"]
-    return materialize(spark, dataset_path(spark, name, *inputs), build, partition_by)
+    return materialize(spark, dataset_path(spark, name, *inputs), build, partition_by, cluster_by)
 
 
 def income_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +58,8 @@ def income_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
         data_dir,
         ["atlas_rows", "export_files"],
         lambda: income_atlas_table(read_table(spark, data_dir, "atlas_rows"), read_table(spark, data_dir, "export_files")),
-        ["Province_code"],
+        BY_PROVINCE,
+        AREA_ORDER,
     )
 
 
@@ -67,7 +73,8 @@ def population_census(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: population_census_table(
             read_table(spark, data_dir, "census_rows"), read_table(spark, data_dir, "export_files")
         ),
-        ["Province_code"],
+        BY_PROVINCE,
+        AREA_ORDER,
     )
 
 
@@ -79,7 +86,8 @@ def rental_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
         data_dir,
         ["rent_rows"],
         lambda: rental_price_index_table(read_table(spark, data_dir, "rent_rows")),
-        ["Province_code"],
+        BY_PROVINCE,
+        ("Municipality_code", "District_code", "Year"),
     )
 
 

@@ -56,16 +56,23 @@ def materialize(
     path: str,
     build: Callable[[], DataFrame],
     partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """Return the stored dataset at ``path``, building and storing it first if needed.
 
     ``build`` is called only when no finished copy exists, so a later call does not
-    read the sources at all.  ``partition_by`` names columns to lay the files out by.
+    read the sources at all.  ``partition_by`` names columns to lay the folders out
+    by; with ``cluster_by`` (finer keys) the rows are first range-partitioned and
+    sorted on both, so each task writes one contiguous key range (few folders, no
+    task holding a whole large partition) and row groups carry tight statistics.
     """
     path = path.rstrip("/")
     entry = _finished_attempt(spark, path)
     if entry is None:
         df = build()
+        keys = [*partition_by, *cluster_by]
+        if cluster_by:
+            df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
         attempt = f"attempt-{uuid.uuid4().hex}"
         writer = df.write.partitionBy(*partition_by) if partition_by else df.write
         writer.parquet(f"{path}/{attempt}")
