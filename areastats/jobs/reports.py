@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areastats.functions.labels import slice_text
-from areastats.functions.parsing import is_locale_number, is_missing_text, parse_decimal
+from areastats.functions.parsing import is_locale_number, is_missing_text, local_to_utc, parse_decimal, parse_quarter, to_integer, zero_pad
+from areastats.jobs.portal import register_records
+from areastats.plans.register import ZONE, decode_register
 from areastats.jobs.pipelines import BIG_CITY, section_directory
 from areastats.operators.combine import enrich, union_by_name
 from areastats.plans.atlas import NET_INCOME_PER_PERSON, income_atlas_table
@@ -296,3 +298,81 @@ def district_income_ranking(spark: SparkSession, data_dir: str, top: int = 3) ->
     w = Window.partitionBy("Municipality_code", "Year").orderBy(F.col("net_income").desc())
     ranked = income.select("Municipality_code", "District_code", "Year", "net_income", F.rank().over(w).alias("rank"))
     return ranked.where(F.col("rank") <= top).withColumn("rank", F.col("rank").cast("int"))
+
+
+def house_price_variation_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-market house price index change over the same quarter a year earlier,
+    recomputed from the index, beside the annual variation the export reports."""
+    rows = read_table(spark, data_dir, "hpi_rows").where(
+        (F.col("index_type") == F.lit("General")) & F.col("indices_and_rates").isin("Index", "Annual variation")
+    )
+    period = parse_quarter("periodo")
+    parsed = rows.select(
+        slice_text("communities", 1, 2).alias("Autonomous_community_code"),
+        period["year"].alias("Year"),
+        period["quarter"].alias("Quarter"),
+        "indices_and_rates",
+        parse_decimal("total").alias("value"),
+    )
+    keys = ["Autonomous_community_code", "Year", "Quarter"]
+    wide = parsed.groupBy(*keys).agg(
+        F.min(F.when(F.col("indices_and_rates") == "Index", F.col("value"))).alias("index"),
+        F.min(F.when(F.col("indices_and_rates") == "Annual variation", F.col("value"))).alias("reported_change"),
+        F.count(F.when(F.col("indices_and_rates") == "Index", F.lit(1))).alias("_has_index"),
+    )
+    current = wide.where(F.col("_has_index") > 0).drop("_has_index")
+    previous = current.select(
+        F.col("Autonomous_community_code").alias("_community"),
+        (F.col("Year") + 1).alias("_year"),
+        F.col("Quarter").alias("_quarter"),
+        F.col("index").alias("previous_index"),
+    )
+    # The national series has a null community code; it matches its own previous year.
+    joined = current.join(
+        previous,
+        F.col("Autonomous_community_code").eqNullSafe(F.col("_community"))
+        & (F.col("Year") == F.col("_year"))
+        & (F.col("Quarter") == F.col("_quarter")),
+        "left",
+    )
+    computed = F.when(F.col("previous_index") != 0, (F.col("index") / F.col("previous_index") - 1) * 100)
+    return joined.select(
+        *keys,
+        "index",
+        "previous_index",
+        computed.alias("computed_change"),
+        "reported_change",
+        (computed - F.col("reported_change")).alias("difference"),
+    )
+
+
+# Five-year age bands written as the census writes them after normalising.
+def age_band(age):
+    """'0-4' ... '95-99' for ages 0 to 99, '>99' from 100, null otherwise."""
+    low = (F.floor(age / 5) * 5).cast("int")
+    return (
+        F.when(age >= 100, F.lit(">99"))
+        .when(age >= 0, F.concat(low.cast("string"), F.lit("-"), (low + 4).cast("string")))
+    )
+
+
+def register_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City register population by snapshot, district, sex and five-year age band, in
+    the census's band labels so the two sources can be compared."""
+    records = register_records(spark, data_dir).withColumn("_age_code", F.col("EDAT_1"))
+    decoded = decode_register(records, read_table(spark, data_dir, "register_dimensions"), trim_labels=True)
+    rows = decoded.select(
+        local_to_utc("Data_Referencia", ZONE).alias("DateStart"),
+        zero_pad("Codi_Districte").alias("District_code"),
+        F.col("SEXE").alias("Sex"),
+        age_band(to_integer(records_age_code())).alias("Age_band"),
+        to_integer("Valor").alias("NumberOfPeople"),
+    )
+    return rows.groupBy("DateStart", "District_code", "Sex", "Age_band").agg(
+        F.sum("NumberOfPeople").cast("bigint").alias("NumberOfPeople")
+    )
+
+
+def records_age_code():
+    """The raw age code kept beside the decoded age label."""
+    return F.col("_age_code")

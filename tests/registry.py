@@ -78,4 +78,6 @@ JOBS = {
     "cpi_annual_inflation": reports.cpi_annual_inflation,
     "rent_variation_check": reports.rent_variation_check,
     "district_income_ranking": reports.district_income_ranking,
+    "house_price_variation_check": reports.house_price_variation_check,
+    "register_age_bands": reports.register_age_bands,
 }
