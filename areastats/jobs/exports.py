@@ -59,7 +59,7 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "hpi_rows")
     return rename(
         rows,
-        {"communities": "Autonomous_community_code", "index_type": "Housing_market", "periodo": "Period", "absent": "x"},
+        {"communities": "Autonomous_community_code", "index_type": "Housing_market", "periodo": "Period"},
     )
 
 

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from areastats.operators.columns import UnknownColumnError, filter_areas, rename_strict
+from areastats.operators.columns import UnknownColumnError, filter_areas, rename, rename_strict
 from areastats.operators.combine import DuplicateKeyError, MissingColumnError, decode_dimensions, fan_out, union_aligned
 from areastats.operators.levels import drop_empty_columns_by_level
 from areastats.operators.ordering import number_by_first_appearance, rank_nulls_last
@@ -194,3 +194,8 @@ def test_materialize_partitioned_keeps_codes_order_and_prunes(spark):
     assert sorted(again.collect(), key=str) == sorted([("a", "08", 1), ("b", "01", 2), ("c", None, 3)], key=str)
     plan = again.where("province = '08'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(province" in plan
+
+
+def test_rename_ignores_absent_columns(spark):
+    df = spark.createDataFrame([(1, "a")], "a int, b string")
+    assert rename(df, {"a": "x", "absent": "y"}).columns == ["x", "b"]
