@@ -28,12 +28,14 @@ from areastats.session import ensure_checkpoint_dir
 
 #: Cells of the frequency sketch (one byte each once summed up), and the parts it travels in.
 SKETCH_BITS, SKETCH_PARTS = 20, 64
+#: Cells of the parity sketch that travels with each class.
+PARITY_BITS = 1024
 #: Seeds of the orders; the first one supplies the candidates.
 ORDERS = (1, 2, 3)
 #: Pivots for each shared shingle in the first round, and their growth from round to round.
 PIVOTS, PIVOT_GROWTH = 1, 8
-#: Rows of long texts handled together.
-SLICE_ROWS = 500
+#: Rows of long texts handled together, and shingles kept at hand while pairs are compared.
+SLICE_ROWS, KEPT_SHINGLES = 500, 1 << 23
 
 
 def jaccard_components(
@@ -49,9 +51,11 @@ def jaccard_components(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    sets = docs.mapInArrow(_describe, "doc_id long, n_shingles long, class long").checkpoint()
-    classes = sets.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    joined = _link_classes(docs, classes, percent)
+    described = docs.mapInArrow(_describe, _DESCRIBED).checkpoint()
+    sets = described.where("part is null")
+    classes = sets.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity"))
+    frequency = frequency_classes(described.where("part is not null").select("part", "counts"))
+    joined = _link_classes(docs, classes, frequency, percent)
     lowest = (
         joined.join(classes, joined.node == classes["class"])
         .groupBy("root").agg(F.min("doc_id").alias("lowest"))
@@ -73,54 +77,69 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every text, and at the end the frequency sketch of all texts of the task."""
+    counts = np.zeros(1 << SKETCH_BITS, np.int64)
     for batch in _slices(batches):
-        found = [(len(s), signature(s)) for s in shingle_sets(batch["text"])]
-        sizes, classes = zip(*found, strict=True)
-        yield pa.record_batch(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64())],
-            ["doc_id", "n_shingles", "class"],
+        sets = list(shingle_sets(batch["text"]))
+        counts += np.bincount(_cells(np.concatenate(sets)), minlength=len(counts))
+        yield _described(
+            doc_id=batch["doc_id"],
+            n_shingles=pa.array([len(s) for s in sets], pa.int64()),
+            **{"class": pa.array([signature(s) for s in sets], pa.int64())},
+            parity=pa.array([parity(s) for s in sets], pa.binary()),
         )
+    blocks = counts.reshape(SKETCH_PARTS, -1)
+    yield _described(part=pa.array(range(SKETCH_PARTS), pa.int32()), counts=pa.array([b.tobytes() for b in blocks], pa.binary()))
 
 
-def frequency_classes(docs: DataFrame) -> np.ndarray:
-    """How much more often than the average each cell of shingles occurs, in powers of two.
+_DESCRIBED = "doc_id long, n_shingles long, class long, parity binary, part int, counts binary"
+_DESCRIBED_TYPES = pa.schema(
+    {"doc_id": pa.int64(), "n_shingles": pa.int64(), "class": pa.int64(), "parity": pa.binary(), "part": pa.int32(), "counts": pa.binary()}
+)
 
-    Every shingle of every text is counted into one of ``2 ** SKETCH_BITS`` cells, so the
-    result has the same size for any input.  It only shapes the orders: cells that mix rare
-    and frequent shingles cost time, never a link.
+
+def _described(**columns: pa.Array) -> pa.RecordBatch:
+    rows = len(next(iter(columns.values())))
+    full = [columns.get(f.name, pa.nulls(rows, f.type)) for f in _DESCRIBED_TYPES]
+    return pa.record_batch(full, schema=_DESCRIBED_TYPES)
+
+
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+
+
+def parity(shingles: np.ndarray) -> bytes:
+    """For each of ``PARITY_BITS`` cells, whether it holds an odd number of members.
+
+    Two sets differ in at least as many members as their parities differ in bits.
     """
-    cells, width = 1 << SKETCH_BITS, (1 << SKETCH_BITS) // SKETCH_PARTS
+    cells = (shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=PARITY_BITS) & 1).tobytes()
 
-    def parts(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        blocks = [counts[i * width : (i + 1) * width].tobytes() for i in range(SKETCH_PARTS)]
-        yield pa.record_batch([pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(blocks, pa.binary())], ["part", "counts"])
 
-    def count(batches):
-        counts = np.zeros(cells, np.int64)
-        for batch in _slices(batches):
-            found = np.concatenate([*shingle_sets(batch["text"]), np.zeros(0, np.uint64)])
-            counts += np.bincount((found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=cells)
-        yield from parts(counts)
+def frequency_classes(sketches: DataFrame) -> np.ndarray:
+    """How much more often than usual each cell of shingles occurs, in powers of two.
+
+    ``sketches`` (part, counts) come from all texts, every shingle counted into one of
+    ``2 ** SKETCH_BITS`` cells, so the result has the same size for any input.  It only
+    shapes the orders: cells that mix rare and frequent shingles cost time, never a link.
+    """
 
     def add(batches):
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch["part"].to_pylist(), batch["counts"], strict=True):
-                counts = np.frombuffer(counts.as_buffer(), np.int64)
-                total[part] = total.get(part, 0) + counts
+                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
         if total:
-            yield pa.record_batch(
-                [pa.array(list(total), pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())],
-                ["part", "counts"],
-            )
-
-    schema = "part int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition(SKETCH_PARTS, "part").mapInArrow(add, schema).collect()
-    counts = np.zeros(cells)
+            blocks = pa.array([c.tobytes() for c in total.values()], pa.binary())
+            yield pa.record_batch([pa.array(list(total), pa.int32()), blocks], ["part", "counts"])
+
+    rows = sketches.repartition(SKETCH_PARTS, "part").mapInArrow(add, "part int, counts binary").collect()
+    counts = np.zeros((SKETCH_PARTS, (1 << SKETCH_BITS) // SKETCH_PARTS))
     for part, block in rows:
-        counts[part * width : (part + 1) * width] = np.frombuffer(block, np.int64)
+        counts[part] = np.frombuffer(block, np.int64)
     usual = np.median(counts)
-    over = np.maximum(0, counts - usual - 5 * np.sqrt(usual) - 8)
+    over = np.maximum(0, counts.ravel() - usual - 5 * np.sqrt(usual) - 8)
     return np.ceil(np.log2(1 + over)).astype(np.uint8)
 
 
@@ -130,15 +149,13 @@ def prefix(shingles: np.ndarray, frequency: np.ndarray, order: int, percent: int
     size = n + (-percent * n // 100) + 1
     if n == 0:
         return shingles
-    place = frequency[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)
+    place = frequency[_cells(shingles)].astype(np.uint64) << np.uint64(56)
     place |= mix(shingles, order) >> np.uint64(8)
     return shingles[np.argpartition(place, size - 1)[:size]]
 
 
-def _link_classes(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _link_classes(docs: DataFrame, classes: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame:
     """(node, root) of the classes that have links."""
-    spark = docs.sparkSession
-    frequency = frequency_classes(docs)
 
     def first_order(batches):
         for batch in _slices(batches):
@@ -159,7 +176,7 @@ def _link_classes(docs: DataFrame, classes: DataFrame, percent: int) -> DataFram
     shared = postings.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     # Copies of a class fall together here; only shingles of different classes remain.
     left = postings.join(shared.select("shingle"), "shingle").distinct().withColumn("root", F.col("class")).checkpoint()
-    known = spark.createDataFrame([], "node long, root long")
+    known = docs.sparkSession.createDataFrame([], "node long, root long")
     pivots = PIVOTS
     while True:
         first = Window.partitionBy("shingle").orderBy("class")
@@ -169,7 +186,8 @@ def _link_classes(docs: DataFrame, classes: DataFrame, percent: int) -> DataFram
             left.join(chosen, "shingle")
             .where("class_a < class and root_a <> root")
             .where(f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)")
-            .select(F.col("class_a").alias("a"), F.col("class").alias("b")).distinct()
+            .select(F.col("class_a").alias("a"), F.col("class").alias("b"), "size_a", F.col("size").alias("size_b"))
+            .distinct()
         )
         links = _verified(docs, classes, near, frequency, percent)
         known = components(
@@ -190,29 +208,48 @@ def _link_classes(docs: DataFrame, classes: DataFrame, percent: int) -> DataFram
 def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar enough."""
 
+    def close(batches):
+        """Similar sets differ in few members, so in few bits of their parities."""
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64) for c in ("parity_a", "parity_b"))
+            differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            sizes = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
+            keep = (100 + percent) * differ <= (100 - percent) * sizes
+            yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(keep))
+
     def check(batches):
+        known, held = {}, 0
         for batch in _slices(batches):
-            a, b, keep = shingle_sets(batch["text_a"]), shingle_sets(batch["text_b"]), []
-            for i, (x, y) in enumerate(zip(a, b, strict=True)):
-                # An id that several rows use brings other texts along; they are not these classes.
-                own = (signature(x), signature(y)) == (batch["a"][i].as_py(), batch["b"][i].as_py())
-                keep.append(own and _similar(x, y, frequency, percent))
+            for side in ("a", "b"):
+                names = batch[side].to_pylist()
+                new = list({c: i for i, c in enumerate(names) if c not in known}.values())
+                for i, s in zip(new, shingle_sets(batch[f"text_{side}"].take(pa.array(new, pa.int64()))), strict=True):
+                    # An id that several rows use brings other texts along; they are not this class.
+                    if signature(s) == names[i]:
+                        known[names[i]] = s, *(np.sort(prefix(s, frequency, o, percent)) for o in ORDERS[1:])
+                        held += len(s)
+            keep = [a in known and b in known and _similar(known[a], known[b], percent) for a, b in zip(*(batch[c].to_pylist() for c in "ab"), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            if held > KEPT_SHINGLES:
+                known, held = {}, 0
 
-    one = classes.select(F.col("class"), "doc_id")
-    ids = pairs.join(one.toDF("a", "doc_a"), "a").join(one.toDF("b", "doc_b"), "b")
+    for side in "ab":
+        pairs = pairs.join(classes.toDF(side, f"doc_{side}", f"parity_{side}"), side)
     texts = docs.where("doc_id is not null")
-    full = (
-        ids.join(texts.toDF("doc_a", "text_a"), "doc_a").drop("doc_a")
-        .join(texts.toDF("doc_b", "text_b"), "doc_b").drop("doc_b")
-    )
-    return full.mapInArrow(check, "a long, b long")
+    pairs = pairs.mapInArrow(close, "a long, b long, doc_a long, doc_b long")
+    pairs = pairs.join(texts.toDF("doc_a", "text_a"), "doc_a").join(texts.toDF("doc_b", "text_b"), "doc_b")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long").distinct()
+
+
+def _similar(x: tuple[np.ndarray, ...], y: tuple[np.ndarray, ...], percent: int) -> bool:
+    """Whether two sets share a prefix under every further order, and then enough members."""
+    if not all(_shared(p, q) for p, q in zip(x[1:], y[1:], strict=True)):
+        return False
+    both = _shared(x[0], y[0])
+    return 100 * both >= percent * (len(x[0]) + len(y[0]) - both)
 
 
-def _similar(x: np.ndarray, y: np.ndarray, frequency: np.ndarray, percent: int) -> bool:
-    for order in ORDERS[1:]:
-        p, q = prefix(x, frequency, order, percent), prefix(y, frequency, order, percent)
-        if not len(np.intersect1d(p, q, assume_unique=True)):
-            return False
-    both = len(np.intersect1d(x, y, assume_unique=True))
-    return 100 * both >= percent * (len(x) + len(y) - both)
+def _shared(x: np.ndarray, y: np.ndarray) -> int:
+    """Members that two sorted sets have in common."""
+    at = np.searchsorted(y, x)
+    return int((y[np.minimum(at, len(y) - 1)] == x).sum())
