@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areastats.llm import jaccard
+from areastats.llm import jaccard, quality_rules
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +18,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with the component of near copies they belong to."""
     return jaccard.jaccard_components(_table(spark, data_dir, "documents"))
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics and keep-or-drop verdict of every document."""
+    return quality_rules.apply_quality_rules(_table(spark, data_dir, "documents"))
