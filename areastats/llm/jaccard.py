@@ -70,6 +70,16 @@ def jaccard_components(
     return full.select(columns).unionByName(empty.select(columns))
 
 
+def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with one document of each component left: that with the smallest id.
+
+    Repeated rows are dropped too.  Rows without an id stay unless they repeat each other.
+    """
+    found = jaccard_components(docs, id_col, text_col, percent)
+    extra = found.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
+    return docs.join(extra, id_col, "left_anti").select(docs.columns).dropDuplicates([id_col, text_col])
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(0, batch.num_rows, SLICE_ROWS):

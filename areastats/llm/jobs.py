@@ -6,9 +6,10 @@ Every job is ``job(spark, data_dir) -> DataFrame`` over the Parquet tables ``doc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from areastats.llm import jaccard, quality_rules
+from areastats.llm import jaccard, packing, personal_data, quality_model, quality_rules
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,3 +24,24 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and keep-or-drop verdict of every document."""
     return quality_rules.apply_quality_rules(_table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in every document."""
+    return personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    return quality_model.score_quality(docs, quality_model.train(docs, _table(spark, data_dir, "labels")))
+
+
+def words_in(text: str) -> Column:
+    """Number of words of a text column, counted by the blanks between them."""
+    return F.when(F.length(F.trim(text)) > 0, F.regexp_count(F.trim(text), F.lit(r"\s+")) + 1).otherwise(0)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training sequences of 2,048 words packed from all documents; exact copies are kept apart."""
+    return packing.pack(_table(spark, data_dir, "documents"), words_in("text"), F.xxhash64("text"))

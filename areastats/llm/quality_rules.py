@@ -47,10 +47,25 @@ def apply_quality_rules(
     (``character_distance``, ``word_distance``; null where nothing was compared).  A null
     text has no words.  Tables without usable languages keep all that pass the base rules.
     """
+    return _judged(docs, id_col, text_col, lang_col).drop("text_hash")
+
+
+def keep_passing(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that the rules keep, unchanged."""
+    rejected = _judged(docs, id_col, text_col, lang_col).where("not kept").select("doc_id", "text_hash").distinct()
+    same = docs[id_col].eqNullSafe(rejected["doc_id"]) & (F.xxhash64(_text(text_col)) == rejected["text_hash"])
+    return docs.join(rejected, same, "left_anti")
+
+
+def _text(text_col: str) -> Column:
+    return F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+
+
+def _judged(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     measured = text_statistics(docs, id_col, text_col, lang_col).checkpoint()
     references = language_references(measured)
-    judged = measured.where("true")
+    judged = measured
     for part, distance in (("characters", "character_distance"), ("words", "word_distance")):
         usual = [row[part] for row in references]
         judged = judged.withColumn(
@@ -65,8 +80,7 @@ def apply_quality_rules(
 
 def text_statistics(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
     """Counts of every text and its two histograms as shares."""
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).cast("string").alias("lang"), text.alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).cast("string").alias("lang"), _text(text_col).alias("text"))
     # One blank between words, so that a plain split does.
     spaced = F.btrim(F.regexp_replace("text", f"[{_SPACE}]{{2,}}|[\\x09-\\x0D]", " "))
     rows = rows.withColumn("spaced", spaced)
@@ -94,7 +108,7 @@ def text_statistics(docs: DataFrame, id_col: str, text_col: str, lang_col: str)
     rows = rows.select(
         "doc_id", "lang", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated.alias("n_repeat_words"),
+        repeated.alias("n_repeat_words"), F.xxhash64("text").alias("text_hash"),
         _shares(F.concat(F.array(F.char_length("text") - F.col("word_chars")), "classes"), F.char_length("text")).alias("characters"),
         _shares(F.col("counts"), F.col("n_words")).alias("words"),
     )
