@@ -20,9 +20,13 @@ def drop_noise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier, trained on the folder's labels, scores well."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return quality_model.keep_good(docs, quality_model.train(docs, labels))
+    """Documents that the quality classifier scores well.
+
+    It learns from the folder's own labelled documents, which still hold the noise that an
+    earlier stage has removed here.
+    """
+    labels, labelled = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("labels", "documents"))
+    return quality_model.keep_good(docs, quality_model.train(labelled, labels))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
