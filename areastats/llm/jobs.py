@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areastats.llm import jaccard, packing, personal_data, quality_model, quality_rules
+from areastats.llm import (
+    conversations,
+    html_text,
+    jaccard,
+    packing,
+    personal_data,
+    quality_model,
+    quality_rules,
+    search,
+    subwords,
+    urls,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +56,28 @@ def words_in(text: str) -> Column:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of 2,048 words packed from all documents; exact copies are kept apart."""
     return packing.pack(_table(spark, data_dir, "documents"), words_in("text"), F.xxhash64("text"))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of every web page."""
+    return html_text.extract_text(_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best partners by inner product of every twentieth vector, among all vectors."""
+    return search.top_products(_table(spark, data_dir, "embeddings"))
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximal conversations as training text."""
+    return conversations.format_conversations(_table(spark, data_dir, "conversations"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subword ids of every document, by the model file that TOKENIZER_DIR holds."""
+    return subwords.encode_texts(_table(spark, data_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow-or-block verdict for the URL of every page."""
+    return urls.judge_urls(_table(spark, data_dir, "pages"))
