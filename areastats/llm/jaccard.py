@@ -26,10 +26,10 @@ from areastats.llm.components import components
 from areastats.llm.shingles import mix, shingle_sets, signature
 from areastats.session import ensure_checkpoint_dir
 
-#: Cells of the frequency sketch (one byte each once summed up), and the parts it travels in.
-SKETCH_BITS, SKETCH_PARTS = 20, 64
+#: Cells of the sketches that count shingles or documents, and the parts they travel in.
+SKETCH_BITS, SKETCH_PARTS = 22, 64
 #: Cells of the parity sketch that travels with each class.
-PARITY_BITS = 1024
+PARITY_BITS = 512
 #: Seeds of the orders; the first one supplies the candidates.
 ORDERS = (1, 2, 3)
 #: Pivots for each shared shingle in the first round, and their growth from round to round.
@@ -53,8 +53,8 @@ def jaccard_components(
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     described = docs.mapInArrow(_describe, _DESCRIBED).checkpoint()
     sets = described.where("part is null")
-    classes = sets.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("parity").alias("parity"))
-    frequency = frequency_classes(described.where("part is not null").select("part", "counts"))
+    classes = sets.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.any_value("parity").alias("parity"))
+    frequency = frequency_classes(described.where("part is not null"))
     joined = _link_classes(docs, classes, frequency, percent)
     lowest = (
         joined.join(classes, joined.node == classes["class"])
@@ -86,25 +86,72 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(i, SLICE_ROWS)
 
 
+class _Sketch:
+    """Counts values by cell; it has the same size for any number of values."""
+
+    def __init__(self) -> None:
+        self.counts = np.zeros(1 << SKETCH_BITS, np.int32)
+        self.waiting: list[np.ndarray] = []
+
+    def add(self, values: np.ndarray) -> None:
+        self.waiting.append(_cells(values))
+        if sum(map(len, self.waiting)) >= 1 << SKETCH_BITS:
+            self._count()
+
+    def _count(self) -> None:
+        if self.waiting:
+            self.counts += np.bincount(np.concatenate(self.waiting), minlength=len(self.counts)).astype(np.int32)
+            self.waiting = []
+
+    def parts(self) -> dict[str, pa.Array]:
+        self._count()
+        blocks = [pa.compress(b.tobytes(), "zstd", asbytes=True) for b in self.counts.reshape(SKETCH_PARTS, -1)]
+        return {"part": pa.array(range(SKETCH_PARTS), pa.int32()), "counts": pa.array(blocks, pa.binary())}
+
+
+def _cells(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+
+
+def _summed(sketches: DataFrame) -> np.ndarray:
+    """The sum of the sketches of all tasks, given as rows (part, counts)."""
+    width = (1 << SKETCH_BITS) // SKETCH_PARTS
+    read = lambda block: np.frombuffer(pa.decompress(block, width * 4, "zstd"), np.int32)
+
+    def add(batches):
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+                total[part] = total.get(part, 0) + read(counts)
+        if total:
+            blocks = [pa.compress(c.tobytes(), "zstd", asbytes=True) for c in total.values()]
+            yield pa.record_batch([pa.array(list(total), pa.int32()), pa.array(blocks, pa.binary())], ["part", "counts"])
+
+    schema = "part int, counts binary"
+    counts = np.zeros((SKETCH_PARTS, width), np.int32)
+    for part, block in sketches.select("part", "counts").repartition(SKETCH_PARTS, "part").mapInArrow(add, schema).collect():
+        counts[part] = read(bytes(block))
+    return counts.ravel()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for every text, and at the end the frequency sketch of all texts of the task."""
-    counts = np.zeros(1 << SKETCH_BITS, np.int64)
+    sketch = _Sketch()
     for batch in _slices(batches):
         sets = list(shingle_sets(batch["text"]))
-        counts += np.bincount(_cells(np.concatenate(sets)), minlength=len(counts))
+        sketch.add(np.concatenate(sets))
         yield _described(
             doc_id=batch["doc_id"],
             n_shingles=pa.array([len(s) for s in sets], pa.int64()),
             **{"class": pa.array([signature(s) for s in sets], pa.int64())},
-            parity=pa.array([parity(s) for s in sets], pa.binary()),
+            parity=pa.array([parity(s) for s in sets], pa.list_(pa.int64())),
         )
-    blocks = counts.reshape(SKETCH_PARTS, -1)
-    yield _described(part=pa.array(range(SKETCH_PARTS), pa.int32()), counts=pa.array([b.tobytes() for b in blocks], pa.binary()))
+    yield _described(**sketch.parts())
 
 
-_DESCRIBED = "doc_id long, n_shingles long, class long, parity binary, part int, counts binary"
+_DESCRIBED = "doc_id long, n_shingles long, class long, parity array<long>, part int, counts binary"
 _DESCRIBED_TYPES = pa.schema(
-    {"doc_id": pa.int64(), "n_shingles": pa.int64(), "class": pa.int64(), "parity": pa.binary(), "part": pa.int32(), "counts": pa.binary()}
+    {"doc_id": pa.int64(), "n_shingles": pa.int64(), "class": pa.int64(), "parity": pa.list_(pa.int64()), "part": pa.int32(), "counts": pa.binary()}
 )
 
 
@@ -114,42 +161,23 @@ def _described(**columns: pa.Array) -> pa.RecordBatch:
     return pa.record_batch(full, schema=_DESCRIBED_TYPES)
 
 
-def _cells(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-
-
-def parity(shingles: np.ndarray) -> bytes:
+def parity(shingles: np.ndarray) -> np.ndarray:
     """For each of ``PARITY_BITS`` cells, whether it holds an odd number of members.
 
     Two sets differ in at least as many members as their parities differ in bits.
     """
     cells = (shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
-    return np.packbits(np.bincount(cells, minlength=PARITY_BITS) & 1).tobytes()
+    return np.packbits((np.bincount(cells, minlength=PARITY_BITS) & 1).astype(np.uint8)).view(np.int64)
 
 
 def frequency_classes(sketches: DataFrame) -> np.ndarray:
     """How much more often than usual each cell of shingles occurs, in powers of two.
 
-    ``sketches`` (part, counts) come from all texts, every shingle counted into one of
-    ``2 ** SKETCH_BITS`` cells, so the result has the same size for any input.  It only
-    shapes the orders: cells that mix rare and frequent shingles cost time, never a link.
+    It only shapes the orders: cells that mix rare and frequent shingles cost time, never a link.
     """
-
-    def add(batches):
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"], strict=True):
-                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-        if total:
-            blocks = pa.array([c.tobytes() for c in total.values()], pa.binary())
-            yield pa.record_batch([pa.array(list(total), pa.int32()), blocks], ["part", "counts"])
-
-    rows = sketches.repartition(SKETCH_PARTS, "part").mapInArrow(add, "part int, counts binary").collect()
-    counts = np.zeros((SKETCH_PARTS, (1 << SKETCH_BITS) // SKETCH_PARTS))
-    for part, block in rows:
-        counts[part] = np.frombuffer(block, np.int64)
+    counts = _summed(sketches)
     usual = np.median(counts)
-    over = np.maximum(0, counts.ravel() - usual - 5 * np.sqrt(usual) - 8)
+    over = np.maximum(0, counts - usual - 5 * np.sqrt(usual) - 4)
     return np.ceil(np.log2(1 + over)).astype(np.uint8)
 
 
@@ -185,19 +213,22 @@ def _link_classes(docs: DataFrame, classes: DataFrame, frequency: np.ndarray, pe
     postings = docs.select("text").mapInArrow(first_order, "shingle long, class long, size int")
     shared = postings.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     # Copies of a class fall together here; only shingles of different classes remain.
-    left = postings.join(shared.select("shingle"), "shingle").distinct().withColumn("root", F.col("class")).checkpoint()
+    left = postings.join(shared.select("shingle"), "shingle").distinct()
+    left = left.join(classes.select("class", "parity"), "class").withColumn("root", F.col("class")).checkpoint()
+    # Similar sets differ in few members, so in few bits of their parities.
+    differ = " + ".join(f"bit_count(parity[{i}] ^ parity_a[{i}])" for i in range(PARITY_BITS // 64))
     known = docs.sparkSession.createDataFrame([], "node long, root long")
     pivots = PIVOTS
     while True:
         first = Window.partitionBy("shingle").orderBy("class")
         chosen = left.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= pivots)
-        chosen = chosen.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("class", "size", "root")))
+        chosen = chosen.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("class", "size", "parity", "root")))
         near = (
             left.join(chosen, "shingle")
             .where("class_a < class and root_a <> root")
             .where(f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)")
-            .select(F.col("class_a").alias("a"), F.col("class").alias("b"), "size_a", F.col("size").alias("size_b"))
-            .distinct()
+            .where(f"{100 + percent} * ({differ}) <= {100 - percent} * (size + size_a)")
+            .select(F.col("class_a").alias("a"), F.col("class").alias("b")).distinct()
         )
         links = _verified(docs, classes, near, frequency, percent)
         known = components(
@@ -207,7 +238,7 @@ def _link_classes(docs: DataFrame, classes: DataFrame, frequency: np.ndarray, pe
         last = chosen.groupBy("shingle").agg(F.max("class_a").alias("last"))
         rest = left.drop("root").join(last, "shingle").where("class > last").drop("last")
         rest = rest.join(known, rest["class"] == known.node, "left")
-        rest = rest.select("shingle", "class", "size", F.coalesce("root", "class").alias("root"))
+        rest = rest.select("shingle", "class", "size", "parity", F.coalesce("root", "class").alias("root"))
         open_ = rest.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
         left = rest.join(open_.select("shingle"), "shingle").checkpoint()
         if left.isEmpty():
@@ -218,15 +249,6 @@ def _link_classes(docs: DataFrame, classes: DataFrame, frequency: np.ndarray, pe
 def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose sets are similar enough."""
 
-    def close(batches):
-        """Similar sets differ in few members, so in few bits of their parities."""
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64) for c in ("parity_a", "parity_b"))
-            differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-            sizes = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
-            keep = (100 + percent) * differ <= (100 - percent) * sizes
-            yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(keep))
-
     def check(batches):
         known, held = {}, 0
         for batch in _slices(batches):
@@ -244,13 +266,34 @@ def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, frequency:
                 known, held = {}, 0
 
     for side in "ab":
-        pairs = pairs.join(classes.toDF(side, f"doc_{side}", f"parity_{side}"), side)
-    texts = docs.where("doc_id is not null")
-    pairs = pairs.mapInArrow(close, "a long, b long, doc_a long, doc_b long")
+        pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("doc_id").alias(f"doc_{side}")), side)
+    pairs = pairs.checkpoint()
+    asked = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id"))
+    texts = _mentioned(docs, asked)
     pairs = pairs.join(texts.toDF("doc_a", "text_a"), "doc_a").join(texts.toDF("doc_b", "text_b"), "doc_b")
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long").distinct()
 
 
+def _mentioned(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """The documents whose ids occur in ``asked`` and few others, so that few texts are shuffled."""
+    hashed = lambda ids: mix(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64), 21)
+
+    def count(batches):
+        sketch = _Sketch()
+        for batch in batches:
+            sketch.add(hashed(batch["doc_id"]))
+        yield pa.record_batch(sketch.parts())
+
+    there = np.packbits(_summed(asked.mapInArrow(count, "part int, counts binary")) > 0)
+
+    def keep(batches):
+        for batch in batches:
+            cells = _cells(hashed(batch["doc_id"]))
+            yield batch.filter(pa.array((there[cells >> 3] >> (7 - (cells & 7)) & 1).astype(bool)))
+
+    return docs.where("doc_id is not null").mapInArrow(keep, docs.schema)
+
+
 def _similar(x: tuple[np.ndarray, ...], y: tuple[np.ndarray, ...], percent: int) -> bool:
     """Whether two sets share a prefix under every further order, and then enough members."""
     if not all(_shared(p, q) for p, q in zip(x[1:], y[1:], strict=True)):
