@@ -33,7 +33,9 @@ PARITY_BITS = 512
 #: Seeds of the orders; the first one supplies the candidates.
 ORDERS = (1, 2, 3)
 #: Pivots for each shared shingle in the first round, and their growth from round to round.
-PIVOTS, PIVOT_GROWTH = 1, 8
+PIVOTS, PIVOT_GROWTH = 1, 64
+#: The first round looks at one in so many shared shingles; near copies share many.
+FIRST_ROUND = 8
 #: Rows of long texts handled together, and shingles kept at hand while pairs are compared.
 SLICE_ROWS, KEPT_SHINGLES = 500, 1 << 23
 
@@ -213,37 +215,37 @@ def _link_classes(docs: DataFrame, classes: DataFrame, frequency: np.ndarray, pe
     postings = docs.select("text").mapInArrow(first_order, "shingle long, class long, size int")
     shared = postings.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     # Copies of a class fall together here; only shingles of different classes remain.
-    left = postings.join(shared.select("shingle"), "shingle").distinct()
-    left = left.join(classes.select("class", "parity"), "class").withColumn("root", F.col("class")).checkpoint()
+    left = postings.join(shared.select("shingle"), "shingle").distinct().withColumn("root", F.col("class")).checkpoint()
+    parities = classes.select("class", "parity")
     # Similar sets differ in few members, so in few bits of their parities.
     differ = " + ".join(f"bit_count(parity[{i}] ^ parity_a[{i}])" for i in range(PARITY_BITS // 64))
     known = docs.sparkSession.createDataFrame([], "node long, root long")
     pivots = PIVOTS
-    while True:
-        first = Window.partitionBy("shingle").orderBy("class")
-        chosen = left.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= pivots)
+    looked = left.where(F.pmod(F.xxhash64("shingle"), F.lit(FIRST_ROUND)) == 0)
+    first_round = True
+    while first_round or not left.isEmpty():
+        order = Window.partitionBy("shingle").orderBy("class")
+        chosen = looked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots).drop("rank")
+        last = chosen.groupBy("shingle").agg(F.max("class").alias("last"))
+        chosen = chosen.join(parities, "class")
         chosen = chosen.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("class", "size", "parity", "root")))
         near = (
-            left.join(chosen, "shingle")
+            looked.join(parities, "class").join(chosen, "shingle")
             .where("class_a < class and root_a <> root")
             .where(f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)")
             .where(f"{100 + percent} * ({differ}) <= {100 - percent} * (size + size_a)")
             .select(F.col("class_a").alias("a"), F.col("class").alias("b")).distinct()
         )
         links = _verified(docs, classes, near, frequency, percent)
-        known = components(
-            known.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links)
-        ).checkpoint()
+        known = components(known.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
         # Pivots have met everyone; shingles whose documents are all connected are done.
-        last = chosen.groupBy("shingle").agg(F.max("class_a").alias("last"))
-        rest = left.drop("root").join(last, "shingle").where("class > last").drop("last")
-        rest = rest.join(known, rest["class"] == known.node, "left")
-        rest = rest.select("shingle", "class", "size", "parity", F.coalesce("root", "class").alias("root"))
+        rest = left if first_round else left.join(last, "shingle").where("class > last")
+        rest = rest.select("shingle", "class", "size").join(known.withColumnRenamed("node", "class"), "class", "left")
+        rest = rest.withColumn("root", F.coalesce("root", "class"))
         open_ = rest.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-        left = rest.join(open_.select("shingle"), "shingle").checkpoint()
-        if left.isEmpty():
-            return known
-        pivots *= PIVOT_GROWTH
+        looked = left = rest.join(open_.select("shingle"), "shingle").checkpoint()
+        pivots, first_round = pivots * PIVOT_GROWTH, False
+    return known
 
 
 def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame:
