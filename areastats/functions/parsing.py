@@ -97,8 +97,8 @@ def parse_month(c) -> Column:
     """
     s = _col(c)
     ok = s.rlike(r"^[0-9]{4}M[0-9]{2}$")
-    year = F.when(ok, F.substring(s, 1, 4).cast("int"))
-    m = F.substring(s, 6, 2).cast("int")
+    year = F.when(ok, F.substring(s, 1, 4).try_cast("int"))
+    m = F.substring(s, 6, 2).try_cast("int")
     month = F.when(ok & m.between(1, 12), m)
     return F.struct(year.alias("year"), month.alias("month"))
 

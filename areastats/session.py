@@ -3,8 +3,8 @@
 Jobs that store results (stored datasets, streaming targets, written text) put them
 under one root folder.  On a cluster that root must be shared storage, so it comes
 from the session: ``spark.areastats.store.dir`` if set, else the folder named by
-``spark.checkpoint.dir``.  Only when neither is set (a laptop or a test) does the
-library pick a local folder of its own.
+``spark.checkpoint.dir``.  Only on one machine (a laptop or a test) may both be unset;
+the library then picks a local folder of its own.
 """
 
 from __future__ import annotations
@@ -57,6 +57,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if not configured and not (sc.master == "local" or sc.master.startswith("local[")):
+        raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all machines share")
     folder = configured or tempfile.mkdtemp(prefix="areastats-checkpoint-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder

@@ -120,3 +120,11 @@ def test_column_name(spark):
     df = one_column(spark, ["Población ~ Age:>99", "Share ~ Age:<18", " Índice general (x) "])
     got = [r[0] for r in df.select(column_name("s")).collect()]
     assert got == ["Poblacion_Age_over_99", "Share_Age_under_18", "Indice_general_x"]
+
+
+def test_parse_month_of_malformed_text(spark, tmp_path):
+    """Malformed months read from a file become null and don't stop the job."""
+    rows = [("",), ("2024",), ("garbage",), ("2024M0x",), (None,), ("2024M03",)]
+    spark.createDataFrame(rows, "period string").write.parquet(str(tmp_path / "periods"))
+    found = spark.read.parquet(str(tmp_path / "periods")).select(parse_month("period").alias("p")).collect()
+    assert sorted((r.p.year or 0, r.p.month or 0) for r in found) == [(0, 0)] * 5 + [(2024, 3)]
