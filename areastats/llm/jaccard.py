@@ -33,11 +33,11 @@ PARITY_BITS = 512
 #: Seeds of the orders; the first one supplies the candidates.
 ORDERS = (1, 2, 3)
 #: Pivots for each shared shingle in the first round, and their growth from round to round.
-PIVOTS, PIVOT_GROWTH = 1, 64
+PIVOTS, PIVOT_GROWTH = 1, 8
 #: The first round looks at one in so many shared shingles; near copies share many.
 FIRST_ROUND = 8
 #: Rows of long texts handled together, and shingles kept at hand while pairs are compared.
-SLICE_ROWS, KEPT_SHINGLES = 500, 1 << 23
+SLICE_ROWS, KEPT_SHINGLES = 500, 1 << 21
 
 
 def jaccard_components(
