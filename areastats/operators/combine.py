@@ -48,22 +48,14 @@ class DuplicateKeyError(ValueError):
     """A dictionary holds two entries for one key."""
 
 
-# Largest dictionary (in rows) that decode_dimensions broadcasts; bigger ones are
-# joined with a shuffle.
-BROADCAST_DICTIONARY_ROWS = 1_000_000
-
-
-def unique_dictionary(dictionary: DataFrame, keys: Sequence[str]) -> int:
-    """Fail fast when a code dictionary has two rows for one key; return its row count.
+def check_unique(dictionary: DataFrame, keys: Sequence[str]) -> None:
+    """Fail fast when a code dictionary has two rows for one key.
 
     The check is one aggregation over the dictionary, run while the plan is built.
     """
-    per_key = dictionary.groupBy(*[q(k) for k in keys]).count()
-    stats = per_key.agg(F.sum("count").alias("rows"), F.max("count").alias("most")).first()
-    if stats["most"] is not None and stats["most"] > 1:
-        dup = per_key.where(F.col("count") > 1).limit(1).collect()[0]
-        raise DuplicateKeyError(f"dictionary has repeated key {tuple(dup[: len(keys)])}")
-    return int(stats["rows"] or 0)
+    repeated = dictionary.groupBy(*[q(k) for k in keys]).count().where(F.col("count") > 1).first()
+    if repeated is not None:
+        raise DuplicateKeyError(f"dictionary has repeated key {tuple(repeated[: len(keys)])}")
 
 
 def decode_dimensions(
@@ -81,15 +73,14 @@ def decode_dimensions(
     ``label`` optionally transforms the dictionary's label column (for example
     ``F.trim``).  The dictionary must hold each key once; it is checked first.
     """
-    rows = unique_dictionary(dictionary, [name_col, code_col])
-    small = rows <= BROADCAST_DICTIONARY_ROWS
+    check_unique(dictionary, [name_col, code_col])
     out = df
     for i, c in enumerate(columns):
         lab = q(label_col) if label is None else label(q(label_col))
         entries = dictionary.where(q(name_col) == F.lit(c)).select(
             q(code_col).alias(f"_code{i}"), lab.alias(f"_label{i}")
         )
-        out = out.join(F.broadcast(entries) if small else entries, q(c) == F.col(f"_code{i}"), "left")
+        out = out.join(entries, q(c) == F.col(f"_code{i}"), "left")
         out = out.withColumn(c, F.coalesce(F.col(f"_label{i}"), q(c))).drop(f"_code{i}", f"_label{i}")
     return out.select(*[q(c) for c in df.columns])
 

@@ -12,10 +12,10 @@ and null keys match each other because grouping treats nulls as equal.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areastats.operators.columns import q
@@ -34,6 +34,26 @@ class DuplicateCellError(ValueError):
     """Two rows fill the same cell of a pivot."""
 
 
+class CollidingColumnsError(ValueError):
+    """Different labels give the same column name."""
+
+
+def labels_by_column(names: Iterable[tuple[str, str]]) -> dict[str, str]:
+    """Column name -> label of (label, column name) pairs, sorted by column name.
+
+    Spark resolves column names without regard to case, so labels whose names differ
+    only in case collide too; a collision is an error because one column cannot hold both.
+    """
+    taken: dict[str, str] = {}
+    columns = {}
+    for label, column in sorted(names, key=lambda pair: (pair[1], pair[0])):
+        other = taken.setdefault(column.lower(), label)
+        if other != label:
+            raise CollidingColumnsError(f"labels {other!r} and {label!r} share the column name {column}")
+        columns[column] = label
+    return columns
+
+
 def distinct_values(df: DataFrame, column: str) -> list:
     """Sorted distinct non-null values of a column (a small job; meant for labels)."""
     rows = df.select(q(column)).where(q(column).isNotNull()).distinct().collect()
@@ -81,6 +101,23 @@ def pivot_wide(
     return out
 
 
+#: Positions that one bit mask covers.
+MASK_BITS = 62
+
+
+def presence_masks(position: Column, largest: int) -> list[Column]:
+    """Aggregates telling which positions up to ``largest`` a group's rows hold, as bit masks."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int") % MASK_BITS)
+    starts = range(0, largest + 1, MASK_BITS)
+    return [F.bit_or(F.when(position.between(i, i + MASK_BITS - 1), bit).otherwise(0)) for i in starts]
+
+
+def masks_of(positions: Iterable[int], largest: int) -> list[int]:
+    """The values that ``presence_masks`` gives for a group holding exactly these positions."""
+    held = set(positions)
+    return [sum(1 << p - i for p in held if i <= p < i + MASK_BITS) for i in range(0, largest + 1, MASK_BITS)]
+
+
 def merge_wide(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Inner-merge wide tables on shared keys, null keys matching each other.
 
@@ -99,12 +136,8 @@ def merge_wide(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
         own = [c for c, o in owner.items() if o == i]
         parts.append(frame.select(*[q(k) for k in keys], *[q(c) for c in own], F.lit(i).alias("_table")))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    n = len(frames)
-    if n <= 62:
-        seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_table"))).alias("_seen")
-        complete = F.col("_seen") == F.lit((1 << n) - 1)
-    else:
-        seen = F.count_distinct(F.col("_table")).alias("_seen")
-        complete = F.col("_seen") == F.lit(n)
+    last = len(frames) - 1
+    seen = F.array(*presence_masks(F.col("_table"), last)).alias("_seen")
+    complete = F.array(*[F.lit(m).cast("bigint") for m in masks_of(range(len(frames)), last)])
     merged = stacked.groupBy(*[q(k) for k in keys]).agg(seen, *[F.max(q(c)).alias(c) for c in owner])
-    return merged.where(complete).drop("_seen")
+    return merged.where(F.col("_seen") == complete).drop("_seen")

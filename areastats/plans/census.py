@@ -109,14 +109,17 @@ def population_census_table(rows: DataFrame, manifest: DataFrame, columns: Seque
     """The census as one table: ``level, Country_code, <codes>, Year`` and one bigint
     column per label (all labels, or ``columns``), district rows appended.
 
-    National and province rows are dropped before the merge; the files holding each
-    label are still decided over the whole release.
+    National, province and district rows are dropped before the merge (districts are
+    summed from their sections); the files holding each label are still decided over the
+    whole release.
     """
     cells = census_cells(rows, manifest)
     layout = release_layout(cells)
     labels = list(columns) if columns is not None else list(layout.columns)
     codes = location_codes(F.col("Location"))
-    local = cells.withColumn("_codes", codes).where(F.col("_codes.municipality").isNotNull())
+    local = cells.withColumn("_codes", codes).where(
+        "_codes.municipality is not null and (_codes.district is null or _codes.section is not null)"
+    )
     local = local.select(
         "group_pos",
         "file_pos",

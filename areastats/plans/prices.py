@@ -19,7 +19,7 @@ from areastats.functions.parsing import parse_decimal, parse_month, parse_quarte
 from areastats.operators.columns import filter_measure, rename_strict
 from areastats.operators.combine import fan_out
 from areastats.operators.levels import drop_empty_columns_by_level
-from areastats.operators.reshape import distinct_values, pivot_wide
+from areastats.operators.reshape import distinct_values, labels_by_column, pivot_wide
 from areastats.sources.lookups import region_dimension
 
 INDEX_KIND = "Índice"
@@ -156,7 +156,8 @@ def cpi_long(rows: DataFrame, kind: str = INDEX_KIND) -> DataFrame:
 
 def consumer_price_index_table(rows: DataFrame, columns=None) -> DataFrame:
     """One national row per year and month, one double column per spending class
-    (``CPI_2015_base_Class_`` + the class label made a column name)."""
+    (``CPI_2015_base_Class_`` + the class label made a column name).  Fails when two
+    classes share a column name."""
     long = cpi_long(rows)
     spark = rows.sparkSession
     labels = distinct_values(long, "label")
@@ -164,21 +165,11 @@ def consumer_price_index_table(rows: DataFrame, columns=None) -> DataFrame:
     named = spark.createDataFrame([(lab,) for lab in labels], "label string").select(
         "label", F.concat(F.lit(CPI_PREFIX), column_name(F.col("label"), symbols={})).alias("column")
     )
-    names = {r["label"]: r["column"] for r in named.collect()} if labels else {}
-    by_column: dict = {}
-    spelling: dict = {}
-    for lab in labels:
-        # Names differing only in case are one column to Spark: merge them.
-        column = spelling.setdefault(names[lab].lower(), names[lab])
-        by_column.setdefault(column, []).append(lab)
-    wanted = sorted(by_column) if columns is None else list(columns)
-    long = long.withColumn("column", F.col("label"))
-    for column, labs in by_column.items():
-        if len(labs) > 1:
-            long = long.withColumn("column", F.when(F.col("label").isin(labs), F.lit(labs[0])).otherwise(F.col("column")))
-    values = [by_column[c][0] for c in wanted if c in by_column]
-    wide = pivot_wide(long, ["Year", "Month"], "column", "value", values=values, names={by_column[c][0]: c for c in wanted if c in by_column}, on_duplicate="min")
-    return wide.select(F.lit("ES").alias("Country_code"), "Year", "Month", *[F.col(f"`{c}`") for c in wanted if c in by_column])
+    by_column = labels_by_column((r["label"], r["column"]) for r in named.collect()) if labels else {}
+    wanted = [c for c in (by_column if columns is None else columns) if c in by_column]
+    names = {by_column[c]: c for c in wanted}
+    wide = pivot_wide(long, ["Year", "Month"], "label", "value", values=list(names), names=names, on_duplicate="min")
+    return wide.select(F.lit("ES").alias("Country_code"), "Year", "Month", *[F.col(f"`{c}`") for c in wanted])
 
 
 def general_cpi(rows: DataFrame) -> DataFrame:

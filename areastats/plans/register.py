@@ -27,7 +27,7 @@ OUTPUT = ("District_code", "Neighborhood_code", "Sex", "Age", "DateStart", "Numb
 def dataset_pages(responses: DataFrame, pages: DataFrame, title: str = REGISTER_TITLE) -> DataFrame:
     """Saved pages of every resource of the first dataset with the given title."""
     resources = dataset_resources(responses, title).select(F.col("resource_id")).distinct()
-    return pages.join(F.broadcast(resources), "resource_id", "left_semi")
+    return pages.join(resources, "resource_id", "left_semi")
 
 
 def decode_register(records: DataFrame, dictionary: DataFrame, trim_labels: bool = True) -> DataFrame:

@@ -32,9 +32,7 @@ from pyspark.sql import functions as F
 
 from areastats.functions.labels import column_name
 from areastats.operators.columns import q
-
-# Above this file position presence is counted instead of kept in a 64-bit mask.
-MASK_BITS = 62
+from areastats.operators.reshape import labels_by_column, masks_of, presence_masks
 
 
 @dataclass
@@ -43,17 +41,15 @@ class ReleaseLayout:
 
     owners: list[tuple]  # (group, header, owner_pos)
     group_positions: dict  # group -> sorted file positions present
-    columns: dict  # column name -> list of headers sharing it
+    columns: dict  # column name -> header
 
     def owners_frame(self, spark: SparkSession, group: str, label: str) -> DataFrame:
         schema = f"`{group}` int, `{label}` string, owner_pos int"
         return spark.createDataFrame(self.owners, schema)
 
     def groups_frame(self, spark: SparkSession, group: str) -> DataFrame:
-        rows = [
-            (g, sum(1 << min(p, MASK_BITS) for p in ps), len(ps), max(ps)) for g, ps in self.group_positions.items()
-        ]
-        return spark.createDataFrame(rows, f"`{group}` int, files_mask bigint, n_files bigint, max_pos int")
+        rows = [(g, masks_of(ps, self.largest_position)) for g, ps in self.group_positions.items()]
+        return spark.createDataFrame(rows, f"`{group}` int, files array<bigint>")
 
     @property
     def largest_position(self) -> int:
@@ -81,18 +77,13 @@ def release_layout(
         positions.setdefault(g, set()).add(p)
     owners = [(g, h, p) for (g, h), p in owner.items()]
     headers = sorted({h for (_, h) in owner if h is not None})
-    names: dict = {}
+    columns: dict = {}
     if headers:
         named = spark.createDataFrame([(h,) for h in headers], "h string").select(
             "h", column_name(F.col("h"), symbols).alias("n")
         )
-        # Spark resolves column names without regard to case, so names that differ
-        # only in case share one column (spelled as the first of them).
-        spelling: dict = {}
-        for r in sorted(named.collect(), key=lambda r: (r["n"], r["h"])):
-            name = spelling.setdefault(r["n"].lower(), r["n"])
-            names.setdefault(name, []).append(r["h"])
-    return ReleaseLayout(owners, {g: sorted(p) for g, p in positions.items()}, dict(sorted(names.items())))
+        columns = labels_by_column((r["h"], r["n"]) for r in named.collect())
+    return ReleaseLayout(owners, {g: sorted(p) for g, p in positions.items()}, columns)
 
 
 def merge_file_groups(
@@ -111,21 +102,14 @@ def merge_file_groups(
     was read from."""
     spark = cells.sparkSession
     wanted = list(columns) if columns is not None else list(layout.columns)
-    if layout.largest_position >= MASK_BITS:
-        presence = F.count_distinct(q(file_pos)).alias("_present")
-        complete = F.col("_present") == F.col("n_files")
-    else:
-        presence = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), q(file_pos))).alias("_present")
-        complete = F.col("_present") == F.col("files_mask")
+    present = F.array(*presence_masks(q(file_pos), layout.largest_position)).alias("_present")
     # Both lookups hold one row per group and header or per group: schema-sized.
     owners = F.broadcast(layout.owners_frame(spark, group, label))
-    groups = F.broadcast(layout.groups_frame(spark, group).select(group, "files_mask", "n_files"))
+    groups = F.broadcast(layout.groups_frame(spark, group))
     owned = cells.join(owners, [group, label], "left").withColumn("_owned", q(file_pos) == F.col("owner_pos"))
     lab, val = q(label), q(value)
     aggs = []
     for name in wanted:
-        headers = layout.columns.get(name, [])
-        match = lab.isin(headers) if len(headers) != 1 else lab == F.lit(headers[0])
-        aggs.append(F.min(F.when(F.col("_owned") & match, val)).alias(name))
-    wide = owned.groupBy(q(group), *[q(k) for k in keys]).agg(presence, *aggs)
-    return wide.join(groups, group).where(complete).drop("_present", "files_mask", "n_files")
+        aggs.append(F.min(F.when(F.col("_owned") & (lab == F.lit(layout.columns.get(name))), val)).alias(name))
+    wide = owned.groupBy(q(group), *[q(k) for k in keys]).agg(present, *aggs)
+    return wide.join(groups, group).where("_present = files").drop("_present", "files")

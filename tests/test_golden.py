@@ -8,10 +8,12 @@ import json
 
 import pytest
 
+from areastats.operators.reshape import CollidingColumnsError
 from areastats.plans.atlas import income_atlas, income_atlas_table
 from areastats.plans.census import population_census_table
 from areastats.plans.prices import consumer_price_index_table, house_price_index_table, rental_price_index_table
 from areastats.plans.register import municipal_population_table
+from areastats.plans.wide import merge_file_groups, release_layout
 
 RENT = "file_id bigint, line_no bigint, total_nacional string, distritos string, tipo_de_dato string, periodo string, total string"
 HPI = ("file_id bigint, line_no bigint, national_total string, communities string, index_type string, "
@@ -136,11 +138,14 @@ def test_population_census_sums_sections_to_districts(spark):
             row(5, "08 Barcelona", "08019 Barcelona", "0801901001", "Hombre", "590"),
             row(6, "08 Barcelona", "08019 Barcelona", "0801901002", "Ambos sexos", "800"),
             row(7, "08 Barcelona", "08019 Barcelona", "0801902001", "Ambos sexos", "."),
+            # A district that the source gives itself is replaced by the sum of its sections.
+            row(8, "08 Barcelona", "08019 Barcelona", "0801901", "Ambos sexos", "1.999"),
         ],
         CENSUS,
     )
     manifest = spark.createDataFrame([(20, "census", 0, 0, "1", "u")], MANIFEST)
     table = population_census_table(rows, manifest)
+    assert table.count() == 6
     got = {(r.level, r.District_code, r.Section_code): (r.Population, r.Population_Sex_Males) for r in table.collect()}
     assert got == {
         ("Municipality", None, None): (1600000, None),
@@ -196,14 +201,34 @@ def test_municipal_population_decodes_types_and_totals(spark):
     )
 
 
-def test_consumer_price_classes_differing_in_case_or_spaces_share_a_column(spark):
+def test_consumer_price_classes_differing_in_spaces_are_one_class(spark):
     rows = spark.createDataFrame(
         [
             (5, 1, "0111 Pan", "Índice", "2024M03", "128,1"),
-            (5, 2, " 0111 PAN", "Índice", "2024M04", "129,0"),
+            (5, 2, " 0111 Pan ", "Índice", "2024M04", "129,0"),
         ],
         CPI,
     )
     out = consumer_price_index_table(rows)
-    assert out.columns == ["Country_code", "Year", "Month", "CPI_2015_base_Class_0111_PAN"]
+    assert out.columns == ["Country_code", "Year", "Month", "CPI_2015_base_Class_0111_Pan"]
     assert sorted(tuple(r) for r in out.collect()) == [("ES", 2024, 3, 128.1), ("ES", 2024, 4, 129.0)]
+
+
+@pytest.mark.parametrize("other", ["0111-Pan", "0111 PAN"])
+def test_consumer_price_classes_sharing_a_column_name_fail(spark, other):
+    rows = spark.createDataFrame(
+        [(5, 1, "0111 Pan", "Índice", "2024M03", "7,0"), (5, 2, other, "Índice", "2024M03", "9,0")], CPI
+    )
+    with pytest.raises(CollidingColumnsError, match="0111 Pan"):
+        consumer_price_index_table(rows)
+
+
+def test_wide_tables_need_every_file_at_any_position_and_distinct_column_names(spark):
+    schema = "group_pos int, file_pos int, area string, label string, value int"
+    cells = [(0, p, area, f"Label {p}", p) for p in (0, 61, 62, 130) for area in ("a", "b") if (p, area) != (130, "b")]
+    frame = spark.createDataFrame(cells, schema)
+    wide = merge_file_groups(frame, ["area"], release_layout(frame)).collect()
+    assert [(r.area, r.Label_0, r.Label_61, r.Label_62, r.Label_130) for r in wide] == [("a", 0, 61, 62, 130)]
+    clash = spark.createDataFrame([*cells, (0, 0, "a", "Label-0", 5)], schema)
+    with pytest.raises(CollidingColumnsError, match="Label-0"):
+        release_layout(clash)
