@@ -55,7 +55,9 @@ def jaccard_components(
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     described = docs.mapInArrow(_describe, _DESCRIBED).checkpoint()
     sets = described.where("part is null")
-    classes = sets.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.any_value("parity").alias("parity"))
+    classes = sets.where("n_shingles > 0").groupBy("class").agg(
+        F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("size"), F.any_value("parity").alias("parity")
+    )
     frequency = frequency_classes(described.where("part is not null"))
     joined = _link_classes(docs, classes, frequency, percent)
     lowest = (
@@ -198,25 +200,22 @@ def _link_classes(docs: DataFrame, classes: DataFrame, frequency: np.ndarray, pe
     """(node, root) of the classes that have links."""
 
     def first_order(batches):
+        done: set[int] = set()
         for batch in _slices(batches):
-            sets = [s for s in shingle_sets(batch["text"]) if len(s)]
-            parts = [prefix(s, frequency, ORDERS[0], percent) for s in sets]
+            # Copies in one task give the same rows, so one of them is enough.
+            sets = {signature(s): s for s in shingle_sets(batch["text"]) if len(s)}
+            parts = {c: prefix(s, frequency, ORDERS[0], percent) for c, s in sets.items() if c not in done}
+            done.update(parts)
             if parts:
-                lengths = [len(p) for p in parts]
-                yield pa.record_batch(
-                    [
-                        pa.array(np.concatenate(parts).view(np.int64)),
-                        pa.array(np.repeat(np.array([signature(s) for s in sets], np.int64), lengths)),
-                        pa.array(np.repeat(np.array([len(s) for s in sets], np.int32), lengths)),
-                    ],
-                    ["shingle", "class", "size"],
-                )
-
-    postings = docs.select("text").mapInArrow(first_order, "shingle long, class long, size int")
+                names = np.repeat(np.array(list(parts), np.int64), [len(p) for p in parts.values()])
+                shingles = np.concatenate(list(parts.values())).view(np.int64)
+                yield pa.record_batch([pa.array(shingles), pa.array(names)], ["shingle", "class"])
+
+    postings = docs.select("text").mapInArrow(first_order, "shingle long, class long")
     shared = postings.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     # Copies of a class fall together here; only shingles of different classes remain.
     left = postings.join(shared.select("shingle"), "shingle").distinct().withColumn("root", F.col("class")).checkpoint()
-    parities = classes.select("class", "parity")
+    parities = classes.select("class", "size", "parity")
     # Similar sets differ in few members, so in few bits of their parities.
     differ = " + ".join(f"bit_count(parity[{i}] ^ parity_a[{i}])" for i in range(PARITY_BITS // 64))
     known = docs.sparkSession.createDataFrame([], "node long, root long")
@@ -240,7 +239,7 @@ def _link_classes(docs: DataFrame, classes: DataFrame, frequency: np.ndarray, pe
         known = components(known.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
         # Pivots have met everyone; shingles whose documents are all connected are done.
         rest = left if first_round else left.join(last, "shingle").where("class > last")
-        rest = rest.select("shingle", "class", "size").join(known.withColumnRenamed("node", "class"), "class", "left")
+        rest = rest.select("shingle", "class").join(known.withColumnRenamed("node", "class"), "class", "left")
         rest = rest.withColumn("root", F.coalesce("root", "class"))
         open_ = rest.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
         looked = left = rest.join(open_.select("shingle"), "shingle").checkpoint()
