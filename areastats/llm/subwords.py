@@ -24,6 +24,8 @@ from sentencepiece import SentencePieceProcessor
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 SLICE_ROWS = 1000
+#: Characters of words whose pieces are kept from batch to batch; beyond them the memory starts anew.
+KEPT_CHARS = 1 << 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CHAR = np.uint64(0xD6E8FEB86659FD93)
 #: Stands for a character that no piece covers.
@@ -51,6 +53,8 @@ class PieceCoder:
         self.keys, self.key_ids = hashes[order], np.array(list(self.ids.values()))[order]
         self.pieces = {i: p for p, i in self.ids.items()}
         self.fits: dict[int, bool] = {}
+        self.known: dict[str, list[int]] = {}
+        self.held = 0
         self.byte_ids = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes = [self.pieces.get(i, "").replace(BLANK, " ").encode() for i in range(size)]
         for b, i in enumerate(self.byte_ids):
@@ -140,12 +144,14 @@ class PieceCoder:
         index: dict[str, int] = {}
         places = [[index.setdefault(w, len(index)) for w in self.words.findall(self.model.normalize(t))] for t in texts]
         by_length: dict[int, list[str]] = {}
-        for word in index:
+        for word in index.keys() - self.known.keys():
             by_length.setdefault(len(word), []).append(word)
-        ids: list = [None] * len(index)
-        for words in by_length.values():
-            for word, found in zip(words, self._segment(words), strict=True):
-                ids[index[word]] = found
+        for length, words in by_length.items():
+            self.known.update(zip(words, self._segment(words), strict=True))
+            self.held += length * len(words)
+        ids = [self.known[word] for word in index]
+        if self.held > KEPT_CHARS:
+            self.known, self.held = {}, 0
         sizes = np.array([len(i) for i in ids], np.int64)
         starts = np.cumsum(sizes) - sizes
         flat = np.array([i for found in ids for i in found], np.int32)
