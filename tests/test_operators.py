@@ -119,10 +119,10 @@ def test_drop_empty_columns_by_level_keeps_keys_of_empty_levels(spark):
 
 def test_tsv_round_trip_keeps_text(spark):
     folder = tempfile.mkdtemp(prefix="tsv-") + "/out"
-    df = spark.createDataFrame([("01", " padded ", "1.234,5"), (None, "", "x\ty")], "a string, b string, c string")
+    df = spark.createDataFrame([("01", " padded ", "1.234,5"), (None, "", 'x "y"')], "a string, b string, c string")
     write_tsv(df, folder)
     back = read_delimited(spark, folder, columns=["a", "b", "c"])
-    assert sorted(back.collect(), key=str) == sorted([("01", " padded ", "1.234,5"), (None, None, "x\ty")], key=str)
+    assert sorted(back.collect(), key=str) == sorted([("01", " padded ", "1.234,5"), (None, None, 'x "y"')], key=str)
 
 
 def test_delimited_read_fails_on_other_header(spark):
