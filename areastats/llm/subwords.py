@@ -12,8 +12,8 @@ text would give, which is the result of merging the whole word.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,12 @@ from sentencepiece import SentencePieceProcessor
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 SLICE_ROWS = 1000
-#: Characters of words whose pieces are kept from batch to batch; beyond them the memory starts anew.
-KEPT_CHARS = 1 << 22
+#: Pieces of words kept from batch to batch; beyond them the memory starts anew.
+KEPT_PIECES = 1 << 23
+#: Characters handled together, so that long texts need bounded memory.
+SEGMENT_CHARS = 1 << 21
+#: Size of the tables that spare most look-ups of pieces and of neighbouring pieces.
+_FILTER_BITS = 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CHAR = np.uint64(0xD6E8FEB86659FD93)
 #: Stands for a character that no piece covers.
@@ -48,32 +52,33 @@ class PieceCoder:
         self.scores = np.array([self.model.get_score(i) for i in range(size)])
         self.merges = all(self.scores[i] == int(self.scores[i]) for i in self.ids.values())
         self.longest = max(map(len, self.ids))
-        hashes = np.array([self._prefixes([p])[0, -1] for p in self.ids], np.uint64)
+        codes, bounds = _codes(list(self.ids))
+        hashes = _hashes(codes, bounds[:-1], bounds[1:])
         order = np.argsort(hashes)
         self.keys, self.key_ids = hashes[order], np.array(list(self.ids.values()))[order]
+        # Most substrings are no pieces; this table tells so for nearly all of them.
+        self.maybe = np.zeros(1 << _FILTER_BITS, bool)
+        self.maybe[hashes >> np.uint64(64 - _FILTER_BITS)] = True
         self.pieces = {i: p for p, i in self.ids.items()}
-        self.fits: dict[int, bool] = {}
-        self.known: dict[str, list[int]] = {}
-        self.held = 0
+        self.asked, self.fits = np.full(1 << _FILTER_BITS, -1), np.zeros(1 << _FILTER_BITS, bool)
+        self._forget()
         self.byte_ids = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.bytes = [self.pieces.get(i, "").replace(BLANK, " ").encode() for i in range(size)]
+        self.has_bytes = self.model.is_byte(self.byte_ids[0])
+        spelled = [self.pieces.get(i, "").replace(BLANK, " ").encode() for i in range(size)]
         for b, i in enumerate(self.byte_ids):
             if self.model.is_byte(i):
-                self.bytes[i] = bytes([b])
-        self.has_bytes = self.model.is_byte(self.byte_ids[0])
-        inner = "" if any("\n" in p for p in self.ids) else r"\n"
-        joined = any(BLANK in p.lstrip(BLANK) for p in self.ids)
+                spelled[i] = bytes([b])
+        self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
+        self.spelled_sizes = np.array([len(x) for x in spelled])
+        self.spelled_at = np.cumsum(self.spelled_sizes) - self.spelled_sizes
         # Pieces hold blanks only in front, so a word ends where a blank follows.
-        self.words = re.compile(".+" if joined else rf"{BLANK}+[^{BLANK}{inner}]*|[^{BLANK}{inner}]+|\n", re.S)
+        self.cut_at_blanks = not any(BLANK in p.lstrip(BLANK) for p in self.ids)
+        self.cut_at_lines = not any("\n" in p for p in self.ids)
 
-    @staticmethod
-    def _prefixes(words: list[str]) -> np.ndarray:
-        """Hashes of all prefixes of words of one length."""
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
-        total = np.zeros((len(words), codes.shape[1] + 1), np.uint64)
-        for j in range(codes.shape[1]):
-            total[:, j + 1] = total[:, j] * _BASE + (codes[:, j] + np.uint64(1)) * _CHAR
-        return total
+    def _forget(self) -> None:
+        """Starts the memory of words anew: a number for each word's hash, and the pieces by number."""
+        self.known: dict[int, int] = {}
+        self.flat, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _merged(self, text: str) -> list[str]:
         """Merges a short text's characters by the rank of the joint piece, the first of equals first."""
@@ -89,83 +94,162 @@ class PieceCoder:
     def _allowed(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether two neighbouring pieces stay apart when their joint text is merged."""
         size = len(self.scores) + 1
-        pairs, back = np.unique((before + 1) * size + piece, return_inverse=True)
-        answers = np.empty(len(pairs), bool)
-        for n, pair in enumerate(pairs.tolist()):
-            known = self.fits.get(pair)
-            if known is None:
-                a, b = pair // size - 1, pair % size
-                known = a < 0 or self._merged(self.pieces[a] + self.pieces[b]) == [self.pieces[a], self.pieces[b]]
-                self.fits[pair] = known
-            answers[n] = known
-        return answers[back]
-
-    def _segment(self, words: list[str]) -> list[list[int]]:
-        """Pieces of words of one length."""
-        prefixes = self._prefixes(words)
-        n, length = len(words), len(words[0])
-        start, piece = np.zeros((n, length + 1), np.int64), np.full((n, length + 1), _UNKNOWN)
-        best = np.full((n, length + 1), -np.inf)
-        best[:, 0] = 0
+        pairs = (before + 1) * size + piece
+        slots = ((pairs.astype(np.uint64) * _BASE) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+        answers = self.fits[slots]
+        open_ = np.flatnonzero(self.asked[slots] != pairs)
+        if len(open_):
+            new, first, back = np.unique(pairs[open_], return_index=True, return_inverse=True)
+            found = np.array([self._apart(*divmod(pair, size)) for pair in new.tolist()])
+            answers[open_] = found[back]
+            # A slot holds the latest pair that fell into it.
+            slots, last = np.unique(slots[open_[first]], return_index=True)
+            self.asked[slots], self.fits[slots] = new[last], found[last]
+        return answers
+
+    def _apart(self, before: int, piece: int) -> bool:
+        if not before:
+            return True
+        a, b = self.pieces[before - 1], self.pieces[piece]
+        return self._merged(a + b) == [a, b]
+
+    def _segment(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of words of one length, given as rows of characters: all in a row, and their number for each word."""
+        n, length = codes.shape
+        prefixes = np.zeros((length + 1, n), np.uint64)
+        for j in range(length):
+            prefixes[j + 1] = prefixes[j] * _BASE + (codes[:, j] + np.uint64(1)) * _CHAR
+        start, piece = np.zeros((length + 1, n), np.int32), np.full((length + 1, n), _UNKNOWN)
+        best = np.full((length + 1, n), -np.inf)
+        best[0] = 0
         unknown = self.scores.min() - 10
         powers = np.multiply.accumulate(np.array([1] + self.longest * [_BASE], np.uint64))
         for end in range(1, length + 1):
-            start[:, end], best[:, end] = end - 1, best[:, end - 1] + unknown
-            open_ = np.arange(n)
+            start[end], best[end] = end - 1, best[end - 1] + unknown
+            done = np.zeros(n, bool)
             for size in range(min(self.longest, end), 0, -1):
                 begin = end - size
-                hashes = prefixes[open_, end] - prefixes[open_, begin] * powers[size]
-                at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-                hit = np.flatnonzero(self.keys[at] == hashes)
-                rows, found = open_[hit], self.key_ids[at[hit]]
+                hashes = prefixes[end] - prefixes[begin] * powers[size]
+                rows = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - _FILTER_BITS)] & ~done)
+                at = np.minimum(np.searchsorted(self.keys, hashes[rows]), len(self.keys) - 1)
+                hit = self.keys[at] == hashes[rows]
+                rows, found = rows[hit], self.key_ids[at[hit]]
                 if self.merges:
-                    good = np.ones(len(rows), bool) if not begin else self._allowed(piece[rows, begin], found)
+                    good = np.ones(len(rows), bool) if not begin else self._allowed(piece[begin, rows], found)
+                    done[rows[good]] = True
                 else:
-                    good = best[rows, begin] + self.scores[found] > best[rows, end]
-                    best[rows[good], end] = best[rows[good], begin] + self.scores[found[good]]
-                start[rows[good], end], piece[rows[good], end] = begin, found[good]
-                if self.merges:
-                    open_ = np.delete(open_, hit[good])
-        starts, pieces, results = start.tolist(), piece.tolist(), []
-        for word, begins, ids in zip(words, starts, pieces, strict=True):
-            end, out = length, []
-            while end:
-                if ids[end] == _UNKNOWN:
-                    raw = word[end - 1].encode("utf-8", "replace")
-                    out += [self.byte_ids[b] for b in reversed(raw)] if self.has_bytes else [self.model.unk_id()]
-                else:
-                    out.append(ids[end])
-                end = begins[end]
-            results.append(out[::-1])
-        return results
+                    good = best[begin, rows] + self.scores[found] > best[end, rows]
+                    best[end, rows[good]] = best[begin, rows[good]] + self.scores[found[good]]
+                start[end, rows[good]], piece[end, rows[good]] = begin, found[good]
+        return self._followed(codes, start, piece)
+
+    def _followed(self, codes: np.ndarray, start: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Follows the back pointers of all words at once; characters without a piece become bytes."""
+        rows, end, steps = np.arange(len(codes)), np.full(len(codes), codes.shape[1]), []
+        while end.any():
+            found = piece[end, rows]
+            lone = -2 - codes[rows, end - 1].astype(np.int64)
+            steps.append(np.where(end == 0, _UNKNOWN, np.where(found == _UNKNOWN, lone, found)))
+            end = start[end, rows]
+        steps = np.stack(steps[::-1], axis=1)
+        flat, sizes = steps[steps != _UNKNOWN], (steps != _UNKNOWN).sum(axis=1)
+        lone = flat < 0
+        if lone.any():
+            spelled = [self._bytes_of(-2 - c) for c in flat[lone].tolist()]
+            count = np.ones(len(flat), np.int64)
+            count[lone] = [len(x) for x in spelled]
+            sizes = np.add.reduceat(count, np.cumsum(sizes) - sizes)
+            flat, lone = np.repeat(flat, count), np.repeat(lone, count)
+            flat[lone] = np.concatenate(spelled)
+        return flat, sizes
+
+    def _bytes_of(self, code: int) -> list[int]:
+        return [self.byte_ids[b] for b in chr(code).encode("utf-8", "replace")] if self.has_bytes else [self.model.unk_id()]
+
+    def _word_starts(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where words begin: in front of a run of blanks, and around line breaks, where no piece reaches across."""
+        first = np.zeros(len(codes) + 1, bool)
+        if self.cut_at_blanks:
+            blank = codes == ord(BLANK)
+            first[1:-1] = blank[1:] & ~blank[:-1]
+            if self.cut_at_lines:
+                line = codes == ord("\n")
+                first[:-1] |= line
+                first[1:] |= line
+        first[bounds] = True
+        return np.flatnonzero(first[:-1])
+
+    def _encode_words(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of the words of a stretch of text; only words not yet known are segmented."""
+        if len(self.flat) > KEPT_PIECES:
+            self._forget()
+        names, first, place = np.unique(_hashes(codes, starts, ends), return_index=True, return_inverse=True)
+        number = np.array([self.known.get(name, -1) for name in names.tolist()])
+        new = np.flatnonzero(number < 0)
+        lengths = (ends - starts)[first[new]]
+        flats, sizes, n = [self.flat], [self.sizes], len(self.sizes)
+        for length in np.unique(lengths).tolist():
+            rows = new[lengths == length]
+            flat, size = self._segment(codes[starts[first[rows]][:, None] + np.arange(length)])
+            flats.append(flat)
+            sizes.append(size)
+            number[rows] = np.arange(n, n + len(rows))
+            n += len(rows)
+        self.known.update(zip(names[new].tolist(), number[new].tolist(), strict=True))
+        self.flat, self.sizes = np.concatenate(flats), np.concatenate(sizes)
+        number = number[place]
+        counts = self.sizes[number]
+        return _gathered(self.flat, (np.cumsum(self.sizes) - self.sizes)[number], counts), counts
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The piece ids of every text."""
-        index: dict[str, int] = {}
-        places = [[index.setdefault(w, len(index)) for w in self.words.findall(self.model.normalize(t))] for t in texts]
-        by_length: dict[int, list[str]] = {}
-        for word in index.keys() - self.known.keys():
-            by_length.setdefault(len(word), []).append(word)
-        for length, words in by_length.items():
-            self.known.update(zip(words, self._segment(words), strict=True))
-            self.held += length * len(words)
-        ids = [self.known[word] for word in index]
-        if self.held > KEPT_CHARS:
-            self.known, self.held = {}, 0
-        sizes = np.array([len(i) for i in ids], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        flat = np.array([i for found in ids for i in found], np.int32)
-        results = []
-        for place in places:
-            place = np.array(place, np.int64)
-            count = sizes[place]
-            total = np.cumsum(count)
-            results.append(flat[np.arange(total[-1] if len(total) else 0) + np.repeat(starts[place] - total + count, count)])
-        return results
+        codes, bounds = _codes([self.model.normalize(t) for t in texts])
+        starts = self._word_starts(codes, bounds)
+        ends = np.append(starts[1:], len(codes))
+        flats, counts, i = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], 0
+        while i < len(starts):
+            low = starts[i]
+            j = max(i + 1, int(np.searchsorted(ends, low + SEGMENT_CHARS, "right")))
+            flat, count = self._encode_words(codes[low : ends[j - 1]], starts[i:j] - low, ends[i:j] - low)
+            flats.append(flat)
+            counts.append(count)
+            i = j
+        cuts = np.cumsum(np.concatenate(counts))[np.searchsorted(starts, bounds)]
+        return np.split(np.concatenate(flats).astype(np.int32), cuts[1:-1]) if texts else []
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the blank that encoding puts in front."""
-        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+        return _gathered(self.spelled, self.spelled_at[ids], self.spelled_sizes[ids]).tobytes().decode("utf-8", "replace").removeprefix(" ")
+
+
+def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts in a row, and where each text begins (one more entry at the end)."""
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    return codes, np.cumsum([0, *map(len, texts)])
+
+
+def _hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of characters, equal for equal stretches wherever they stand."""
+    powers = np.full(len(codes) + 1, _BASE, np.uint64)
+    back = np.full(len(codes) + 1, pow(int(_BASE), -1, 1 << 64), np.uint64)
+    powers[0] = back[0] = 1
+    powers, back = np.multiply.accumulate(powers), np.multiply.accumulate(back)
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum((codes + np.uint64(1)) * _CHAR * back[:-1], out=total[1:])
+    # The last character counts once, the one before it by the base, and so on.
+    return (total[ends] - total[starts]) * powers[np.maximum(ends, 1) - 1]
+
+
+def _gathered(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Stretches of ``values``, one after the other."""
+    total = np.cumsum(counts)
+    return values[np.arange(total[-1] if len(total) else 0) + np.repeat(starts - total + counts, counts)]
+
+
+@lru_cache(maxsize=1)
+def _coder(model: bytes) -> PieceCoder:
+    """A process keeps its coder, and with it the words met so far, from task to task."""
+    return PieceCoder(model)
 
 
 def encode_texts(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,7 +262,7 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, id_col: str = "
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = PieceCoder(model)
+        coder = _coder(model)
         for whole in batches:
             for i in range(0, whole.num_rows, SLICE_ROWS):
                 batch = whole.slice(i, SLICE_ROWS)
