@@ -28,8 +28,10 @@ from areastats.session import ensure_checkpoint_dir
 
 #: Cells of the sketches that count shingles or documents, and the parts they travel in.
 SKETCH_BITS, SKETCH_PARTS = 22, 64
-#: Cells of the parity sketch that travels with each class.
+#: Cells of the parity sketch that travels with each class; longer sets have a finer one besides.
 PARITY_BITS = 512
+#: Documents of a frequent shingle that stay together; more are spread over several tasks.
+TOGETHER = 64
 #: Seeds of the orders; the first one supplies the candidates.
 ORDERS = (1, 2, 3)
 #: Pivots for each shared shingle in the first round, and their growth from round to round.
@@ -56,7 +58,8 @@ def jaccard_components(
     described = docs.mapInArrow(_describe, _DESCRIBED).checkpoint()
     sets = described.where("part is null")
     classes = sets.where("n_shingles > 0").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("size"), F.any_value("parity").alias("parity")
+        F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("size"), F.any_value("parity").alias("parity"),
+        F.any_value("fine_parity").alias("fine_parity"),
     )
     frequency = frequency_classes(described.where("part is not null"))
     joined = _link_classes(docs, classes, frequency, percent)
@@ -148,14 +151,15 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc_id=batch["doc_id"],
             n_shingles=pa.array([len(s) for s in sets], pa.int64()),
             **{"class": pa.array([signature(s) for s in sets], pa.int64())},
-            parity=pa.array([parity(s) for s in sets], pa.list_(pa.int64())),
+            parity=pa.array([parity(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+            fine_parity=pa.array([fine_parity(s) for s in sets], pa.binary()),
         )
     yield _described(**sketch.parts())
 
 
-_DESCRIBED = "doc_id long, n_shingles long, class long, parity array<long>, part int, counts binary"
+_DESCRIBED = "doc_id long, n_shingles long, class long, parity array<long>, fine_parity binary, part int, counts binary"
 _DESCRIBED_TYPES = pa.schema(
-    {"doc_id": pa.int64(), "n_shingles": pa.int64(), "class": pa.int64(), "parity": pa.list_(pa.int64()), "part": pa.int32(), "counts": pa.binary()}
+    {"doc_id": pa.int64(), "n_shingles": pa.int64(), "class": pa.int64(), "parity": pa.list_(pa.int64()), "fine_parity": pa.binary(), "part": pa.int32(), "counts": pa.binary()}
 )
 
 
@@ -165,13 +169,29 @@ def _described(**columns: pa.Array) -> pa.RecordBatch:
     return pa.record_batch(full, schema=_DESCRIBED_TYPES)
 
 
-def parity(shingles: np.ndarray) -> np.ndarray:
-    """For each of ``PARITY_BITS`` cells, whether it holds an odd number of members.
+def parity(shingles: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
+    """For each of ``bits`` cells, whether it holds an odd number of members.
 
     Two sets differ in at least as many members as their parities differ in bits.
     """
-    cells = (shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
-    return np.packbits((np.bincount(cells, minlength=PARITY_BITS) & 1).astype(np.uint8)).view(np.int64)
+    cells = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(cells, minlength=bits) & 1).astype(np.uint8))
+
+
+def fine_parity(shingles: np.ndarray) -> bytes | None:
+    """A parity sketch with about as many cells as the set has members, if the usual one has fewer."""
+    return parity(shingles, 1 << len(shingles).bit_length()).tobytes() if len(shingles) > PARITY_BITS // 2 else None
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """How many members two sets differ in at least, by their fine parities.
+
+    The halves of a sketch added up are the sketch with half the cells.
+    """
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def frequency_classes(sketches: DataFrame) -> np.ndarray:
@@ -199,6 +219,8 @@ def prefix(shingles: np.ndarray, frequency: np.ndarray, order: int, percent: int
 def _link_classes(docs: DataFrame, classes: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame:
     """(node, root) of the classes that have links."""
 
+    spread = TOGETHER.bit_length() - 1
+
     def first_order(batches):
         done: set[int] = set()
         for batch in _slices(batches):
@@ -209,12 +231,17 @@ def _link_classes(docs: DataFrame, classes: DataFrame, frequency: np.ndarray, pe
             if parts:
                 names = np.repeat(np.array(list(parts), np.int64), [len(p) for p in parts.values()])
                 shingles = np.concatenate(list(parts.values())).view(np.int64)
-                yield pa.record_batch([pa.array(shingles), pa.array(names)], ["shingle", "class"])
-
-    postings = docs.select("text").mapInArrow(first_order, "shingle long, class long")
-    shared = postings.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-    # Copies of a class fall together here; only shingles of different classes remain.
-    left = postings.join(shared.select("shingle"), "shingle").distinct().withColumn("root", F.col("class")).checkpoint()
+                # A frequent shingle's documents go to several tasks; hashing makes the numbers even.
+                over = np.maximum(0, frequency[_cells(shingles.view(np.uint64))].astype(np.int64) - spread)
+                share = np.where(over > 0, 1 + (names & ((1 << over) - 1)), 0).astype(np.int32)
+                yield pa.record_batch([pa.array(shingles), pa.array(names), pa.array(share)], ["shingle", "class", "share"])
+
+    postings = docs.select("text").mapInArrow(first_order, "shingle long, class long, share int")
+    # Copies of a class fall together here; only shingles of different classes remain, and all frequent ones.
+    postings = postings.repartition("shingle", "share").distinct()
+    same = Window.partitionBy("shingle", "share")
+    postings = postings.withColumns({"low": F.min("class").over(same), "high": F.max("class").over(same)})
+    left = postings.where("share > 0 or low <> high").select("shingle", "class", F.col("class").alias("root")).checkpoint()
     parities = classes.select("class", "size", "parity")
     # Similar sets differ in few members, so in few bits of their parities.
     differ = " + ".join(f"bit_count(parity[{i}] ^ parity_a[{i}])" for i in range(PARITY_BITS // 64))
@@ -266,9 +293,19 @@ def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, frequency:
             if held > KEPT_SHINGLES:
                 known, held = {}, 0
 
+    def close(batches):
+        for batch in batches:
+            columns = (batch[c].to_pylist() for c in ("size_a", "size_b", "fine_parity_a", "fine_parity_b"))
+            keep = [
+                not x or not y or (100 + percent) * least_difference(x, y) <= (100 - percent) * (m + n)
+                for m, n, x, y in zip(*columns, strict=True)
+            ]
+            yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(keep, pa.bool_()))
+
     for side in "ab":
-        pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("doc_id").alias(f"doc_{side}")), side)
-    pairs = pairs.checkpoint()
+        named = {"class": side, "doc_id": f"doc_{side}", "size": f"size_{side}", "fine_parity": f"fine_parity_{side}"}
+        pairs = pairs.join(classes.select(*(F.col(c).alias(n) for c, n in named.items())), side)
+    pairs = pairs.mapInArrow(close, "a long, b long, doc_a long, doc_b long").checkpoint()
     asked = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id"))
     texts = _mentioned(docs, asked)
     pairs = pairs.join(texts.toDF("doc_a", "text_a"), "doc_a").join(texts.toDF("doc_b", "text_b"), "doc_b")

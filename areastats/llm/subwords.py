@@ -29,7 +29,7 @@ KEPT_PIECES = 1 << 23
 #: Characters handled together, so that long texts need bounded memory.
 SEGMENT_CHARS = 1 << 21
 #: Size of the tables that spare most look-ups of pieces and of neighbouring pieces.
-_FILTER_BITS = 20
+_FILTER_BITS, _PAIR_BITS = 20, 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CHAR = np.uint64(0xD6E8FEB86659FD93)
 #: Stands for a character that no piece covers.
@@ -60,7 +60,7 @@ class PieceCoder:
         self.maybe = np.zeros(1 << _FILTER_BITS, bool)
         self.maybe[hashes >> np.uint64(64 - _FILTER_BITS)] = True
         self.pieces = {i: p for p, i in self.ids.items()}
-        self.asked, self.fits = np.full(1 << _FILTER_BITS, -1), np.zeros(1 << _FILTER_BITS, bool)
+        self.asked, self.fits = np.full(1 << _PAIR_BITS, -1), np.zeros(1 << _PAIR_BITS, bool)
         self._forget()
         self.byte_ids = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.has_bytes = self.model.is_byte(self.byte_ids[0])
@@ -95,7 +95,7 @@ class PieceCoder:
         """Whether two neighbouring pieces stay apart when their joint text is merged."""
         size = len(self.scores) + 1
         pairs = (before + 1) * size + piece
-        slots = ((pairs.astype(np.uint64) * _BASE) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+        slots = ((pairs.astype(np.uint64) * _BASE) >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
         answers = self.fits[slots]
         open_ = np.flatnonzero(self.asked[slots] != pairs)
         if len(open_):
