@@ -35,7 +35,7 @@ TOGETHER = 64
 #: Seeds of the orders; the first one supplies the candidates.
 ORDERS = (1, 2, 3)
 #: Pivots for each shared shingle in the first round, and their growth from round to round.
-PIVOTS, PIVOT_GROWTH = 1, 8
+PIVOTS, PIVOT_GROWTH = 1, 32
 #: The first round looks at one in so many shared shingles; near copies share many.
 FIRST_ROUND = 8
 #: Rows of long texts handled together, and shingles kept at hand while pairs are compared.
@@ -237,11 +237,11 @@ def _link_classes(docs: DataFrame, classes: DataFrame, frequency: np.ndarray, pe
                 yield pa.record_batch([pa.array(shingles), pa.array(names), pa.array(share)], ["shingle", "class", "share"])
 
     postings = docs.select("text").mapInArrow(first_order, "shingle long, class long, share int")
-    # Copies of a class fall together here; only shingles of different classes remain, and all frequent ones.
-    postings = postings.repartition("shingle", "share").distinct()
+    # Only shingles of different classes remain, and all frequent ones; then copies of a class fall together.
     same = Window.partitionBy("shingle", "share")
-    postings = postings.withColumns({"low": F.min("class").over(same), "high": F.max("class").over(same)})
-    left = postings.where("share > 0 or low <> high").select("shingle", "class", F.col("class").alias("root")).checkpoint()
+    postings = postings.repartition("shingle", "share").withColumns({"low": F.min("class").over(same), "high": F.max("class").over(same)})
+    left = postings.where("share > 0 or low <> high").select("shingle", "share", "class").distinct()
+    left = left.select("shingle", "class", F.col("class").alias("root")).checkpoint()
     parities = classes.select("class", "size", "parity")
     # Similar sets differ in few members, so in few bits of their parities.
     differ = " + ".join(f"bit_count(parity[{i}] ^ parity_a[{i}])" for i in range(PARITY_BITS // 64))
