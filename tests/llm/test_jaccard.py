@@ -3,8 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from areastats.llm import jaccard
 from areastats.llm.components import components
 from areastats.llm.jaccard import jaccard_components
 
@@ -77,3 +79,14 @@ def test_components_of_chains(spark, n):
     links = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(100, 101), (101, 101)], "a long, b long")
     got = {r.node: r.root for r in components(links).collect()}
     assert got == {**{i: 0 for i in range(n + 1)}, 100: 100, 101: 100}
+
+
+def test_fine_parity_never_exceeds_the_difference():
+    rng = np.random.default_rng(3)
+    for n, m, common in ((300, 300, 300), (600, 500, 450), (5000, 4000, 3900), (2000, 260, 0)):
+        pool = rng.integers(0, 1 << 63, n + m - common, dtype=np.uint64)
+        x, y = pool[:n], pool[n - common :]
+        least = jaccard.least_difference(jaccard.fine_parity(x), jaccard.fine_parity(y))
+        assert least <= n + m - 2 * common
+        assert least > 0 or common == n
+    assert jaccard.fine_parity(pool[:10]) is None
