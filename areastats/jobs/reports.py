@@ -108,7 +108,7 @@ def real_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
     cpi = general_cpi(read_table(spark, data_dir, "cpi_rows")).groupBy("Year").agg(F.avg("general").alias("cpi_mean"))
     joined = rent.select("Municipality_code", "Year", F.col("Household_rental_index").alias("rent_index")).join(cpi, "Year")
     return joined.select(
-        "Municipality_code", "Year", "rent_index", "cpi_mean", (F.col("rent_index") * 100 / F.col("cpi_mean")).alias("real_index")
+        "Municipality_code", "Year", "rent_index", "cpi_mean", F.try_divide(F.col("rent_index") * 100, F.col("cpi_mean")).alias("real_index")
     )
 
 
@@ -128,7 +128,7 @@ def house_price_cpi_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
         "Quarter",
         "whole_market",
         "cpi_mean",
-        (F.col("whole_market") * 100 / F.col("cpi_mean")).alias("real_index"),
+        F.try_divide(F.col("whole_market") * 100, F.col("cpi_mean")).alias("real_index"),
     )
 
 
