@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from areastats.functions.labels import slice_text
 from areastats.functions.parsing import is_locale_number, is_missing_text, local_to_utc, parse_decimal, parse_quarter, to_integer, zero_pad
-from areastats.jobs.portal import register_records
-from areastats.plans.register import ZONE, decode_register
+from areastats.plans.register import ZONE, dataset_pages, decode_register
 from areastats.jobs.pipelines import BIG_CITY, section_directory
 from areastats.operators.combine import enrich, union_by_name
 from areastats.plans.atlas import NET_INCOME_PER_PERSON, income_atlas_table
 from areastats.plans.census import POPULATION, population_census_table
 from areastats.plans.prices import general_cpi, house_price_by_community, rental_price_index_table
 from areastats.session import fresh_folder
+from areastats.sources.datastore import datastore_records
 from areastats.sources.tables import read_table
 
 EXPORT_TABLES = ("atlas_rows", "census_rows", "rent_rows", "hpi_rows", "cpi_rows")
@@ -359,7 +359,8 @@ def age_band(age):
 def register_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """City register population by snapshot, district, sex and five-year age band, in
     the census's band labels so the two sources can be compared."""
-    records = register_records(spark, data_dir).withColumn("_age_code", F.col("EDAT_1"))
+    pages = dataset_pages(read_table(spark, data_dir, "catalog_responses"), read_table(spark, data_dir, "datastore_pages"))
+    records = datastore_records(pages).withColumn("_age_code", F.col("EDAT_1"))
     decoded = decode_register(records, read_table(spark, data_dir, "register_dimensions"), trim_labels=True)
     rows = decoded.select(
         local_to_utc("Data_Referencia", ZONE).alias("DateStart"),
