@@ -27,8 +27,10 @@ MIN_WORDS = 50
 #: A short text's word histogram strays by chance, so its limit is BASE + STRAY / sqrt(words).
 MAX_CHARACTER_DISTANCE = 0.25
 WORD_DISTANCE_BASE, WORD_DISTANCE_STRAY = 0.06, 2.5
-#: Languages with at least this share of the documents get a reference, so there are few.
-MIN_LANGUAGE_SHARE = 0.005
+#: Languages with fewer documents have no reference: a mean of so few strays by chance.
+MIN_LANGUAGE_DOCUMENTS = 5
+#: Documents are also compared with the languages of at least this share, in case theirs is misnamed.
+COMMON_LANGUAGE_SHARE = 0.005
 
 _SPACE = r"\x20\x09-\x0D"
 #: A window's position takes the low bits of its sort key, its hash the others.
@@ -43,9 +45,11 @@ def apply_quality_rules(
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``
     describe the whole text.  ``base_failed`` marks texts of fewer than 50 words and texts
     where more than half the words stand in repeated three-word windows; they are never
-    kept.  The others are kept unless a histogram is too far from every language
-    (``character_distance``, ``word_distance``; null where nothing was compared).  A null
-    text has no words.  Tables without usable languages keep all that pass the base rules.
+    kept.  The others are kept unless a histogram is too far from both their own language
+    and all common ones (``character_distance``, ``word_distance``; null where nothing was
+    compared).  Texts without a language are compared with every language.  In languages
+    with fewer than ``MIN_LANGUAGE_DOCUMENTS`` usable documents the base rules alone decide.
+    A null text has no words.
     """
     return _judged(docs, id_col, text_col, lang_col).drop("text_hash")
 
@@ -64,18 +68,17 @@ def _text(text_col: str) -> Column:
 def _judged(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     measured = text_statistics(docs, id_col, text_col, lang_col).checkpoint()
-    references = language_references(measured)
-    judged = measured
+    judged = measured.crossJoin(F.broadcast(language_references(measured)))
+    unnamed = F.col("lang").isNull()
+    known = unnamed | F.exists("languages", lambda known: known["lang"] == F.col("lang"))
+    fitting = F.filter("languages", lambda known: unnamed | (known["lang"] == F.col("lang")) | known["common"])
+    judged = judged.withColumn("languages", F.when(known & (F.col("n_words") >= MIN_WORDS), fitting))
     for part, distance in (("characters", "character_distance"), ("words", "word_distance")):
-        usual = [row[part] for row in references]
-        judged = judged.withColumn(
-            distance,
-            F.when(F.col("n_words") >= MIN_WORDS, nearest(F.col(part), usual)) if usual else F.lit(None).cast("double"),
-        )
+        judged = judged.withColumn(distance, nearest(F.col(part), F.col(f"languages.{part}")))
     verdict = F.coalesce(F.col("character_distance") <= MAX_CHARACTER_DISTANCE, F.lit(True))
     limit = WORD_DISTANCE_BASE + WORD_DISTANCE_STRAY / F.sqrt(F.greatest("n_words", F.lit(1)))
     verdict &= F.coalesce(F.col("word_distance") <= limit, F.lit(True))
-    return judged.withColumn("kept", ~F.col("base_failed") & verdict).drop("lang", "characters", "words")
+    return judged.withColumn("kept", ~F.col("base_failed") & verdict).drop("lang", "languages", "characters", "words")
 
 
 def text_statistics(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
@@ -152,19 +155,21 @@ def _repeated(keys: str) -> Column:
     return F.transform(F.filter(keys, alike), lambda k: k.bitwiseAND(F.lit(low)).cast("int"))
 
 
-def language_references(measured: DataFrame) -> list[dict]:
-    """Mean histograms of every language that holds a fair share of the documents."""
+def language_references(measured: DataFrame) -> DataFrame:
+    """One row, whose ``languages`` hold the mean histograms of every language with enough documents."""
     sizes = {"characters": len(CHARACTER_CLASSES) + 1, "words": len(COMMON_WORDS) + 1}
     usable = measured.where(f"lang is not null and not base_failed and n_words >= {MIN_WORDS}")
     means = [F.avg(F.get(part, F.lit(i))).alias(f"{part}_{i}") for part, n in sizes.items() for i in range(n)]
     by_lang = usable.groupBy("lang").agg(F.count("*").alias("n"), *means)
-    least = MIN_LANGUAGE_SHARE * usable.count()
-    rows = by_lang.where(F.col("n") >= least).collect()
-    return [{part: [row[f"{part}_{i}"] for i in range(n)] for part, n in sizes.items()} for row in rows]
+    common = F.col("n") >= COMMON_LANGUAGE_SHARE * F.col("total")
+    histograms = [F.array(*(f"{part}_{i}" for i in range(n))).alias(part) for part, n in sizes.items()]
+    by_lang = by_lang.crossJoin(F.broadcast(usable.agg(F.count("*").alias("total"))))
+    by_lang = by_lang.where(F.col("n") >= MIN_LANGUAGE_DOCUMENTS)
+    return by_lang.agg(F.collect_list(F.struct("lang", common.alias("common"), *histograms)).alias("languages"))
 
 
-def nearest(shares: Column, references: list[list[float]]) -> Column:
-    """The smallest Jensen-Shannon distance between a histogram and the references."""
+def nearest(shares: Column, references: Column) -> Column:
+    """The smallest Jensen-Shannon distance between a histogram and the references; null if there are none."""
 
     def term(p: Column, m: Column) -> Column:
         return F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
@@ -173,4 +178,4 @@ def nearest(shares: Column, references: list[list[float]]) -> Column:
         parts = F.zip_with(shares, q, lambda a, b: term(a, (a + b) / 2) + term(b, (a + b) / 2))
         return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda s, x: s + x) / 2))
 
-    return F.array_min(F.transform(F.lit(references), distance))
+    return F.array_min(F.transform(references, distance))

@@ -4,6 +4,7 @@ All texts, URLs, chat turns and numbers here are made up for the tests.
 """
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -34,6 +35,23 @@ def test_quality_statistics(spark):
     assert quality_rules.apply_quality_rules(docs.where("false")).collect() == []
 
 
+def test_quality_of_rare_languages(spark):
+    chance = random.Random(3)
+    common = {"en": "the of and to in is that this", "de": "der die und den von zu das mit", "es": "el los que por con no se una"}
+
+    def text(lang):
+        return " ".join(chance.choice(common[lang].split()) if i % 2 else f"{chance.choice('bdgklm')}o{chance.choice('nrst')}a" for i in range(400))
+
+    langs = ["en"] * 2100 + ["de"] * 8 + ["es"] * 2
+    rows = [(i, lang, text(lang)) for i, lang in enumerate(langs)]
+    rows += [(-1, "en", " ".join(str(i * i) for i in range(400))), (-2, "de", " ".join(f"#{i * i}" for i in range(400))), (-3, None, text("de"))]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    judged = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs).collect()}
+    assert {i for i, r in judged.items() if not r.kept} == {-1, -2}
+    assert judged[2100].word_distance is not None and judged[2109].word_distance is None
+    assert quality_rules.keep_passing(docs).count() == len(rows) - 2
+
+
 def test_html_layout():
     page = (
         "<head><title>no</title></head><p>One<p>Two <b>bold</b><ul><li>a<li>b<ul><li>c</ul></ul><ol><li>x<li>y</ol>"
