@@ -53,9 +53,18 @@ def jaccard_components(
     rows appear as often as they come in.  A row without an id belongs to its exact copies
     and gets their component; a text that only such rows hold has a null component.
     """
+    return copy_groups(docs, id_col, text_col, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+    """The rows of ``jaccard_components`` with ``text_hash`` and ``copy_group``.
+
+    ``text_hash`` is the text's ``xxhash64`` and tells rows of one id apart.  ``copy_group`` is the
+    same for all documents of a component, with or without ids, and null for texts without words.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    described = docs.mapInArrow(_describe, _DESCRIBED).checkpoint()
+    described = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_describe, _DESCRIBED).checkpoint()
     sets = described.where("part is null")
     classes = sets.where("n_shingles > 0").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("size"), F.any_value("parity").alias("parity"),
@@ -67,13 +76,15 @@ def jaccard_components(
         joined.join(classes, joined.node == classes["class"])
         .groupBy("root").agg(F.min("doc_id").alias("lowest"))
     )
-    named = joined.join(lowest, "root").select(F.col("node").alias("class"), "lowest")
-    named = classes.join(named, "class", "left").select("class", F.coalesce("lowest", "doc_id").alias("component_id"))
+    named = joined.join(lowest, "root").select(F.col("node").alias("class"), "root", "lowest")
+    named = classes.join(named, "class", "left").select(
+        "class", F.coalesce("lowest", "doc_id").alias("component_id"), F.coalesce("root", "class").alias("copy_group")
+    )
     # Documents without words carry no class, so that they do not meet in one partition.
     keyed = sets.withColumn("class", F.when(F.col("n_shingles") > 0, F.col("class")))
     full = keyed.where("class is not null").join(named, "class")
-    empty = keyed.where("class is null").withColumn("component_id", F.col("doc_id"))
-    columns = ["doc_id", "n_shingles", "component_id"]
+    empty = keyed.where("class is null").withColumns({"component_id": F.col("doc_id"), "copy_group": F.col("class")})
+    columns = ["doc_id", "text_hash", "n_shingles", "component_id", "copy_group"]
     return full.select(columns).unionByName(empty.select(columns))
 
 
@@ -149,6 +160,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch.add(np.concatenate(sets))
         yield _described(
             doc_id=batch["doc_id"],
+            text_hash=batch["text_hash"],
             n_shingles=pa.array([len(s) for s in sets], pa.int64()),
             **{"class": pa.array([signature(s) for s in sets], pa.int64())},
             parity=pa.array([parity(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
@@ -157,9 +169,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _described(**sketch.parts())
 
 
-_DESCRIBED = "doc_id long, n_shingles long, class long, parity array<long>, fine_parity binary, part int, counts binary"
+_DESCRIBED = "doc_id long, text_hash long, n_shingles long, class long, parity array<long>, fine_parity binary, part int, counts binary"
 _DESCRIBED_TYPES = pa.schema(
-    {"doc_id": pa.int64(), "n_shingles": pa.int64(), "class": pa.int64(), "parity": pa.list_(pa.int64()), "fine_parity": pa.binary(), "part": pa.int32(), "counts": pa.binary()}
+    {"doc_id": pa.int64(), "text_hash": pa.int64(), "n_shingles": pa.int64(), "class": pa.int64(), "parity": pa.list_(pa.int64()), "fine_parity": pa.binary(), "part": pa.int32(), "counts": pa.binary()}
 )
 
 

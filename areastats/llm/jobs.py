@@ -54,8 +54,16 @@ def words_in(text: str) -> Column:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training sequences of 2,048 words packed from all documents; exact copies are kept apart."""
-    return packing.pack(_table(spark, data_dir, "documents"), words_in("text"), F.xxhash64("text"))
+    """Training sequences of 2,048 words packed from all documents; copies and near copies are kept apart."""
+    docs = _table(spark, data_dir, "documents")
+    # Near copies are found by id, so a text without one gets its hash for this.
+    docs = docs.withColumns({"text_hash": F.xxhash64("text"), "key": F.coalesce("doc_id", F.xxhash64("text"))})
+    groups = jaccard.copy_groups(docs, "key").where("copy_group is not null")
+    groups = groups.select(F.col("doc_id").alias("key"), "text_hash", "copy_group").distinct()
+    # Words are counted first, so that the join moves no texts.
+    rows = docs.select("doc_id", "source", "key", "text_hash", words_in("text").alias("n_words"))
+    rows = rows.join(groups, ["key", "text_hash"], "left").checkpoint()
+    return packing.pack(rows, F.col("n_words"), F.col("copy_group"))
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from areastats.llm import conversations, html_text, packing, personal_data, quality_model, quality_rules, search, urls
+from areastats.llm import conversations, html_text, jobs, packing, personal_data, quality_model, quality_rules, search, urls
 
 ODD = [None, "", " \n\t ", "word", "a b c a b c a b c", "é É # x\n# x\n\n# x", "one two three " * 30 + "end", "x" * 20_000]
 
@@ -104,6 +104,17 @@ def test_packing_without_conflicts():
     assert sum(length for *_, length in placed) == sum(p[1] for p in pieces)
 
 
+def test_near_copies_in_different_sequences(spark, tmp_path):
+    passage = [f"word{i}" for i in range(100)]
+    # Near copies from different sources, some without an id; one id with two texts; texts without words.
+    rows = [(i if i < 8 else None, " ".join([*passage, f"end{i}"]), f"source{i}") for i in range(10)]
+    rows += [(0, "another text of the first id", "source10"), (20, "", "source11"), (21, None, "source12")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    placed = jobs.packed_documents(spark, str(tmp_path)).collect()
+    assert sorted(r.piece_length for r in placed) == [0, 0, 6] + [101] * 10
+    assert len({r.sequence_id for r in placed if r.piece_length == 101}) == 10
+
+
 def test_snapshots_collapse(spark):
     turns = [(c, t, "user", f"said {t}") for c, n in ((1, 2), (2, 5), (3, 5), (4, 600)) for t in range(n)]
     turns += [(5, 0, None, "other"), (5, 0, None, "other"), (6, None, "user", "lost"), (None, 1, "user", "lost")]
