@@ -16,19 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Attribute values may hold ">", and a few of them "<"; a tag that never ends is plain text.
-_ATTRIBUTES = (
-    r"(?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+')*+"
-    r"(?:(?:\"[^\"]{0,500}+\"|'[^']{0,500}+')[^<>\"']*+){0,4}+[\"']?[^<>]*+"
-)
+# A quote opens a value only after "="; such a value may hold anything, markup too.
+_VALUE = r"\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+"
+# The attributes run up to the tag's end or, in a tag that never ends, to the end of the page.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/<>]*+)(?P<attrs>{_ATTRIBUTES})>", re.S
+    rf"<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>=]++|={_VALUE})*+)(?P<end>>?)", re.S
 )
+_ATTRIBUTE = re.compile(rf"([^\s/>=]++)\s*+(?:=({_VALUE}))?+")
 #: Elements nested deeper than this count as children of the last one.
 MAX_DEPTH = 512
 _STYLE_HIDES = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.I)
-_STYLE = re.compile(r"(?:^|\s)style\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+))", re.I)
+_MAY_HIDE = re.compile("hidden|style", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset(("script", "style", "textarea", "title", "noscript", "template", "iframe"))
@@ -62,6 +60,8 @@ def build(html: str) -> list[Node]:
     nodes = [Node("")]
     stack, at = [nodes[0]], 0
     while match := _MARKUP.search(html, at):
+        if match["tag"] and not match["end"]:
+            break
         if match.start() > at:
             stack[-1].children.append(unescape(html[at : match.start()]))
         at = match.end()
@@ -98,10 +98,12 @@ def build(html: str) -> list[Node]:
 
 
 def _hides(attrs: str) -> bool:
-    if not attrs or attrs.isspace():
+    if not _MAY_HIDE.search(attrs):
         return False
-    style = _STYLE.search(attrs)
-    return bool(style and _STYLE_HIDES.search(style[0]) or _HIDDEN.search(re.sub(r"\"[^\"]*\"|'[^']*'", "", attrs)))
+    values: dict[str, str] = {}
+    for name, value in _ATTRIBUTE.findall(attrs):
+        values.setdefault(name.lower(), value)
+    return "hidden" in values or bool(_STYLE_HIDES.search(values.get("style", "")))
 
 
 def _flow(pieces: list) -> str:

@@ -64,6 +64,15 @@ def test_html_layout():
     assert html_text.visible_text("") == "" and html_text.visible_text("a < b") == "a < b"
 
 
+def test_html_in_attributes():
+    inner = "<p style='display:none'>" + "markup > text " * 60 + "</p>"
+    page = f'<div>a<div hidden data-x="{inner}">no</div>b<i data-x="{inner}" {"data-y=\'<b>\' " * 9}>c</i> <b title=it\'s>d</b></div>e'
+    assert html_text.visible_text(page) == "abc d\ne"
+    assert html_text.visible_text("x <b>y</b> <a href='<i>' z") == "x y <a href='<i>' z"
+    # Unfinished tags take one scan, not one each.
+    assert html_text.visible_text('<a b="' * 100_000) == '<a b="' * 100_000
+
+
 def test_subwords_equal_the_library():
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
