@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 #: Verdicts by host and path; a rule holds for subdomains and longer paths too.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Labelled URLs the trees learn from at most, and the suffixes with a statistic of their own.
-SAMPLE_URLS, SUFFIXES = 20_000, 200
+#: Labelled URLs the trees learn from at most.
+SAMPLE_URLS = 20_000
 TREES, DEPTH = 12, 4
 
 FEATURES = ("length", "host_length", "depth", "labels", "digit_ratio", "entropy", "parameters", "hyphens", "suffix_share")
@@ -41,13 +41,9 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def _features(pages: DataFrame) -> DataFrame:
     """Adds the lexical features; ``suffix_share`` is the share of all URLs with this host ending."""
     url, host = F.coalesce(F.col("url"), F.lit("")), F.col("host")
-    pages = pages.withColumn("suffix", F.element_at(F.split(host, r"\."), -1)).withColumn("signs", F.split(url, ""))
-    common = pages.groupBy("suffix").count().orderBy(F.desc("count"), "suffix").limit(SUFFIXES).collect()
-    total = sum(row["count"] for row in common)
-    shares = F.lit(0.0)
-    if common:
-        table = F.create_map(*(F.lit(v) for row in common for v in (row["suffix"], row["count"] / total)))
-        shares = F.coalesce(F.try_element_at(table, F.col("suffix")), F.lit(0.0))
+    pages = pages.withColumn("suffix", F.element_at(F.split(host, r"\."), -1))
+    shares = pages.groupBy("suffix").agg((F.count("*") / F.lit(max(1, pages.count()))).alias("suffix_share"))
+    pages = pages.join(shares, "suffix").withColumn("signs", F.split(url, ""))
     size = F.greatest(F.size("signs"), F.lit(1))
     share = F.transform(F.array_distinct("signs"), lambda c: (F.size("signs") - F.size(F.array_remove("signs", c))) / size)
     entropy = F.aggregate(share, F.lit(0.0), lambda total, p: total - F.when(p > 0, p * F.log2(p)).otherwise(0.0))
@@ -57,7 +53,7 @@ def _features(pages: DataFrame) -> DataFrame:
         F.length(url).cast("double").alias("length"), F.length(host).cast("double").alias("host_length"),
         count(F.col("path"), "/[^/]").alias("depth"), count(host, r"\.").alias("labels"),
         (count(url, "[0-9]") / F.greatest(F.length(url), F.lit(1))).alias("digit_ratio"), entropy.alias("entropy"),
-        count(url, "[?&][^=&#]+=").alias("parameters"), count(url, "-").alias("hyphens"), shares.alias("suffix_share"),
+        count(url, "[?&][^=&#]+=").alias("parameters"), count(url, "-").alias("hyphens"), "suffix_share",
     )
 
 

@@ -140,6 +140,14 @@ def test_url_rules(spark):
     }
 
 
+def test_every_suffix_has_its_share(spark):
+    hosts = [f"a.s{i}" for i in range(300)] + ["b.s0"] * 99 + [""]
+    rows = [(i, f"http://{h}/", h, "/", None) for i, h in enumerate(hosts)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, host string, path string, rule string")
+    shares = {r.page_id: r.suffix_share for r in urls._features(pages).collect()}
+    assert shares == {i: (100 if h.endswith(".s0") else 1) / 400 for i, h in enumerate(hosts)}
+
+
 def test_search_equals_all_products(spark):
     rows = [(i, [((i * k * 7919) % 101 - 50) / 40 for k in range(1, 9)]) for i in range(90)] + [(100, None), (120, [None] * 8), (140, [float("nan")] * 8)]
     codes = {i: [int(64 * x // 1) for x in v] for i, v in rows[:90]}
