@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areastats.session import ensure_checkpoint_dir
 
+#: Links that one task writes between two passes.
+TASK_LINKS = 1_000_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b): root is the smallest node it reaches.
@@ -15,33 +18,34 @@ def components(links: DataFrame) -> DataFrame:
     geometrically and a node with very many links stays a set of two-column rows.
     Nodes must not be null; repeated links and links of a node to itself are harmless.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    links = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    links = links.where("high <> low").distinct()
+    spark = links.sparkSession
+    ensure_checkpoint_dir(spark)
+    tasks = spark.sparkContext.defaultParallelism
+    links = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high <> low")
     before = None
     while True:
-        links = _small_star(_large_star(links)).checkpoint()
-        mark = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if mark == before:
+        links = _hang_on_parents(_small_star(links)).coalesce(tasks).checkpoint()
+        count, *mark = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if before == (count, mark):
             break
-        before = mark
+        before = count, mark
+        # Few links need few tasks, and every task of a shuffle writes files of its own.
+        tasks = max(spark.sparkContext.defaultParallelism, count // TASK_LINKS)
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(roots)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hangs every larger neighbour of a node on the smallest node around it."""
-    least = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    up = links.select(F.col("low").alias("node"), "high")
-    moved = up.join(least, "node", "left").select("high", F.coalesce("least", "node").alias("low"))
-    # A node's own smallest neighbour keeps it attached.
-    own = least.select(F.col("node").alias("high"), F.col("least").alias("low"))
-    return moved.unionByName(own).distinct()
-
-
 def _small_star(links: DataFrame) -> DataFrame:
     """Hangs a node and its smaller neighbours on the smallest of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = links.join(least, "high").where("low <> least")
-    moved = moved.select(F.col("low").alias("high"), F.col("least").alias("low"))
-    return moved.unionByName(least.withColumnRenamed("least", "low")).distinct()
+    by_node = links.repartition("high").dropDuplicates(["high", "low"])
+    least = by_node.withColumn("least", F.min("low").over(Window.partitionBy("high")))
+    return least.select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low")).where("high <> low")
+
+
+def _hang_on_parents(links: DataFrame) -> DataFrame:
+    """Hangs every node on the smallest neighbour of what it hangs on."""
+    parents = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("parent"))
+    moved = links.join(parents, "low", "left").select("high", F.coalesce("parent", "low").alias("low"))
+    # A node's own smallest neighbour keeps it attached.
+    own = parents.select(F.col("low").alias("high"), F.col("parent").alias("low"))
+    return moved.unionByName(own).distinct()

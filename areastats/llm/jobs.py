@@ -13,6 +13,7 @@ from areastats.llm import (
     conversations,
     html_text,
     jaccard,
+    near_copies,
     packing,
     personal_data,
     quality_model,
@@ -32,6 +33,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_components(_table(spark, data_dir, "documents"))
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with the group of near copies they belong to, and whether they stay for it."""
+    return near_copies.near_copies(_table(spark, data_dir, "documents"))
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and keep-or-drop verdict of every document."""
     return quality_rules.apply_quality_rules(_table(spark, data_dir, "documents"))

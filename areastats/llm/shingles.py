@@ -1,9 +1,9 @@
 """Word-shingle sets of whole texts, hashed over Arrow buffers.
 
 Words are runs of bytes other than the six ASCII white-space characters, with A-Z
-lower-cased.  A text's set holds the 64-bit hashes of its distinct five-word windows;
-a text with fewer words has its whole word sequence as the only member, and a text
-without words (or a null) has an empty set.
+lower-cased.  A text's set holds the 64-bit hashes of its distinct windows of a number of
+words, five unless said otherwise; a text with fewer words has its whole word sequence as
+the only member, and a text without words (or a null) has an empty set.
 """
 
 from __future__ import annotations
@@ -77,17 +77,17 @@ def _inverse_power(n: int) -> np.uint64:
     return np.uint64(pow(pow(_BASE, -1, 1 << 64), n, 1 << 64))
 
 
-def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the sorted hashes of its distinct shingles."""
+def shingle_sets(column: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+    """For each text, the sorted hashes of its distinct shingles of ``width`` words, five at most."""
     data, offsets = text_buffers(column)
     words, bounds = word_hashes(data, offsets)
-    windows = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), np.uint64)
-    for k in range(SHINGLE_WORDS):
+    windows = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for k in range(width):
         windows += words[k : k + len(windows)] * _SLOT[k]
-    windows = mix(windows, SHINGLE_WORDS)
+    windows = mix(windows, width)
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        if b - a >= SHINGLE_WORDS:
-            yield np.unique(windows[a : b - SHINGLE_WORDS + 1])
+        if b - a >= width:
+            yield np.unique(windows[a : b - width + 1])
         elif b > a:
             yield mix((words[a:b] * _SLOT[: b - a]).sum(keepdims=True), b - a)
         else:

@@ -11,13 +11,14 @@ from areastats.llm.components import components
 from areastats.llm.jaccard import jaccard_components
 
 
-def shingles(text):
+def shingles(text, width=5):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) > 4 else {tuple(words)} - {()}
+    windows = {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
+    return windows or {tuple(words)} - {()}
 
 
-def brute_force(rows):
-    sets = [shingles(t) for _, t in rows]
+def all_pairs(rows, width=5, percent=80):
+    sets = [shingles(t, width) for _, t in rows]
     root = list(range(len(rows)))
 
     def find(i):
@@ -27,7 +28,7 @@ def brute_force(rows):
 
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 80 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 root[find(i)] = find(j)
     ids = {}
     for i, (doc, _) in enumerate(rows):
@@ -57,7 +58,7 @@ def test_components_equal_all_pairs(spark):
     rows = made_up_texts()
     docs = spark.createDataFrame([(t, i, "x", 1) for i, t in rows], "text string, doc_id long, class string, n_shingles int")
     got = sorted(tuple(r) for r in jaccard_components(docs.repartition(5)).collect())
-    assert got == brute_force(rows)
+    assert got == all_pairs(rows)
 
 
 def test_rows_without_id_or_repeated_ids(spark):
