@@ -4,13 +4,9 @@ Two sets with a Jaccard similarity of at least t must share one of their first
 n - ceil(t * n) + 1 members under *every* fixed order of all shingles.  The join uses
 several orders.  All put shingles that many documents hold last, as measured by a sketch
 of fixed size, and differ in how they order the rest.  The first order supplies candidates
-through a join on the prefix shingles; a candidate must then share a prefix shingle under
-the other orders too before its sets are compared.
-
-Groups of copies are never expanded into all pairs.  Equal sets count as one class from the
-start.  Within the documents that share a prefix shingle, a few pivots are compared with all
-others; what is then known to be connected needs no further comparison, and the next round
-takes more pivots from what is left, until every pair is compared or connected.
+through the shingles of its prefixes; small bitmaps of the other prefixes tell whether a
+candidate may share a member there too.  Only what passes all of them, and differs in few
+enough bits of a parity sketch, is compared text by text (see ``linking``).
 """
 
 from __future__ import annotations
@@ -19,27 +15,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastats.llm.components import components
+from areastats.llm.linking import connect, mentioned, slices
 from areastats.llm.shingles import mix, shingle_sets, signature
 from areastats.session import ensure_checkpoint_dir
 
-#: Cells of the sketches that count shingles or documents, and the parts they travel in.
+#: Cells of the sketch that counts shingles, and the parts it travels in.
 SKETCH_BITS, SKETCH_PARTS = 22, 64
-#: Cells of the parity sketch that travels with each class; longer sets have a finer one besides.
-PARITY_BITS = 512
-#: Documents of a frequent shingle that stay together; more are spread over several tasks.
-TOGETHER = 64
+#: Cells of the parity sketch and of a prefix's bitmap that travel with each class.
+PARITY_BITS, PREFIX_BITS = 512, 256
 #: Seeds of the orders; the first one supplies the candidates.
 ORDERS = (1, 2, 3)
-#: Pivots for each shared shingle in the first round, and their growth from round to round.
-PIVOTS, PIVOT_GROWTH = 1, 32
-#: The first round looks at one in so many shared shingles; near copies share many.
-FIRST_ROUND = 8
-#: Rows of long texts handled together, and shingles kept at hand while pairs are compared.
-SLICE_ROWS, KEPT_SHINGLES = 500, 1 << 21
 
 
 def jaccard_components(
@@ -64,26 +52,30 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    described = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_describe, _DESCRIBED).checkpoint()
-    sets = described.where("part is null")
-    classes = sets.where("n_shingles > 0").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("size"), F.any_value("parity").alias("parity"),
-        F.any_value("fine_parity").alias("fine_parity"),
-    )
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
+    described = docs.mapInArrow(_describe, _DESCRIBED).checkpoint()
+    found = described.where("part is null").select("doc_id", "text_hash", "n_shingles", "class")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
+    classes = found.where("class is not null").groupBy("class").agg(first, F.any_value("n_shingles").alias("size"))
+    classes = classes.select("class", "first.doc_id", "first.text_hash", "size").checkpoint()
     frequency = frequency_classes(described.where("part is not null"))
-    joined = _link_classes(docs, classes, frequency, percent)
-    lowest = (
-        joined.join(classes, joined.node == classes["class"])
-        .groupBy("root").agg(F.min("doc_id").alias("lowest"))
-    )
-    named = joined.join(lowest, "root").select(F.col("node").alias("class"), "root", "lowest")
-    named = classes.join(named, "class", "left").select(
+    # One text of each class is enough; the few others that come along repeat its rows.
+    texts = docs.withColumn("row", F.xxhash64("doc_id", "text_hash"))
+    texts = mentioned(texts, classes.select(F.xxhash64("doc_id", "text_hash").alias("row"))).where("maybe").select("text")
+    prefixes = texts.mapInArrow(_prefixes(frequency, percent), "class long, prefix array<long>, marks array<long>").checkpoint()
+    members = prefixes.select(F.explode("prefix").alias("group"), "class")
+    marked = classes.join(prefixes.groupBy("class").agg(F.any_value("marks").alias("marks")), "class")
+    known = connect(docs, marked, members, _near(percent), shingle_sets, percent)
+    joined = known.join(classes.select(F.col("class").alias("node"), "doc_id"), "node")
+    lowest = joined.groupBy("root").agg(F.min("doc_id").alias("lowest"))
+    linked = joined.join(lowest, "root").select(F.col("node").alias("class"), "root", "lowest")
+    named = classes.select("class", "doc_id").join(linked, "class", "left")
+    named = named.select(
         "class", F.coalesce("lowest", "doc_id").alias("component_id"), F.coalesce("root", "class").alias("copy_group")
     )
+    full = found.where("class is not null").join(named, "class")
     # Documents without words carry no class, so that they do not meet in one partition.
-    keyed = sets.withColumn("class", F.when(F.col("n_shingles") > 0, F.col("class")))
-    full = keyed.where("class is not null").join(named, "class")
-    empty = keyed.where("class is null").withColumns({"component_id": F.col("doc_id"), "copy_group": F.col("class")})
+    empty = found.where("class is null").withColumns({"component_id": F.col("doc_id"), "copy_group": F.col("class")})
     columns = ["doc_id", "text_hash", "n_shingles", "component_id", "copy_group"]
     return full.select(columns).unionByName(empty.select(columns))
 
@@ -91,21 +83,24 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document of each component left: that with the smallest id.
 
-    Repeated rows are dropped too.  Rows without an id stay unless they repeat each other.
+    Of repeated rows (same id and text) one stays.  Another text under the same id stays unless it
+    is similar too.  Documents without words stay unless they repeat each other.
     """
-    found = jaccard_components(docs, id_col, text_col, percent)
-    extra = found.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(extra, id_col, "left_anti").select(docs.columns).dropDuplicates([id_col, text_col])
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(0, batch.num_rows, SLICE_ROWS):
-            yield batch.slice(i, SLICE_ROWS)
+    found = copy_groups(docs, id_col, text_col, percent).select("doc_id", "text_hash", "copy_group")
+    found = found.withColumn("row", F.xxhash64("doc_id", "text_hash")).checkpoint()
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = found.where("copy_group is not null").groupBy("copy_group").agg(F.min(place).alias("first"))
+    extra = found.join(first, "copy_group").where("row <> first.row").select("row")
+    repeated = found.groupBy("row").count().where("count > 1").select("row")
+    row = F.xxhash64(F.col(id_col).cast("long"), F.xxhash64(F.col(text_col).cast("string")))
+    # Most rows are neither extra nor repeated, and stay where they are.
+    marked = mentioned(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), row.alias("row")), extra.unionByName(repeated))
+    doubtful = marked.where("maybe").join(extra.distinct(), "row", "left_anti").dropDuplicates(["row"])
+    return marked.where("not maybe").select("doc.*").unionByName(doubtful.select("doc.*"))
 
 
 class _Sketch:
-    """Counts values by cell; it has the same size for any number of values."""
+    """Counts shingles by cell; it has the same size for any number of values."""
 
     def __init__(self) -> None:
         self.counts = np.zeros(1 << SKETCH_BITS, np.int32)
@@ -155,23 +150,21 @@ def _summed(sketches: DataFrame) -> np.ndarray:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for every text, and at the end the frequency sketch of all texts of the task."""
     sketch = _Sketch()
-    for batch in _slices(batches):
+    for batch in slices(batches):
         sets = list(shingle_sets(batch["text"]))
         sketch.add(np.concatenate(sets))
         yield _described(
             doc_id=batch["doc_id"],
             text_hash=batch["text_hash"],
             n_shingles=pa.array([len(s) for s in sets], pa.int64()),
-            **{"class": pa.array([signature(s) for s in sets], pa.int64())},
-            parity=pa.array([parity(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
-            fine_parity=pa.array([fine_parity(s) for s in sets], pa.binary()),
+            **{"class": pa.array([signature(s) if len(s) else None for s in sets], pa.int64())},
         )
     yield _described(**sketch.parts())
 
 
-_DESCRIBED = "doc_id long, text_hash long, n_shingles long, class long, parity array<long>, fine_parity binary, part int, counts binary"
+_DESCRIBED = "doc_id long, text_hash long, n_shingles long, class long, part int, counts binary"
 _DESCRIBED_TYPES = pa.schema(
-    {"doc_id": pa.int64(), "text_hash": pa.int64(), "n_shingles": pa.int64(), "class": pa.int64(), "parity": pa.list_(pa.int64()), "fine_parity": pa.binary(), "part": pa.int32(), "counts": pa.binary()}
+    {"doc_id": pa.int64(), "text_hash": pa.int64(), "n_shingles": pa.int64(), "class": pa.int64(), "part": pa.int32(), "counts": pa.binary()}
 )
 
 
@@ -181,6 +174,37 @@ def _described(**columns: pa.Array) -> pa.RecordBatch:
     return pa.record_batch(full, schema=_DESCRIBED_TYPES)
 
 
+def _prefixes(frequency: np.ndarray, percent: int):
+    """A function giving the sets of texts by their prefixes: shingles of the first order's, bitmaps of the others'."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = {signature(s): s for s in shingle_sets(batch["text"]) if len(s)}
+            first = [prefix(s, frequency, ORDERS[0], percent).view(np.int64) for s in sets.values()]
+            marks = [
+                np.concatenate([parity(s), *(filled(prefix(s, frequency, o, percent)) for o in ORDERS[1:])]).view(np.int64)
+                for s in sets.values()
+            ]
+            columns = [pa.array(list(sets), pa.int64()), pa.array(first, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, ["class", "prefix", "marks"])
+
+    return describe
+
+
+def _near(percent: int) -> str:
+    """What every similar pair meets: close sizes, close parities and a shared prefix under every further order."""
+    differ = " + ".join(f"bit_count(marks[{i}] ^ marks_a[{i}])" for i in range(PARITY_BITS // 64))
+    tests = [
+        f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)",
+        f"{100 + percent} * ({differ}) <= {100 - percent} * (size + size_a)",
+    ]
+    for k in range(len(ORDERS) - 1):
+        start = (PARITY_BITS + k * PREFIX_BITS) // 64
+        shared = " | ".join(f"(marks[{i}] & marks_a[{i}])" for i in range(start, start + PREFIX_BITS // 64))
+        tests.append(f"({shared}) <> 0")
+    return " and ".join(tests)
+
+
 def parity(shingles: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
     """For each of ``bits`` cells, whether it holds an odd number of members.
 
@@ -190,20 +214,9 @@ def parity(shingles: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
     return np.packbits((np.bincount(cells, minlength=bits) & 1).astype(np.uint8))
 
 
-def fine_parity(shingles: np.ndarray) -> bytes | None:
-    """A parity sketch with about as many cells as the set has members, if the usual one has fewer."""
-    return parity(shingles, 1 << len(shingles).bit_length()).tobytes() if len(shingles) > PARITY_BITS // 2 else None
-
-
-def least_difference(x: bytes, y: bytes) -> int:
-    """How many members two sets differ in at least, by their fine parities.
-
-    The halves of a sketch added up are the sketch with half the cells.
-    """
-    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
-    while len(y) > len(x):
-        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
-    return int(np.bitwise_count(x ^ y).sum())
+def filled(shingles: np.ndarray, bits: int = PREFIX_BITS) -> np.ndarray:
+    """For each of ``bits`` cells, whether it holds a member; sets without a common cell share none."""
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) > 0)
 
 
 def frequency_classes(sketches: DataFrame) -> np.ndarray:
@@ -226,133 +239,3 @@ def prefix(shingles: np.ndarray, frequency: np.ndarray, order: int, percent: int
     place = frequency[_cells(shingles)].astype(np.uint64) << np.uint64(56)
     place |= mix(shingles, order) >> np.uint64(8)
     return shingles[np.argpartition(place, size - 1)[:size]]
-
-
-def _link_classes(docs: DataFrame, classes: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame:
-    """(node, root) of the classes that have links."""
-
-    spread = TOGETHER.bit_length() - 1
-
-    def first_order(batches):
-        done: set[int] = set()
-        for batch in _slices(batches):
-            # Copies in one task give the same rows, so one of them is enough.
-            sets = {signature(s): s for s in shingle_sets(batch["text"]) if len(s)}
-            parts = {c: prefix(s, frequency, ORDERS[0], percent) for c, s in sets.items() if c not in done}
-            done.update(parts)
-            if parts:
-                names = np.repeat(np.array(list(parts), np.int64), [len(p) for p in parts.values()])
-                shingles = np.concatenate(list(parts.values())).view(np.int64)
-                # A frequent shingle's documents go to several tasks; hashing makes the numbers even.
-                over = np.maximum(0, frequency[_cells(shingles.view(np.uint64))].astype(np.int64) - spread)
-                share = np.where(over > 0, 1 + (names & ((1 << over) - 1)), 0).astype(np.int32)
-                yield pa.record_batch([pa.array(shingles), pa.array(names), pa.array(share)], ["shingle", "class", "share"])
-
-    postings = docs.select("text").mapInArrow(first_order, "shingle long, class long, share int")
-    # Only shingles of different classes remain, and all frequent ones; then copies of a class fall together.
-    same = Window.partitionBy("shingle", "share")
-    postings = postings.repartition("shingle", "share").withColumns({"low": F.min("class").over(same), "high": F.max("class").over(same)})
-    left = postings.where("share > 0 or low <> high").select("shingle", "share", "class").distinct()
-    left = left.select("shingle", "class", F.col("class").alias("root")).checkpoint()
-    parities = classes.select("class", "size", "parity")
-    # Similar sets differ in few members, so in few bits of their parities.
-    differ = " + ".join(f"bit_count(parity[{i}] ^ parity_a[{i}])" for i in range(PARITY_BITS // 64))
-    known = docs.sparkSession.createDataFrame([], "node long, root long")
-    pivots = PIVOTS
-    looked = left.where(F.pmod(F.xxhash64("shingle"), F.lit(FIRST_ROUND)) == 0)
-    first_round = True
-    while first_round or not left.isEmpty():
-        order = Window.partitionBy("shingle").orderBy("class")
-        chosen = looked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots).drop("rank")
-        last = chosen.groupBy("shingle").agg(F.max("class").alias("last"))
-        chosen = chosen.join(parities, "class")
-        chosen = chosen.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("class", "size", "parity", "root")))
-        near = (
-            looked.join(parities, "class").join(chosen, "shingle")
-            .where("class_a < class and root_a <> root")
-            .where(f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)")
-            .where(f"{100 + percent} * ({differ}) <= {100 - percent} * (size + size_a)")
-            .select(F.col("class_a").alias("a"), F.col("class").alias("b")).distinct()
-        )
-        links = _verified(docs, classes, near, frequency, percent)
-        known = components(known.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
-        # Pivots have met everyone; shingles whose documents are all connected are done.
-        rest = left if first_round else left.join(last, "shingle").where("class > last")
-        rest = rest.select("shingle", "class").join(known.withColumnRenamed("node", "class"), "class", "left")
-        rest = rest.withColumn("root", F.coalesce("root", "class"))
-        open_ = rest.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
-        looked = left = rest.join(open_.select("shingle"), "shingle").checkpoint()
-        pivots, first_round = pivots * PIVOT_GROWTH, False
-    return known
-
-
-def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose sets are similar enough."""
-
-    def check(batches):
-        known, held = {}, 0
-        for batch in _slices(batches):
-            for side in ("a", "b"):
-                names = batch[side].to_pylist()
-                new = list({c: i for i, c in enumerate(names) if c not in known}.values())
-                for i, s in zip(new, shingle_sets(batch[f"text_{side}"].take(pa.array(new, pa.int64()))), strict=True):
-                    # An id that several rows use brings other texts along; they are not this class.
-                    if signature(s) == names[i]:
-                        known[names[i]] = s, *(np.sort(prefix(s, frequency, o, percent)) for o in ORDERS[1:])
-                        held += len(s)
-            keep = [a in known and b in known and _similar(known[a], known[b], percent) for a, b in zip(*(batch[c].to_pylist() for c in "ab"), strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-            if held > KEPT_SHINGLES:
-                known, held = {}, 0
-
-    def close(batches):
-        for batch in batches:
-            columns = (batch[c].to_pylist() for c in ("size_a", "size_b", "fine_parity_a", "fine_parity_b"))
-            keep = [
-                not x or not y or (100 + percent) * least_difference(x, y) <= (100 - percent) * (m + n)
-                for m, n, x, y in zip(*columns, strict=True)
-            ]
-            yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(pa.array(keep, pa.bool_()))
-
-    for side in "ab":
-        named = {"class": side, "doc_id": f"doc_{side}", "size": f"size_{side}", "fine_parity": f"fine_parity_{side}"}
-        pairs = pairs.join(classes.select(*(F.col(c).alias(n) for c, n in named.items())), side)
-    pairs = pairs.mapInArrow(close, "a long, b long, doc_a long, doc_b long").checkpoint()
-    asked = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id"))
-    texts = _mentioned(docs, asked)
-    pairs = pairs.join(texts.toDF("doc_a", "text_a"), "doc_a").join(texts.toDF("doc_b", "text_b"), "doc_b")
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long").distinct()
-
-
-def _mentioned(docs: DataFrame, asked: DataFrame) -> DataFrame:
-    """The documents whose ids occur in ``asked`` and few others, so that few texts are shuffled."""
-    hashed = lambda ids: mix(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64), 21)
-
-    def count(batches):
-        sketch = _Sketch()
-        for batch in batches:
-            sketch.add(hashed(batch["doc_id"]))
-        yield pa.record_batch(sketch.parts())
-
-    there = np.packbits(_summed(asked.mapInArrow(count, "part int, counts binary")) > 0)
-
-    def keep(batches):
-        for batch in batches:
-            cells = _cells(hashed(batch["doc_id"]))
-            yield batch.filter(pa.array((there[cells >> 3] >> (7 - (cells & 7)) & 1).astype(bool)))
-
-    return docs.where("doc_id is not null").mapInArrow(keep, docs.schema)
-
-
-def _similar(x: tuple[np.ndarray, ...], y: tuple[np.ndarray, ...], percent: int) -> bool:
-    """Whether two sets share a prefix under every further order, and then enough members."""
-    if not all(_shared(p, q) for p, q in zip(x[1:], y[1:], strict=True)):
-        return False
-    both = _shared(x[0], y[0])
-    return 100 * both >= percent * (len(x[0]) + len(y[0]) - both)
-
-
-def _shared(x: np.ndarray, y: np.ndarray) -> int:
-    """Members that two sorted sets have in common."""
-    at = np.searchsorted(y, x)
-    return int((y[np.minimum(at, len(y) - 1)] == x).sum())

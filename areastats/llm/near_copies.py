@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from areastats.llm.linking import connect, similar_pairs, slices, with_texts
+from areastats.llm.linking import connect, slices
 from areastats.llm.shingles import mix, shingle_sets, signature
 from areastats.session import ensure_checkpoint_dir
 
@@ -30,7 +30,7 @@ from areastats.session import ensure_checkpoint_dir
 BANDS, BAND_ROWS = 32, 6
 COORDINATES = BANDS * BAND_ROWS
 #: Share of similar pairs that the comparison of sketch bits may miss.
-MISSED = 1e-9
+MISSED = 1e-7
 
 
 def near_copies(
@@ -71,7 +71,7 @@ def near_copies(
     differ = " + ".join(f"bit_count(marks[{i}] ^ marks_a[{i}])" for i in range(COORDINATES // 64))
     near = f"100 * least(size, size_a) >= {percent} * greatest(size, size_a) and {differ} <= {most_different_bits(percent)}"
     sets = lambda texts: shingle_sets(texts, words)
-    known = connect(members, classes, near, lambda pairs: similar_pairs(with_texts(docs, classes, pairs), sets, percent))
+    known = connect(docs, classes, members, near, sets, percent)
     joined = known.join(classes.select(F.col("class").alias("node"), "doc_id"), "node")
     lowest = joined.groupBy("root").agg(F.min("doc_id").alias("lowest"))
     linked = joined.join(lowest, "root").select(F.col("node").alias("class"), "lowest")
@@ -127,11 +127,10 @@ def _marks(values: np.ndarray) -> np.ndarray:
 def most_different_bits(percent: int, bits: int = COORDINATES) -> int:
     """How many of ``bits`` sketch bits may differ in a similar pair, but for a share of ``MISSED``.
 
-    Bits of a pair with similarity s differ with a probability of (1 - s) / 2; the bound is Chernoff's.
+    Bits of a pair with similarity s differ with a probability of (1 - s) / 2 each.
     """
     p = (100 - percent) / 200
-    for most in range(math.ceil(bits * p), bits):
-        q = (most + 1) / bits
-        if p == 0 or bits * (q * math.log(q / p) + ((1 - q) * math.log((1 - q) / (1 - p)) if q < 1 else 0)) > -math.log(MISSED):
-            return most
-    return bits
+    more, most = 0.0, bits
+    while most > 0 and more + (here := math.comb(bits, most) * p**most * (1 - p) ** (bits - most)) <= MISSED:
+        more, most = more + here, most - 1
+    return most

@@ -82,12 +82,29 @@ def test_components_of_chains(spark, n):
     assert got == {**{i: 0 for i in range(n + 1)}, 100: 100, 101: 100}
 
 
-def test_fine_parity_never_exceeds_the_difference():
+def test_parity_never_exceeds_the_difference():
     rng = np.random.default_rng(3)
     for n, m, common in ((300, 300, 300), (600, 500, 450), (5000, 4000, 3900), (2000, 260, 0)):
         pool = rng.integers(0, 1 << 63, n + m - common, dtype=np.uint64)
-        x, y = pool[:n], pool[n - common :]
-        least = jaccard.least_difference(jaccard.fine_parity(x), jaccard.fine_parity(y))
-        assert least <= n + m - 2 * common
-        assert least > 0 or common == n
-    assert jaccard.fine_parity(pool[:10]) is None
+        differ = int(np.bitwise_count(jaccard.parity(pool[:n]) ^ jaccard.parity(pool[n - common :])).sum())
+        assert differ <= n + m - 2 * common
+        assert differ > 0 or common == n
+
+
+def test_links_survive_repeated_ids_in_any_order(spark):
+    base = [f"w{i}" for i in range(200)]
+    rows = [(1, " ".join(base)), (5, "something else altogether here"), (5, " ".join(base[:-3])), (7, "and one more text of its own")]
+    for order in ([0, 1, 2, 3], [2, 1, 0, 3], [3, 2, 1, 0]):
+        docs = spark.createDataFrame([rows[i] for i in order], "doc_id long, text string").coalesce(1)
+        got = sorted((r.doc_id, r.n_shingles, r.component_id) for r in jaccard_components(docs).collect())
+        assert got == [(1, 196, 1), (5, 1, 5), (5, 193, 1), (7, 3, 7)]
+
+
+def test_one_document_of_each_component_stays(spark):
+    long = " ".join(f"w{i}" for i in range(100))
+    rows = [(4, long, "a"), (4, "other words here", "b"), (9, long + " end", "c"), (9, "a text alone", "d"), (None, long, "e")]
+    rows += [(12, "repeated row", "f")] * 2 + [(13, None, "g"), (14, None, "h"), (15, "", "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    kept = jaccard.drop_similar(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.row for r in kept.collect()) == ["a", "b", "d", "f", "g", "h", "i"]
