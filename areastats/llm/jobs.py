@@ -6,10 +6,13 @@ Every job is ``job(spark, data_dir) -> DataFrame`` over the Parquet tables ``doc
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areastats.llm import (
+    alignment,
     conversations,
     html_text,
     jaccard,
@@ -95,3 +98,13 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow-or-block verdict for the URL of every page."""
     return urls.judge_urls(_table(spark, data_dir, "pages"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, a: str = "byte_bpe_50k.json", b: str = "piece_bpe_32k.model") -> DataFrame:
+    """How the tokens of two tokenizers, files in TOKENIZER_DIR, line up in every document."""
+    a, b = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (a, b))
+    stored = alignment.encode_both(_table(spark, data_dir, "documents"), a, b)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    groups = alignment.token_groups(stored, a, b).select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", digest)
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return groups.join(alignment.link_scores(stored, a, b), "row").select(columns)

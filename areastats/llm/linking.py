@@ -46,7 +46,7 @@ def connect(docs: DataFrame, classes: DataFrame, members: DataFrame, near: str,
     """
     facts = classes.select("class", "size", "marks")
     shared = members.groupBy("group").count().where("count > 1")
-    members = members.join(shared, "group")
+    members = members.join(shared, "group").checkpoint()
     members = members.join(members.groupBy("class").agg(F.sum("count").alias("score")), "class").select("group", "class", "score").checkpoint()
     leaders = members.groupBy("group").agg(F.max(F.struct("score", "class")).alias("lead"))
     led = members.join(leaders, "group").where("lead.class <> class")
