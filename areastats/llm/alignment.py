@@ -9,6 +9,7 @@ shuffle that counts pairs over the whole collection.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,10 @@ SLICE_ROWS, WAITING_PAIRS = 200, 4_000_000
 FREQUENT = 500_000
 
 
+#: How byte-level tokenizer files split a text into words unless they say otherwise.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class Vocabularies:
     """A byte-level tokenizer file (A) and a SentencePiece model (B), with the bytes of their tokens."""
 
@@ -37,12 +43,16 @@ class Vocabularies:
         self.a = tokenizers.Tokenizer.from_file(a)
         # Special tokens written in a text are ordinary text.
         self.a.encode_special_tokens = True
+        self.fast_a = None
         self.b = sentencepiece.SentencePieceProcessor(model_file=b)
         names = self.a.get_vocab(with_added_tokens=False)
         letters = _letters()
         self.bytes_a = [b""] * (max(names.values(), default=-1) + 1)
         for name, i in names.items():
             self.bytes_a[i] = bytes(letters[c] for c in name)
+        if _merges_by_id(a, names):
+            ranks = {x: i for i, x in enumerate(self.bytes_a) if x}
+            self.fast_a = tiktoken.Encoding("a", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.bytes_b = [self._piece(i) for i in range(self.b.get_piece_size())]
         same = {piece: i for i, piece in reversed(list(enumerate(self.bytes_b))) if piece and not self.b.is_byte(i)}
         #: For every token of A the token of B with the same bytes, or -1.
@@ -61,7 +71,10 @@ class Vocabularies:
         A text has none if it is null or empty, or if either tokenizer changes its bytes.
         """
         full = [" " + t if t else "" for t in texts]
-        of_a = [e.ids for e in self.a.encode_batch_fast(full, add_special_tokens=False)]
+        if self.fast_a:
+            of_a = [self.fast_a.encode_ordinary(t) for t in full]
+        else:
+            of_a = [e.ids for e in self.a.encode_batch_fast(full, add_special_tokens=False)]
         of_b = self.b.encode([t or "" for t in texts], num_threads=1)
         for i, text in enumerate(full):
             whole = text.encode()
@@ -70,6 +83,23 @@ class Vocabularies:
         return of_a, of_b
 
 
+def _merges_by_id(path: str, names: dict[str, int]) -> bool:
+    """Whether a tokenizer file only merges bytes within plain words, in the order of the token ids.
+
+    Such a file gives the same tokens in a library that is several times faster.
+    """
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    model, split = spec["model"], spec.get("pre_tokenizer") or {}
+    if model["type"] != "BPE" or spec.get("normalizer") or model.get("ignore_merges") or model.get("dropout"):
+        return False
+    if split.get("type") != "ByteLevel" or not split.get("use_regex", True) or split.get("add_prefix_space"):
+        return False
+    pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
+    merged = [names["".join(pair)] for pair in pairs]
+    return merged == sorted(merged) and len(merged) + 256 == len(names)
+
+
 def _letters() -> dict[str, int]:
     """The byte for each letter of a byte-level vocabulary.
 
@@ -92,11 +122,16 @@ class Links:
 
     def __init__(self, length_a: np.ndarray, length_b: np.ndarray) -> None:
         ends_a, ends_b = np.cumsum(length_a), np.cumsum(length_b)
+        size = int(ends_a[-1]) + 1 if len(ends_a) else 0
+        is_a, is_b = np.zeros(size, bool), np.zeros(size, bool)
+        is_a[ends_a], is_b[ends_b] = True, True
+        before = lambda marked: np.cumsum(marked) - marked
         # Between two neighbouring ends lies exactly one overlap.
-        ends = np.union1d(ends_a, ends_b)
-        self.at_a, self.at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-        self.group_ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        self.group_a, self.group_b = np.searchsorted(self.group_ends, ends_a), np.searchsorted(self.group_ends, ends_b)
+        ends = np.flatnonzero(is_a | is_b)
+        self.at_a, self.at_b = before(is_a)[ends], before(is_b)[ends]
+        self.groups = int((is_a & is_b).sum())
+        group = before(is_a & is_b)
+        self.group_a, self.group_b = group[ends_a], group[ends_b]
 
 
 def encode_both(docs: DataFrame, a: str, b: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -189,7 +224,7 @@ def token_groups(stored: DataFrame, a: str, b: str) -> DataFrame:
         for batch in slices(batches, SLICE_ROWS):
             ids_a, ids_b, n_a, n_b = _flat(batch)
             links = Links(known.length_a[ids_a], known.length_b[ids_b])
-            groups = len(links.group_ends)
+            groups = links.groups
             # Within a group A's tokens come first; each token is followed by one separator.
             size_a, size_b = np.bincount(links.group_a, minlength=groups), np.bincount(links.group_b, minlength=groups)
             place_a = np.arange(len(ids_a)) + (np.cumsum(size_b) - size_b)[links.group_a]
