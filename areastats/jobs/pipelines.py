@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from areastats import __version__
 from areastats.functions.parsing import zero_pad
 from areastats.operators.combine import enrich
-from areastats.plans.atlas import NET_INCOME_PER_PERSON, income_atlas_table
-from areastats.plans.census import population_census_table
+from areastats.plans.atlas import NET_INCOME_PER_PERSON, atlas_cells, income_atlas_table
+from areastats.plans.census import census_cells, population_census_table
 from areastats.plans.prices import consumer_price_index_table, house_price_index_table, rental_price_index_table
 from areastats.plans.register import municipal_population_table
+from areastats.plans.wide import release_headers
 from areastats.sources.json_records import read_json_records
 from areastats.sources.lookups import region_dimension as region_lookup
 from areastats.sources.store import dataset_path, materialize
@@ -49,6 +50,24 @@ def stored(spark: SparkSession, name: str, data_dir: str, tables, build, partiti
     return materialize(spark, dataset_path(spark, name, *inputs), build, partition_by, cluster_by)
 
 
+def atlas_table(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """``income_atlas_table`` of the folder's release, with the options given.
+
+    The release's headers are stored by the first job that needs them; later ones skip the
+    pass over all rows that finds them.
+    """
+    rows, manifest = read_table(spark, data_dir, "atlas_rows"), read_table(spark, data_dir, "export_files")
+    headers = stored(spark, "atlas_headers", data_dir, ["atlas_rows", "export_files"], lambda: release_headers(atlas_cells(rows, manifest)).coalesce(1))
+    return income_atlas_table(rows, manifest, headers=headers, **options)
+
+
+def census_table(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """``population_census_table`` of the folder's release, its headers stored like the atlas's."""
+    rows, manifest = read_table(spark, data_dir, "census_rows"), read_table(spark, data_dir, "export_files")
+    headers = stored(spark, "census_headers", data_dir, ["census_rows", "export_files"], lambda: release_headers(census_cells(rows, manifest)).coalesce(1))
+    return population_census_table(rows, manifest, headers=headers, **options)
+
+
 def income_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income and demography indicators per municipality, district, section and year;
     stored and reused."""
@@ -57,7 +76,7 @@ def income_atlas(spark: SparkSession, data_dir: str) -> DataFrame:
         "income_atlas",
         data_dir,
         ["atlas_rows", "export_files"],
-        lambda: income_atlas_table(read_table(spark, data_dir, "atlas_rows"), read_table(spark, data_dir, "export_files")),
+        lambda: atlas_table(spark, data_dir),
         BY_PROVINCE,
         AREA_ORDER,
     )
@@ -70,9 +89,7 @@ def population_census(spark: SparkSession, data_dir: str) -> DataFrame:
         "population_census",
         data_dir,
         ["census_rows", "export_files"],
-        lambda: population_census_table(
-            read_table(spark, data_dir, "census_rows"), read_table(spark, data_dir, "export_files")
-        ),
+        lambda: census_table(spark, data_dir),
         BY_PROVINCE,
         AREA_ORDER,
     )
@@ -143,18 +160,18 @@ def section_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "section_directory").toDF(*SECTION_DIRECTORY_NAMES)
 
 
+def padded_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The section directory with district and section codes written as the atlas writes them."""
+    codes = {"District_code": zero_pad("District_code", 2), "Section_code": zero_pad("Section_code", 3)}
+    return section_directory(spark, data_dir).withColumns(codes)
+
+
 def section_neighborhoods(spark: SparkSession, data_dir: str, municipality: str = BIG_CITY) -> DataFrame:
     """The city's atlas sections with district name, neighbourhood and geometries."""
-    atlas = income_atlas_table(
-        read_table(spark, data_dir, "atlas_rows"),
-        read_table(spark, data_dir, "export_files"),
-        municipality_codes=[municipality],
-        columns=[NET_INCOME_PER_PERSON],
-    ).where(F.col("level") == F.lit("Sections"))
-    sections = atlas.select("Municipality_code", "District_code", "Section_code", "Year", NET_INCOME_PER_PERSON)
-    directory = section_directory(spark, data_dir).withColumns(
-        {"District_code": zero_pad("District_code", 2), "Section_code": zero_pad("Section_code", 3)}
-    ).distinct()
+    atlas = atlas_table(spark, data_dir, municipality_codes=[municipality], columns=[NET_INCOME_PER_PERSON])
+    sections = atlas.where(F.col("level") == F.lit("Sections"))
+    sections = sections.select("Municipality_code", "District_code", "Section_code", "Year", NET_INCOME_PER_PERSON)
+    directory = padded_directory(spark, data_dir).distinct()
     joined = enrich(sections, directory, ["District_code", "Section_code"])
     return joined.select(
         "Municipality_code",

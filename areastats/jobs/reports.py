@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from areastats.functions.labels import slice_text
 from areastats.functions.parsing import is_locale_number, is_missing_text, local_to_utc, parse_decimal, parse_quarter, to_integer, zero_pad
 from areastats.plans.register import ZONE, dataset_pages, decode_register
-from areastats.jobs.pipelines import BIG_CITY, section_directory
+from areastats.jobs.pipelines import BIG_CITY, atlas_table, census_table, section_directory
 from areastats.operators.combine import enrich, union_by_name
-from areastats.plans.atlas import NET_INCOME_PER_PERSON, income_atlas_table
-from areastats.plans.census import POPULATION, population_census_table
+from areastats.plans.atlas import NET_INCOME_PER_PERSON
+from areastats.plans.census import POPULATION
 from areastats.plans.prices import general_cpi, house_price_by_community, rental_price_index_table
 from areastats.session import fresh_folder
 from areastats.sources.datastore import datastore_records
@@ -27,11 +27,7 @@ EXPORT_TABLES = ("atlas_rows", "census_rows", "rent_rows", "hpi_rows", "cpi_rows
 
 def atlas_income(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
     """``Municipality_code, District_code, Section_code, Year, net_income`` of one level."""
-    table = income_atlas_table(
-        read_table(spark, data_dir, "atlas_rows"),
-        read_table(spark, data_dir, "export_files"),
-        columns=[NET_INCOME_PER_PERSON],
-    )
+    table = atlas_table(spark, data_dir, columns=[NET_INCOME_PER_PERSON])
     return table.where(F.col("level") == F.lit(level)).select(
         "Province_code",
         "Municipality_code",
@@ -44,9 +40,7 @@ def atlas_income(spark: SparkSession, data_dir: str, level: str) -> DataFrame:
 
 def census_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Census table holding only the total population column."""
-    return population_census_table(
-        read_table(spark, data_dir, "census_rows"), read_table(spark, data_dir, "export_files"), columns=[POPULATION]
-    )
+    return census_table(spark, data_dir, columns=[POPULATION])
 
 
 def income_quantiles_by_province(spark: SparkSession, data_dir: str) -> DataFrame:

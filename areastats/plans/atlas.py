@@ -82,16 +82,18 @@ def income_atlas_table(
     manifest: DataFrame,
     municipality_codes=None,
     columns: Sequence[str] | None = None,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """The atlas as one table: ``level, Country_code, Province_code, <area keys>`` and
     one double column per indicator label (all labels, or ``columns``).
 
     ``municipality_codes`` (a code or a list) restricts the rows; column ownership
     and file presence are still decided over the whole release, so the result equals
-    filtering the full table.  Rows that fit no level are left out.
+    filtering the full table.  Rows that fit no level are left out.  ``headers`` are the
+    release's headers if they are known (see ``plans.wide.release_headers``).
     """
     cells = atlas_cells(rows, manifest)
-    layout = release_layout(cells)
+    layout = release_layout(cells, headers=headers)
     labels = list(columns) if columns is not None else list(layout.columns)
     main = cells
     if municipality_codes is not None:

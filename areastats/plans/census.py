@@ -105,16 +105,19 @@ def census_level():
     )
 
 
-def population_census_table(rows: DataFrame, manifest: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def population_census_table(
+    rows: DataFrame, manifest: DataFrame, columns: Sequence[str] | None = None, headers: DataFrame | None = None
+) -> DataFrame:
     """The census as one table: ``level, Country_code, <codes>, Year`` and one bigint
     column per label (all labels, or ``columns``), district rows appended.
 
     National, province and district rows are dropped before the merge (districts are
     summed from their sections); the files holding each label are still decided over the
-    whole release.
+    whole release.  ``headers`` are the release's headers if they are known (see
+    ``plans.wide.release_headers``).
     """
     cells = census_cells(rows, manifest)
-    layout = release_layout(cells)
+    layout = release_layout(cells, headers=headers)
     labels = list(columns) if columns is not None else list(layout.columns)
     codes = location_codes(F.col("Location"))
     local = cells.withColumn("_codes", codes).where(

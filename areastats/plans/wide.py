@@ -9,10 +9,11 @@ files is taken from the earliest file holding it.
 Instead of pivoting each file and joining file after file, the whole release is
 handled in two passes over one scan:
 
-1. ``release_layout``: one aggregation grouped by (group, header) finds the earliest
+1. ``release_headers`` and ``release_layout``: one aggregation by (group, header) finds the earliest
    file holding each header and the files present in each group.  Its result has
    one row per group and header (schema-sized), so it is collected, and the column
-   name of every header is derived from that short list only, not per row.
+   name of every header is derived from that short list only, not per row.  It can be
+   stored, so that later runs over the same release skip this pass.
 2. ``merge_file_groups``: one hash aggregation grouped by group and area keys
    computes every column as ``min(value)`` over the owning file's cells (the
    smallest of repeated cells wins) and a bit mask of the files the area occurs in;
@@ -56,18 +57,24 @@ class ReleaseLayout:
         return max((max(ps) for ps in self.group_positions.values()), default=0)
 
 
+def release_headers(cells: DataFrame, group: str = "group_pos", label: str = "label", file_pos: str = "file_pos") -> DataFrame:
+    """The headers of every file of a release: one row per group, header and file,
+    bounded by the release's layout, not its rows."""
+    return cells.select(q(group), q(label), q(file_pos)).distinct()
+
+
 def release_layout(
     cells: DataFrame,
     group: str = "group_pos",
     label: str = "label",
     file_pos: str = "file_pos",
     symbols=None,
+    headers: DataFrame | None = None,
 ) -> ReleaseLayout:
-    """Collect the layout of a release with one aggregation whose result has one row
-    per group, header and file (bounded by the release's layout, not its rows)."""
+    """Collect the layout of a release from its ``headers``, as ``release_headers`` gives
+    them.  Where they are not given, one aggregation over ``cells`` finds them."""
     spark = cells.sparkSession
-    # Distinct (group, header, file) triples: one per file holding each header.
-    rows = cells.select(q(group), q(label), q(file_pos)).distinct().collect()
+    rows = (release_headers(cells, group, label, file_pos) if headers is None else headers).collect()
     owner: dict = {}
     positions: dict = {}
     for g, h, p in rows:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from areastats.jobs import exports, files, pipelines, portal, reports, site
+from areastats.jobs import areas, exports, files, pipelines, portal, reports, site
 from areastats.streaming import jobs as streams
 
 JOBS = {
@@ -80,4 +80,11 @@ JOBS = {
     "district_income_ranking": reports.district_income_ranking,
     "house_price_variation_check": reports.house_price_variation_check,
     "register_age_bands": reports.register_age_bands,
+    "merge_loss_audit": areas.merge_loss_audit,
+    "area_indicator_panel": areas.area_indicator_panel,
+    "neighborhood_profile": areas.neighborhood_profile,
+    "dataset_release": areas.dataset_release,
+    "census_age_structure": areas.census_age_structure,
+    "residential_segregation": areas.residential_segregation,
+    "income_inequality": areas.income_inequality,
 }
