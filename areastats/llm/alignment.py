@@ -27,7 +27,7 @@ from areastats.llm.linking import slices
 from areastats.session import fresh_folder
 
 #: Texts encoded together, and pairs that a task gathers before it passes their counts on.
-SLICE_ROWS, WAITING_PAIRS = 200, 4_000_000
+SLICE_ROWS, WAITING_PAIRS = 200, 1_000_000
 #: Pairs with more than one in so many of all uncommon links; there are fewer than this many.
 FREQUENT = 500_000
 
@@ -40,19 +40,23 @@ class Vocabularies:
     """A byte-level tokenizer file (A) and a SentencePiece model (B), with the bytes of their tokens."""
 
     def __init__(self, a: str, b: str) -> None:
-        self.a = tokenizers.Tokenizer.from_file(a)
-        # Special tokens written in a text are ordinary text.
-        self.a.encode_special_tokens = True
-        self.fast_a = None
         self.b = sentencepiece.SentencePieceProcessor(model_file=b)
-        names = self.a.get_vocab(with_added_tokens=False)
+        with open(a, encoding="utf-8") as file:
+            spec = json.load(file)
+        names = spec["model"]["vocab"]
         letters = _letters()
         self.bytes_a = [b""] * (max(names.values(), default=-1) + 1)
+        special = {t["content"] for t in spec.get("added_tokens", [])}
         for name, i in names.items():
-            self.bytes_a[i] = bytes(letters[c] for c in name)
-        if _merges_by_id(a, names):
+            if name not in special:
+                self.bytes_a[i] = bytes(letters[c] for c in name)
+        # Special tokens written in a text are ordinary text for either library.
+        if _merges_by_id(spec):
             ranks = {x: i for i, x in enumerate(self.bytes_a) if x}
-            self.fast_a = tiktoken.Encoding("a", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+            self.a = tiktoken.Encoding("a", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        else:
+            self.a = tokenizers.Tokenizer.from_file(a)
+            self.a.encode_special_tokens = True
         self.bytes_b = [self._piece(i) for i in range(self.b.get_piece_size())]
         same = {piece: i for i, piece in reversed(list(enumerate(self.bytes_b))) if piece and not self.b.is_byte(i)}
         #: For every token of A the token of B with the same bytes, or -1.
@@ -71,8 +75,8 @@ class Vocabularies:
         A text has none if it is null or empty, or if either tokenizer changes its bytes.
         """
         full = [" " + t if t else "" for t in texts]
-        if self.fast_a:
-            of_a = [self.fast_a.encode_ordinary(t) for t in full]
+        if isinstance(self.a, tiktoken.Encoding):
+            of_a = [self.a.encode_ordinary(t) for t in full]
         else:
             of_a = [e.ids for e in self.a.encode_batch_fast(full, add_special_tokens=False)]
         of_b = self.b.encode([t or "" for t in texts], num_threads=1)
@@ -83,21 +87,20 @@ class Vocabularies:
         return of_a, of_b
 
 
-def _merges_by_id(path: str, names: dict[str, int]) -> bool:
+def _merges_by_id(spec: dict) -> bool:
     """Whether a tokenizer file only merges bytes within plain words, in the order of the token ids.
 
     Such a file gives the same tokens in a library that is several times faster.
     """
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
     model, split = spec["model"], spec.get("pre_tokenizer") or {}
     if model["type"] != "BPE" or spec.get("normalizer") or model.get("ignore_merges") or model.get("dropout"):
         return False
     if split.get("type") != "ByteLevel" or not split.get("use_regex", True) or split.get("add_prefix_space"):
         return False
     pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-    merged = [names["".join(pair)] for pair in pairs]
-    return merged == sorted(merged) and len(merged) + 256 == len(names)
+    merged = [model["vocab"]["".join(pair)] for pair in pairs]
+    special = sum(t["content"] in model["vocab"] for t in spec.get("added_tokens", []))
+    return merged == sorted(merged) and len(merged) + 256 + special == len(model["vocab"])
 
 
 def _letters() -> dict[str, int]:

@@ -58,8 +58,8 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def words_in(text: str) -> Column:
-    """Number of words of a text column, counted by the blanks between them."""
-    return F.when(F.length(F.trim(text)) > 0, F.regexp_count(F.trim(text), F.lit(r"\s+")) + 1).otherwise(0)
+    """Number of words of a text column: runs of anything but the six ASCII white-space characters."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

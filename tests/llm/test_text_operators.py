@@ -162,3 +162,11 @@ def test_classifier_on_held_out_documents(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/../sf0.01/{name}.parquet") for name in ("documents", "labels"))
     scored = quality_model.score_quality(docs, quality_model.train(docs, labels)).where("held_out").join(labels, "doc_id").collect()
     assert sum(r.predicted == r.quality for r in scored) >= 0.95 * len(scored) > 0
+
+
+def test_words_are_counted_between_any_blanks(spark):
+    from areastats.llm.jobs import words_in
+
+    texts = ["one\n", "\n", "", None, " a\tb \r\n", "no\u00a0break", "x"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    assert [r.n for r in df.orderBy("i").select(words_in("text").alias("n")).collect()] == [1, 0, 0, 0, 2, 1, 1]
