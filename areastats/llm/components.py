@@ -24,7 +24,7 @@ def components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high <> low")
     before = None
     while True:
-        links = _hang_on_parents(_small_star(links)).coalesce(tasks).checkpoint()
+        links = _hang_on_parents(_small_star(links).coalesce(tasks), tasks).coalesce(tasks).checkpoint()
         count, *mark = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if before == (count, mark):
             break
@@ -42,10 +42,16 @@ def _small_star(links: DataFrame) -> DataFrame:
     return least.select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low")).where("high <> low")
 
 
-def _hang_on_parents(links: DataFrame) -> DataFrame:
+def _hang_on_parents(links: DataFrame, tasks: int) -> DataFrame:
     """Hangs every node on the smallest neighbour of what it hangs on."""
     parents = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("parent"))
     moved = links.join(parents, "low", "left").select("high", F.coalesce("parent", "low").alias("low"))
     # A node's own smallest neighbour keeps it attached.
     own = parents.select(F.col("low").alias("high"), F.col("parent").alias("low"))
-    return moved.unionByName(own).distinct()
+    return moved.coalesce(tasks).unionByName(own.coalesce(tasks)).distinct()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Checkpointed ``rows`` in no more partitions than their number calls for."""
+    rows = rows.checkpoint()
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // TASK_LINKS))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from areastats.llm.components import components
+from areastats.llm.components import components, stored
 
 #: Pivots of a group compared in the first round, and their growth from round to round.
 PIVOTS, PIVOT_GROWTH = 64, 8
@@ -46,14 +46,14 @@ def connect(docs: DataFrame, classes: DataFrame, members: DataFrame, near: str,
     """
     facts = classes.select("class", "size", "marks")
     shared = members.groupBy("group").count().where("count > 1")
-    members = members.join(shared, "group").checkpoint()
-    members = members.join(members.groupBy("class").agg(F.sum("count").alias("score")), "class").select("group", "class", "score").checkpoint()
+    members = stored(members.join(shared, "group"))
+    members = stored(members.join(members.groupBy("class").agg(F.sum("count").alias("score")), "class").select("group", "class", "score"))
     leaders = members.groupBy("group").agg(F.max(F.struct("score", "class")).alias("lead"))
     led = members.join(leaders, "group").where("lead.class <> class")
     led = led.select(F.col("class").alias("b"), F.col("lead.class").alias("a"), F.col("lead.score").alias("score")).distinct()
     led = led.join(_named(facts, "a"), "a").join(facts.withColumnRenamed("class", "b"), "b").where(near)
     led = led.groupBy("b").agg(F.max(F.struct("score", "a", "size")).alias("lead"))
-    led = led.select("lead.a", "b", "lead.size").checkpoint()
+    led = stored(led.select("lead.a", "b", "lead.size"))
     compared = differences(with_texts(docs, classes, led.select("a", "b")), sets, percent).checkpoint()
     links = compared.where("linked").select("a", "b").unionByName(_among_followers(compared, led, percent))
     known = components(links)
@@ -65,7 +65,7 @@ def connect(docs: DataFrame, classes: DataFrame, members: DataFrame, near: str,
         rest = rest.withColumn("root", F.coalesce("root", "class"))
         roots = rest.groupBy("group", "root").count()
         open_ = roots.groupBy("group").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
-        rest = rest.join(open_.where("roots > 1").drop("roots"), "group").checkpoint()
+        rest = stored(rest.join(open_.where("roots > 1").drop("roots"), "group"))
         order = Window.partitionBy("group").orderBy("class")
         chosen = rest.where("root <> main").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots + 1)
         more = chosen.where(F.col("rank") > pivots).select("group")
@@ -81,7 +81,7 @@ def connect(docs: DataFrame, classes: DataFrame, members: DataFrame, near: str,
             known = components(known.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
         # Pivots have met everyone in their group; a group without further ones is done.
         members = rest.join(more, "group", "left_semi").join(chosen, ["group", "class"], "left_anti")
-        members = members.select("group", "class", "leader").checkpoint()
+        members = stored(members.select("group", "class", "leader"))
         if members.isEmpty():
             return known
         pivots *= PIVOT_GROWTH
