@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 # A plain decimal after locale separators are removed: optional sign, digits with at
 # most one point, and at least one digit.  Rejects 'nan', 'inf', exponents and blanks,
 # which a bare cast to double would accept.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # An optionally signed run of digits.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # A number as the statistics service prints it: optional minus, digits grouped in
 # threes by '.' (or ungrouped), then optionally ',' and decimals.
-LOCALE_NUMBER = r"^-?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?$"
+LOCALE_NUMBER = r"^-?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?\z"
 # Markers the service writes for a value that is not available.
 MISSING_MARKERS = ("", ".", "..")
 
@@ -81,7 +81,7 @@ def parse_quarter(c) -> Column:
     """'2023QIV' to struct(year=2023, quarter=4); malformed parts give nulls."""
     s = _col(c)
     head = F.substring(s, 1, 4)
-    year = F.when(head.rlike(r"^[0-9]{4}$"), head.cast("int"))
+    year = F.when(head.rlike(r"^[0-9]{4}\z"), head.cast("int"))
     rest = F.substring(s, 5, 2147483647)
     quarter = F.lit(None).cast("int")
     for text, number in reversed(list(QUARTERS.items())):
@@ -96,7 +96,7 @@ def parse_month(c) -> Column:
     alone is null when it is outside 1 to 12.
     """
     s = _col(c)
-    ok = s.rlike(r"^[0-9]{4}M[0-9]{2}$")
+    ok = s.rlike(r"^[0-9]{4}M[0-9]{2}\z")
     year = F.when(ok, F.substring(s, 1, 4).try_cast("int"))
     m = F.substring(s, 6, 2).try_cast("int")
     month = F.when(ok & m.between(1, 12), m)
@@ -112,7 +112,7 @@ def zero_pad(c, width: int = 2) -> Column:
     return F.when(n.isNotNull(), F.format_string(f"%0{width}d", n))
 
 
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def local_to_utc(c, zone: str = "Europe/Madrid") -> Column:

@@ -24,13 +24,18 @@ from areastats.operators.columns import filter_areas, filter_measure, project, r
 from areastats.operators.combine import fan_out, union_aligned, union_by_name
 from areastats.operators.levels import assign_level, kept_columns, non_null_counts
 from areastats.operators.ordering import assign_periods, number_by_first_appearance, rank_nulls_last, translated_label
-from areastats.operators.reshape import dedupe_min, merge_wide, pivot_wide
+from areastats.operators.reshape import dedupe_min, merge_wide, pivot_composite, pivot_wide
 from areastats.plans import census
 from areastats.plans.atlas import atlas_header
 from areastats.sources.lookups import region_dimension
 from areastats.sources.tables import read_table
 
 CELL_KEYS = ("file_id", "municipalities", "distritos", "secciones", "indicator", "sex", "age_ranges", "nationality", "periodo")
+#: Subgroup columns of the census exports and their names in headers.
+CENSUS_MEMBERS = {
+    "sexo": "Sex", "edad": "Age", "nacionalidad": "Nationality",
+    "lugar_nacimiento": "Place of birth", "relacion_nacimiento": "Detailed place of birth",
+}
 
 
 # ---------------------------------------------------------------- projections and filters
@@ -182,16 +187,7 @@ def parse_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def composite_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One header per census row: 'Population' and every non-null member, raw."""
     rows = read_table(spark, data_dir, "census_rows")
-    label = composite_label(
-        [F.lit(census.POPULATION)],
-        [
-            ("Sex", F.col("sexo")),
-            ("Age", F.col("edad")),
-            ("Nationality", F.col("nacionalidad")),
-            ("Place of birth", F.col("lugar_nacimiento")),
-            ("Detailed place of birth", F.col("relacion_nacimiento")),
-        ],
-    )
+    label = composite_label([F.lit(census.POPULATION)], [(name, F.col(c)) for c, name in CENSUS_MEMBERS.items()])
     return rows.select("file_id", "line_no", label.alias("label"))
 
 
@@ -269,6 +265,15 @@ def pivot_single(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_wide(long, ["communities", "periodo"], "index_type", "value", values=list(names), names=names)
 
 
+def pivot_composite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Census exports as wide tables: one row per file and area, one column per combination of
+    sex, age, nationality and birthplace that occurs.  Of a repeated cell the smallest count stays."""
+    rows = read_table(spark, data_dir, "census_rows")
+    long = rows.select("file_id", census_location(rows).alias("area"), *CENSUS_MEMBERS, parse_count("total").alias("total"))
+    long = long.withColumn("measure", F.lit(census.POPULATION))
+    return pivot_composite(long, ["file_id", "area"], "total", ["measure"], CENSUS_MEMBERS, CENSUS_MEMBERS.values(), "min")
+
+
 def rent_kind_rows(rows: DataFrame, kind: str) -> DataFrame:
     """Rent rows of one kind with codes, year and value; exact repeats once."""
     distinct = rows.where(F.col("tipo_de_dato") == F.lit(kind)).drop("line_no").distinct()
@@ -299,7 +304,7 @@ def rollup_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Census section counts plus their per-district sums (nulls as 0)."""
     rows = read_table(spark, data_dir, "census_rows")
     label = finest_label("secciones", "seccion_censal")
-    sections = rows.where(label.rlike(r"^[0-9]{10}$")).drop("line_no").distinct()
+    sections = rows.where(label.rlike(r"^[0-9]{10}\z")).drop("line_no").distinct()
     label = finest_label("secciones", "seccion_censal")
     detail = sections.select(
         "file_id",

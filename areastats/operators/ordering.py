@@ -54,18 +54,40 @@ def cumulative_before(distinct: DataFrame, order: str, weight: str | None = None
     )
 
 
-def rank_nulls_last(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
+def rank_nulls_last(df: DataFrame, value: str, out: str = "rank", ranges: int = 1000) -> DataFrame:
     """Add ``out``: 1 + the number of rows with a smaller non-null ``value``.
 
     Equal values share a rank; every null gets 1 + the number of non-null rows,
     which is ``rank()`` over an ascending, nulls-last order, computed at scale.
+    ``value`` must be a number.
+
+    Approximate quantiles cut the values into about ``ranges`` ranges of similar size, and rows
+    are ranked within theirs.  A value that many rows hold is itself a cut.  All its rows share
+    a rank, so they need no ordering and stay where they are.
     """
-    counts = df.where(q(value).isNotNull()).groupBy(q(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = cumulative_before(counts, "_v", "_n", "_before").select("_v", "_before")
-    non_null = counts.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_all")).first()["_all"]
-    joined = df.join(ranked, q(value) == F.col("_v"), "left")
-    rank = F.when(q(value).isNull(), F.lit(non_null + 1)).otherwise(F.col("_before") + 1)
-    return joined.withColumn(out, rank.cast("bigint")).drop("_v", "_before")
+    v = q(value)
+    floating = df.select(v).schema[0].dataType.typeName() in ("double", "float")
+    known = df.where(~F.isnan(v)) if floating else df
+    shares = [i / ranges for i in range(1, ranges)]
+    found = known.agg(F.percentile_approx(v, shares, 10 * ranges).alias("cuts")).first()["cuts"]
+    cuts = sorted(set(found or []))
+    # Range 2i holds the values between cuts i-1 and i, range 2i+1 those equal to cut i.
+    kind = df.select(v).schema[0].dataType
+    bounds = F.array(*[F.lit(c).cast(kind) for c in cuts])
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(cuts).bit_length()))]) if cuts else F.array().cast("array<int>")
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) < v, at + step).otherwise(at))
+    place = F.when(v.isNotNull(), 2 * below + F.coalesce(F.get(bounds, below) == v, F.lit(False)).cast("int"))
+    placed = df.withColumn("_range", place)
+    counts = dict(placed.where("_range is not null").groupBy("_range").count().collect())
+    before, total = [], 0
+    for i in range(2 * len(cuts) + 1):
+        before.append(total)
+        total += counts.get(i, 0)
+    start = F.get(F.array(*[F.lit(b).cast("bigint") for b in before]), F.col("_range"))
+    alike = F.col("_range").isNull() | (F.col("_range") % 2 == 1)
+    first = placed.where(alike).withColumn(out, F.coalesce(start, F.lit(total).cast("bigint")) + 1)
+    within = F.rank().over(Window.partitionBy("_range").orderBy(v))
+    return first.unionByName(placed.where(~alike).withColumn(out, start + within)).drop("_range")
 
 
 def number_by_first_appearance(

@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areastats.functions.labels import composite_label
 from areastats.operators.columns import q
 
 
@@ -101,6 +102,31 @@ def pivot_wide(
     return out
 
 
+def pivot_composite(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    main: Sequence[str] = (),
+    subgroups: Mapping[str, str] | None = None,
+    elide_totals: Sequence[str] = (),
+    on_duplicate: str = "fail",
+) -> DataFrame:
+    """Long to wide on several dimensions: one column per combination of members that occurs.
+
+    A column is named by its ``main`` members and then ``Name:member`` for each of ``subgroups``
+    (column -> name), joined with ' ~ '.  By default every column that is neither key nor value
+    is a dimension under its own name.  Null members are left out of the name, and so are those
+    equal to 'Total' where ``elide_totals`` lists the subgroup's name.  Combinations that would
+    share a column name in Spark raise ``CollidingColumnsError``.
+    """
+    if subgroups is None:
+        subgroups = {c: c for c in df.columns if c not in (*keys, *main, value)}
+    label = composite_label([q(m) for m in main], [(name, q(c)) for c, name in subgroups.items()], elide_totals)
+    long = df.select(*[q(k) for k in keys], label.alias("_label"), q(value).alias("_value"))
+    labels = list(labels_by_column((v, v) for v in distinct_values(long, "_label")))
+    return pivot_wide(long, keys, "_label", "_value", values=labels, on_duplicate=on_duplicate)
+
+
 #: Positions that one bit mask covers.
 MASK_BITS = 62
 

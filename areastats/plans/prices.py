@@ -11,6 +11,8 @@ different values the smallest wins.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,11 +156,18 @@ def cpi_long(rows: DataFrame, kind: str = INDEX_KIND) -> DataFrame:
     )
 
 
-def consumer_price_index_table(rows: DataFrame, columns=None) -> DataFrame:
+def consumer_price_index_table(rows: DataFrame, columns=None, names: Mapping[str, str] | None = None) -> DataFrame:
     """One national row per year and month, one double column per spending class
     (``CPI_2015_base_Class_`` + the class label made a column name).  Fails when two
-    classes share a column name."""
+    classes share a column name.
+
+    ``names`` gives classes other names, such as English ones, by their leading code ('0111')
+    or, without one, by their label; classes that it doesn't list keep theirs."""
     long = cpi_long(rows)
+    if names:
+        code = F.coalesce(F.nullif(F.regexp_extract("label", "^[0-9]+", 0), F.lit("")), F.col("label"))
+        named = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+        long = long.withColumn("label", F.coalesce(F.try_element_at(named, code), "label"))
     spark = rows.sparkSession
     labels = distinct_values(long, "label")
     # Column names are made once per distinct class label, not per row.
@@ -190,6 +199,6 @@ def house_price_index(rows: DataFrame) -> dict[str, DataFrame]:
     return {"Province": house_price_index_table(rows)}
 
 
-def consumer_price_index(rows: DataFrame) -> dict[str, DataFrame]:
-    """``{"National": table}``: one row per month, one column per spending class."""
-    return {"National": consumer_price_index_table(rows)}
+def consumer_price_index(rows: DataFrame, names: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+    """``{"National": table}``: one row per month, one column per spending class, renamed by ``names``."""
+    return {"National": consumer_price_index_table(rows, names=names)}

@@ -30,6 +30,7 @@ JOBS = {
     "decode_dimensions": portal.decode_dimensions,
     "dedupe_min": exports.dedupe_min_job,
     "pivot_single": exports.pivot_single,
+    "pivot_composite": exports.pivot_composite_job,
     "rollup_sum": exports.rollup_sum,
     "rollup_mean": exports.rollup_mean,
     "append_aggregates": portal.append_aggregates,

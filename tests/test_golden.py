@@ -201,6 +201,13 @@ def test_municipal_population_decodes_types_and_totals(spark):
     )
 
 
+def test_consumer_price_classes_under_other_names(spark):
+    rows = spark.createDataFrame([(5, 1, "0111 Pan", "Índice", "2024M03", "7,0"), (5, 2, "0112 Carne", "Índice", "2024M03", "9,0")], CPI)
+    out = consumer_price_index_table(rows, names={"0111": "Bread", "General": "All items"})
+    assert out.columns[3:] == ["CPI_2015_base_Class_0112_Carne", "CPI_2015_base_Class_Bread"]
+    assert tuple(out.first()) == ("ES", 2024, 3, 9.0, 7.0)
+
+
 def test_consumer_price_classes_differing_in_spaces_are_one_class(spark):
     rows = spark.createDataFrame(
         [

@@ -12,7 +12,7 @@ from areastats.operators.columns import UnknownColumnError, filter_areas, rename
 from areastats.operators.combine import DuplicateKeyError, MissingColumnError, decode_dimensions, fan_out, union_aligned
 from areastats.operators.levels import drop_empty_columns_by_level
 from areastats.operators.ordering import number_by_first_appearance, rank_nulls_last
-from areastats.operators.reshape import dedupe_min, merge_wide, pivot_wide
+from areastats.operators.reshape import CollidingColumnsError, dedupe_min, merge_wide, pivot_composite, pivot_wide
 from areastats.operators.rollup import append_aggregates, append_rollup
 from areastats.sources.delimited import read_delimited, write_tsv
 from areastats.sources.store import materialize
@@ -58,6 +58,22 @@ def test_pivot_refuses_duplicate_cells(spark):
     assert [tuple(r) for r in out] == [("k", 1.0, 2.0, None)]
 
 
+def test_pivot_composite_names_the_combinations_that_occur(spark):
+    rows = [
+        ("a", "Income", "Total", None, 1.0), ("a", "Income", "Men", "Total", 2.0), ("a", "Rent", None, None, None), (None, "Income", "Men", "Total", 3.0),
+    ]
+    df = spark.createDataFrame(rows, "area string, kind string, sex string, `age.band` string, v double")
+    out = pivot_composite(df, ["area"], "v", ["kind"], {"sex": "Sex", "age.band": "Age"}, ["Sex"])
+    assert out.columns == ["area", "Income", "Income ~ Sex:Men ~ Age:Total", "Rent"]
+    assert sorted(map(tuple, out.collect()), key=str) == sorted([("a", 1.0, 2.0, None), (None, None, 3.0, None)], key=str)
+    assert pivot_composite(df, ["area"], "v").columns[1:] == ["kind:Income ~ sex:Men ~ age.band:Total", "kind:Income ~ sex:Total", "kind:Rent"]
+    with pytest.raises(Exception, match="duplicate cell"):
+        pivot_composite(df.unionByName(df), ["area"], "v").collect()
+    with pytest.raises(CollidingColumnsError):
+        pivot_composite(spark.createDataFrame([(1, "x", 1.0), (1, "X", 2.0)], "k int, d string, v double"), ["k"], "v")
+    assert pivot_composite(df.limit(0), ["area"], "v").columns == ["area"]
+
+
 def test_merge_wide_null_keys_match_and_first_table_wins(spark):
     a = spark.createDataFrame([(None, 1, 10.0, "a"), ("m", 1, 11.0, "a2"), ("only_a", 1, 0.0, "z")], "m string, y int, x double, s string")
     b = spark.createDataFrame([(None, 1, 99.0, 5.0), ("m", 1, 98.0, 6.0)], "m string, y int, x double, t double")
@@ -104,6 +120,23 @@ def test_global_rank_matches_window_and_ignores_partitioning(spark):
         assert got == expected
 
 
+@pytest.mark.parametrize("ranges", [2, 5, 1000])
+def test_rank_with_a_value_in_half_the_rows(spark, ranges):
+    values = [7.0] * 300 + [float(i % 97) for i in range(250)] + [None] * 40 + [-0.0, float("nan"), float("inf"), -1e300]
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v double").repartition(5)
+    ranked = rank_nulls_last(df, "v", ranges=ranges)
+    plain = df.withColumn("rank", F.expr("rank() over (order by v asc nulls last)").cast("bigint"))
+    assert sorted((r.i, r["rank"]) for r in ranked.collect()) == sorted((r.i, r["rank"]) for r in plain.collect())
+    assert "Join" not in ranked._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rank_of_whole_numbers_nulls_and_no_rows(spark):
+    df = spark.createDataFrame([(2**62 + 1,), (2**62,), (None,), (None,)], "v long")
+    assert sorted((r.rank, r.v or 0) for r in rank_nulls_last(df, "v").collect()) == [(1, 2**62), (2, 2**62 + 1), (3, 0), (3, 0)]
+    assert [r.rank for r in rank_nulls_last(df.where("v is null"), "v").collect()] == [1, 1]
+    assert rank_nulls_last(df.limit(0), "v").collect() == []
+
+
 def test_first_appearance_numbering(spark):
     df = spark.createDataFrame([(2, 1, "b"), (1, 5, "a"), (1, 9, "b"), (3, 0, None), (1, 2, "c")], "f int, l int, x string")
     got = {r.x: r.position for r in number_by_first_appearance(df, "x", ["f", "l"]).collect()}
