@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 PART_TURNS = 256
 
 
-def _turns(turns: DataFrame, conv_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
+def _turns(turns: DataFrame, conv_col: str, turn_col: str, role_col: str, text_col: str, part_turns: int) -> DataFrame:
     rows = turns.select(
         F.col(conv_col).alias("conv_id"), F.col(turn_col).cast("long").alias("turn"),
         F.col(role_col).cast("string").alias("role"), F.col(text_col).cast("string").alias("text"),
     )
     rows = rows.where("conv_id is not null and turn is not null")
-    return rows.withColumn("part", F.floor(F.col("turn") / PART_TURNS).cast("long"))
+    return rows.withColumn("part", F.floor(F.col("turn") / part_turns).cast("long"))
 
 
 def _hash(seed: int) -> Column:
@@ -59,17 +59,18 @@ def maximal_conversations(rows: DataFrame) -> DataFrame:
 
 
 def format_conversations(
-    turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text"
+    turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text",
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Renders maximal conversations as ``<|role|>`` lines followed by the turn's text.
 
-    Returns ``conv_id``, ``part`` (0 for the first 256 turn numbers, and so on), ``n_turns``,
+    Returns ``conv_id``, ``part`` (0 for the first ``part_turns`` turn numbers, and so on), ``n_turns``,
     ``copies`` (equal conversations, this one included) and ``text``.  Repeated rows count
     once; different rows with one turn number follow each other by role and text.  A null
     role is written as ``unknown``, a null text as empty.  Rows without a conversation or
     turn number can't be placed and are left out.
     """
-    rows = _turns(turns, conv_col, turn_col, role_col, text_col)
+    rows = _turns(turns, conv_col, turn_col, role_col, text_col, part_turns)
     kept = rows.join(maximal_conversations(rows), "conv_id")
     gathered = kept.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_set(F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))).alias("turns"),

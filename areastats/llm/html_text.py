@@ -8,8 +8,11 @@ table are aligned in columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate, groupby
 from textwrap import indent
 
 import pyarrow as pa
@@ -23,10 +26,11 @@ _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>=]++|={_VALUE})*+)(?P<end>>?)", re.S
 )
 _ATTRIBUTE = re.compile(rf"([^\s/>=]++)\s*+(?:=({_VALUE}))?+")
-#: Elements nested deeper than this count as children of the last one.
-MAX_DEPTH = 512
 _STYLE_HIDES = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _MAY_HIDE = re.compile("hidden|style", re.I)
+_MAY_SPAN = re.compile("(?:col|row)span", re.I)
+#: Most columns and rows that a cell can span, as HTML defines them.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset(("script", "style", "textarea", "title", "noscript", "template", "iframe"))
@@ -49,16 +53,28 @@ LINE, PARAGRAPH = 1, 2
 
 
 class Node:
-    __slots__ = ("children", "hidden", "tag")
+    __slots__ = ("attrs", "children", "hidden", "tag")
 
-    def __init__(self, tag: str, hidden: bool = False):
-        self.tag, self.hidden, self.children = tag, hidden, []
+    def __init__(self, tag: str, attrs: str = ""):
+        self.tag, self.attrs, self.children = tag, attrs, []
+        self.hidden = tag in INVISIBLE or _hides(attrs)
 
 
 def build(html: str) -> list[Node]:
     """All elements in document order, the root first; texts are plain strings among the children."""
     nodes = [Node("")]
     stack, at = [nodes[0]], 0
+    #: Places of every tag's open elements in the stack, so that none has to be searched for.
+    places: dict[str, list[int]] = defaultdict(list)
+
+    def last(tags) -> int:
+        return max((places[t][-1] for t in tags if places.get(t)), default=0)
+
+    def close(start: int) -> None:
+        for node in stack[start:]:
+            places[node.tag].pop()
+        del stack[start:]
+
     while match := _MARKUP.search(html, at):
         if match["tag"] and not match["end"]:
             break
@@ -69,43 +85,56 @@ def build(html: str) -> list[Node]:
         if not tag:
             continue
         if match["close"]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
-                    break
-                if stack[i].tag in ("table", "body") and tag not in BLOCKS:
-                    break
+            # Only the end of a block reaches beyond the table around it.
+            if (place := last([tag])) and (tag in BLOCKS or place >= last(("table", "body"))):
+                close(place)
             continue
         ended, holders = ENDS.get(tag, ((), ()))
-        cut = len(stack)
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in holders:
-                break
-            if stack[i].tag in ended:
-                cut = i
-        del stack[cut:]
-        node = Node(tag, tag in INVISIBLE or _hides(match["attrs"]))
+        if last(ended):
+            holder = last(holders)
+            inside = [places[t][i] for t in ended if places.get(t) and (i := bisect_right(places[t], holder)) < len(places[t])]
+            if inside:
+                close(min(inside))
+        node = Node(tag, match["attrs"])
         stack[-1].children.append(node)
         nodes.append(node)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             node.children.append(html[at : end.start() if end else len(html)])
             at = end.end() if end else len(html)
-        elif tag not in VOID and len(stack) < MAX_DEPTH:
+        elif tag not in VOID:
+            places[tag].append(len(stack))
             stack.append(node)
     stack[-1].children.append(unescape(html[at:]))
     return nodes
 
 
-def _hides(attrs: str) -> bool:
-    if not _MAY_HIDE.search(attrs):
-        return False
+def _attributes(attrs: str) -> dict[str, str]:
+    """Values by name; of a repeated attribute the first counts."""
     values: dict[str, str] = {}
     for name, value in _ATTRIBUTE.findall(attrs):
         values.setdefault(name.lower(), value)
+    return values
+
+
+def _hides(attrs: str) -> bool:
+    if not _MAY_HIDE.search(attrs):
+        return False
+    values = _attributes(attrs)
     return "hidden" in values or bool(_STYLE_HIDES.search(values.get("style", "")))
 
 
+def _spans(attrs: str) -> tuple[int, int]:
+    """The columns and rows that a cell takes."""
+    if not _MAY_SPAN.search(attrs):
+        return 1, 1
+    values = _attributes(attrs)
+    across, down = (re.match(r"[\s\"']*([0-9]{1,9})", values.get(name, "")) for name in ("colspan", "rowspan"))
+    # A cell of no rows reaches down to the table's end.
+    rows = int(down[1]) or MOST_ROWS if down else 1
+    return min(max(1, int(across[1])), MOST_COLUMNS) if across else 1, min(rows, MOST_ROWS)
+
+
 def _flow(pieces: list) -> str:
     """Joins texts and layout marks: white space collapses, marks become line breaks."""
     lines, gap, line = [], 0, []
@@ -137,10 +166,55 @@ def _flow(pieces: list) -> str:
     return "".join(text)
 
 
-def _table(rows: list[list[str]]) -> str:
-    """Rows of cells as lines, each column as wide as its widest cell."""
-    widths = [max((len(r[i]) for r in rows if i < len(r)), default=0) for i in range(max(map(len, rows)))]
-    return "\n".join("  ".join(cell.ljust(w) for cell, w in zip(row, widths, strict=False)).rstrip() for row in rows)
+def _verbatim(pieces: list) -> list:
+    """The content of a preformatted element as one piece that keeps its blanks and lines."""
+    text = "".join(p if isinstance(p, str) else "\n" if isinstance(p, int) else f"\n{p[0]}\n" for p in pieces)
+    lines = [line.rstrip() for line in text.splitlines()]
+    while lines and not lines[0]:
+        del lines[0]
+    return [("\n".join(lines).rstrip(),)] if lines else []
+
+
+def _enclosed(pieces: list, mark: int) -> list:
+    """Pieces with a layout mark at either end; of two marks in a row the larger counts."""
+    if not pieces or not isinstance(pieces[0], int):
+        pieces = [mark, *pieces]
+    if len(pieces) == 1 or not isinstance(pieces[-1], int):
+        pieces.append(mark)
+    pieces[0], pieces[-1] = max(pieces[0], mark), max(pieces[-1], mark)
+    return pieces
+
+
+def _table(rows: list[list[tuple[str, int, int]]]) -> str:
+    """Rows of cells (text, columns, rows) as lines, each column as wide as its widest cell."""
+    placed: list[list[tuple[int, int, str]]] = []
+    #: Columns that cells of earlier rows still take: first, end, and the row where they end.
+    taken: list[tuple[int, int, int]] = []
+    for y, row in enumerate(rows):
+        taken = sorted(t for t in taken if t[2] > y)
+        x, i, line = 0, 0, []
+        for text, across, down in row:
+            while i < len(taken) and taken[i][0] <= x:
+                x, i = max(x, taken[i][1]), i + 1
+            line.append((x, x + across, text))
+            x += across
+        taken += [(start, end, y + down) for (start, end, _), (_, _, down) in zip(line, row, strict=True) if down > 1]
+        placed.append(line)
+    # Columns in which no cell begins need no room.
+    starts = sorted({start for line in placed for start, _, _ in line})
+    cells = [[(bisect_left(starts, start), bisect_left(starts, end), text) for start, end, text in line] for line in placed]
+    widths = [0] * len(starts)
+    for first, end, text in sorted((c for line in cells for c in line), key=lambda c: c[1] - c[0]):
+        widths[end - 1] += max(0, len(text) - sum(widths[first:end]) - 2 * (end - first - 1))
+    edges = [0, *accumulate(w + 2 for w in widths)]
+    lines = []
+    for line in cells:
+        parts, length = [], 0
+        for first, _, text in line:
+            parts += [" " * (edges[first] - length), text]
+            length = max(length, edges[first]) + len(text)
+        lines.append("".join(parts).rstrip())
+    return "\n".join(lines)
 
 
 def visible_text(html: str) -> str:
@@ -172,21 +246,27 @@ def visible_text(html: str) -> str:
         if node.hidden:
             pieces, rows = [], []
         elif tag in ("td", "th"):
-            rows = [_flow(pieces).replace("\n", " ")]
-            pieces = []
+            rows, pieces = [(_flow(pieces).replace("\n", " "), *_spans(node.attrs))], []
         elif tag == "tr":
-            rows, pieces = [[str(cell) for cell in rows]] if rows else [], pieces
+            rows = [_cells(rows)] if rows else []
+        elif tag == "pre":
+            pieces = _verbatim(pieces)
         elif tag == "table":
-            table = [row if isinstance(row, list) else [row] for row in rows]
+            # Cells outside a row imply one.
+            table = [row for loose, found in groupby(rows, lambda r: isinstance(r, tuple)) for row in ([list(found)] if loose else found)]
             pieces, rows = [*pieces, LINE, (_table(table),)] if table else pieces, []
         if tag == "br":
             pieces = [LINE]
         elif tag in BLOCKS and tag != "tr" and not node.hidden:
-            around = PARAGRAPH if tag in PARAGRAPHS else LINE
-            pieces = [around, *pieces, around]
+            pieces = _enclosed(pieces, PARAGRAPH if tag in PARAGRAPHS else LINE)
         done[id(node)], cells[id(node)] = pieces, rows
-    stray = [str(cell) for row in cells[id(nodes[0])] for cell in (row if isinstance(row, list) else [row])]
-    return _flow([*done[id(nodes[0])], *(x for cell in stray for x in (LINE, cell))])
+    stray = _cells(cells[id(nodes[0])])
+    return _flow([*done[id(nodes[0])], *(x for cell in stray for x in (LINE, cell[0]))])
+
+
+def _cells(rows: list) -> list[tuple[str, int, int]]:
+    """All cells of a mix of rows and single cells."""
+    return [cell for row in rows for cell in (row if isinstance(row, list) else [row])]
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -73,6 +73,34 @@ def test_html_in_attributes():
     assert html_text.visible_text('<a b="' * 100_000) == '<a b="' * 100_000
 
 
+def test_hidden_elements_at_any_depth():
+    for tag, n in (("b", 515), ("b", 50_000), ("div", 50_000)):
+        page = f"<{tag}>" * n + "seen<i hidden>no</i>" + f"</{tag}>" * n + " end</u></b>" * 1000
+        assert html_text.visible_text(page).split() == ["seen", *["end"] * 1000]
+    # An end tag doesn't reach out of a table, and so must not search it each time either.
+    assert html_text.visible_text("<b hidden><table><td>" + "<i>" * 30_000 + "</b>" * 30_000 + "no</table>x</b>y") == "y"
+
+
+def test_preformatted_lines_and_spanning_cells():
+    assert html_text.visible_text("a<pre>\ndef f():\n    <b>return</b>  1<br>\n\n</pre>b") == "a\n\ndef f():\n    return  1\n\nb"
+    table = (
+        "<table><tr><th rowspan=2>Area<th colspan='2'>People in thousands<th>Year<tr><td>men<td>women<td>2021"
+        "<tr><td>Northern<td>1<td>2<td>2022<tr><td colspan=1000>all<tr></table>"
+    )
+    assert html_text.visible_text(table).split("\n") == [
+        "Area      People in thousands  Year", "          men  women           2021", "Northern  1    2               2022", "all",
+    ]
+    assert html_text.visible_text("<table><td rowspan=0>a<td>b<tr><td>c<tr><td colspan=x>d</table><td>e") == "a  b\n   c\n   d\n\ne"
+
+
+def test_pages_with_odd_rows(spark):
+    rows = [(1, "<p>a", "x"), (1, "<p>a", "x"), (2, None, "y"), (None, "", None), (3, "<i hidden>b", "z")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    found = sorted(map(tuple, html_text.extract_text(pages).collect()), key=str)
+    assert found == sorted([(1, "a"), (1, "a"), (2, None), (None, ""), (3, "")], key=str)
+    assert html_text.extract_text(pages.limit(0)).collect() == []
+
+
 def test_subwords_equal_the_library():
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
@@ -129,6 +157,10 @@ def test_snapshots_collapse(spark):
     turns += [(5, 0, None, "other"), (5, 0, None, "other"), (6, None, "user", "lost"), (None, 1, "user", "lost")]
     rows = conversations.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
     assert sorted((r.conv_id, r.part, r.n_turns) for r in rows.collect()) == [(4, 0, 256), (4, 1, 256), (4, 2, 88), (5, 0, 1)]
+    clashing = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").withColumns({"part": F.lit("x"), "copies": F.lit(0)})
+    whole = conversations.format_conversations(clashing, part_turns=1000)
+    assert sorted((r.conv_id, r.part, r.n_turns) for r in whole.collect()) == [(4, 0, 600), (5, 0, 1)]
+    assert conversations.format_conversations(clashing.limit(0)).collect() == []
 
 
 def test_url_rules(spark):
@@ -158,6 +190,27 @@ def test_search_equals_all_products(spark):
     assert {tuple(r) for r in search.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()} == want
 
 
+def test_search_among_repeated_large_and_odd_vectors(spark):
+    vectors = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [2e6, 1.0]), (2, [3e6, 5.0]), (3, [3e6, 7.0]), (3, [3e6, 7.0]), (4, []), (None, [1.0, 1.0])]
+    df = spark.createDataFrame([(*v, 1) for v in vectors], "vec_id long, embedding array<double>, score int")
+    first = [(1, 2, 64 * 64 * 3_000_000), (2, 3, 64 * 64 * 3_000_000), (3, 3, 64 * 64 * 3_000_000), (4, 1, 64 * 64 * 2_000_000), (5, 4, 0)]
+    second = [(1, 3, 64 * 64 * 7), (2, 3, 64 * 64 * 7), (3, 2, 64 * 64 * 5), (4, 1, 64 * 64), (5, 4, 0)]
+    assert sorted(tuple(r)[1:] for r in search.top_products(df).collect()) == sorted(first + second)
+    assert search.top_products(df.limit(0)).collect() == []
+    with pytest.raises(Exception, match="too large"):
+        search.top_products(spark.createDataFrame([(0, [1e300])], "vec_id long, embedding array<double>")).collect()
+
+
+def test_products_are_exact_or_fail():
+    import numpy as np
+
+    for size in (2**20, 2**30, 2**31 - 1):
+        a, b = np.array([[size, -size + 1], [3, 5]]), np.array([[size, size - 1], [-1, 1]])
+        assert search.products(a, b).tolist() == [[sum(int(x) * int(y) for x, y in zip(u, v, strict=True)) for v in b] for u in a]
+    with pytest.raises(OverflowError):
+        search.products(np.array([[2**40]]), np.array([[2**40]]))
+
+
 def test_classifier_on_held_out_documents(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/../sf0.01/{name}.parquet") for name in ("documents", "labels"))
     scored = quality_model.score_quality(docs, quality_model.train(docs, labels)).where("held_out").join(labels, "doc_id").collect()
