@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastats.llm.shingles import text_buffers, word_hashes
+from areastats.session import ensure_checkpoint_dir
 
 PASSAGE_WORDS = 150
 #: Buckets that word hashes are counted in, beside the style features.
@@ -134,8 +135,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fits the model to at most ``SAMPLE_DOCS`` labelled documents that are not held out.
 
     The sample is drawn by a hash of the id.  Rows with a null id or label are left out, as
-    are documents beyond ``SAMPLE_PASSAGES`` passages in all.  Raises ``ValueError`` if no
-    labelled document is left.
+    are documents beyond ``SAMPLE_PASSAGES`` passages in all.  Of several texts under one id
+    one is used.  Raises ``ValueError`` if no labelled document is left.
     """
     usable = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & ~held_out(id_col))
     usable = usable.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("double").alias("label"))
@@ -148,18 +149,23 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             rows = [x[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.record_batch([batch["id"], batch["label"], pa.array(rows, pa.binary())], ["id", "label", "bag"])
 
+    ensure_checkpoint_dir(docs.sparkSession)
     # The sample has a fixed size at most, so it is sent to the texts rather than the other way round.
-    rows = texts.join(F.broadcast(sample), "id").mapInArrow(features, "id long, label double, bag binary").collect()
-    if not rows:
-        raise ValueError("no labelled document to learn from")
+    found = texts.join(F.broadcast(sample), "id").mapInArrow(features, "id long, label double, bag binary")
+    found = found.groupBy("id", "label").agg(F.min("bag").alias("bag")).checkpoint()
     width = len(passages(pa.array([""]))[0][0])
-    bags, answers, held = [], [], 0
-    for row in sorted(rows, key=lambda r: (r["id"], bytes(r["bag"]))):
-        bag = np.frombuffer(row["bag"], np.float32).reshape(-1, width)
-        if held + len(bag) <= SAMPLE_PASSAGES:
-            bags.append(bag)
-            answers.append(row["label"])
-            held += len(bag)
+    # Lengths are collected first, so that no more passages than the limit reach the driver.
+    chosen, held = [], 0
+    for row in sorted(found.select("id", F.length("bag").alias("size")).collect()):
+        if held + row["size"] // (4 * width) <= SAMPLE_PASSAGES:
+            chosen.append((row["id"],))
+            held += row["size"] // (4 * width)
+    if not chosen:
+        raise ValueError("no labelled document to learn from")
+    rows = found.join(F.broadcast(docs.sparkSession.createDataFrame(chosen, "id long")), "id").collect()
+    rows.sort(key=lambda r: r["id"])
+    bags = [np.frombuffer(r["bag"], np.float32).reshape(-1, width) for r in rows]
+    answers = [r["label"] for r in rows]
     first = np.concatenate([[0], np.cumsum([len(b) for b in bags])])
     return PassageAttention(width).fit(np.concatenate(bags), first, np.array(answers))
 

@@ -217,6 +217,25 @@ def test_classifier_on_held_out_documents(spark, small_dir):
     assert sum(r.predicted == r.quality for r in scored) >= 0.95 * len(scored) > 0
 
 
+def test_classifier_collects_no_more_than_its_limit(spark, monkeypatch):
+    good, bad = "a clear and useful sentence about rivers. ", "BUY!!! $$$ now now "
+    rows = [(i, (good if i % 2 else bad) * 60) for i in range(40)]
+    docs = spark.createDataFrame([*rows, *rows, (None, good), (41, None), (43, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(44)], "doc_id long, quality int")
+    used = []
+    fit = quality_model.PassageAttention.fit
+    monkeypatch.setattr(quality_model.PassageAttention, "fit", lambda self, x, first, y: used.append((len(x), len(y))) or fit(self, x, first, y))
+    quality_model.train(docs, labels)
+    scored = quality_model.score_quality(docs, quality_model.train(docs, labels))
+    assert scored.count() == 83 and scored.where("score is null or score < 0 or score > 1").count() == 0
+    assert quality_model.score_quality(docs.limit(0), quality_model.train(docs, labels)).collect() == []
+    monkeypatch.setattr(quality_model, "SAMPLE_PASSAGES", used[0][0] // 2)
+    quality_model.train(docs, labels)
+    assert used[0][1] <= 42 and 0 < used[-1][0] <= used[0][0] // 2
+    with pytest.raises(ValueError, match="no labelled"):
+        quality_model.train(docs.limit(0), labels)
+
+
 def test_words_are_counted_between_any_blanks(spark):
     from areastats.llm.jobs import words_in
 
