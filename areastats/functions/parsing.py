@@ -115,14 +115,10 @@ def zero_pad(c, width: int = 2) -> Column:
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def local_to_utc(c, zone: str = "Europe/Madrid") -> Column:
-    """'YYYY-MM-DDTHH:MM:SS' wall-clock time in ``zone`` to UTC wall time (timestamp_ntz).
-
-    In the repeated autumn hour the later (standard-time) instant is used; a time
-    in the spring gap is read with the standard offset.  Other text gives null.
-    """
+def local_time(c) -> Column:
+    """'YYYY-MM-DDTHH:MM:SS' as written (timestamp_ntz); other text gives null."""
     s = _col(c)
-    local = F.when(
+    return F.when(
         s.rlike(TIMESTAMP_TEXT),
         F.try_make_timestamp_ntz(
             F.substring(s, 1, 4).cast("int"),
@@ -133,6 +129,15 @@ def local_to_utc(c, zone: str = "Europe/Madrid") -> Column:
             F.substring(s, 18, 2).cast("decimal(16,6)"),
         ),
     )
+
+
+def local_to_utc(c, zone: str = "Europe/Madrid") -> Column:
+    """'YYYY-MM-DDTHH:MM:SS' wall-clock time in ``zone`` to UTC wall time (timestamp_ntz).
+
+    In the repeated autumn hour the later (standard-time) instant is used; a time
+    in the spring gap is read with the standard offset.  Other text gives null.
+    """
+    local = local_time(c)
     utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), local)
     # Spark resolves an ambiguous local time to the earlier instant.  When one hour
     # later still shows the same local time, the time was ambiguous: take the later.

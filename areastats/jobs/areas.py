@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from areastats.functions.labels import finest_label, location_codes, slice_text
 from areastats.functions.parsing import zero_pad
 from areastats.jobs import pipelines
 from areastats.jobs.pipelines import BIG_CITY, atlas_table, census_table, padded_directory, stored
 from areastats.operators.columns import q
 from areastats.plans.atlas import NET_INCOME_PER_PERSON
-from areastats.plans.census import POPULATION
+from areastats.plans.census import FIRST_YEAR, POPULATION
 from areastats.plans.losses import atlas_areas, census_areas, missing_from_files
 from areastats.plans.prices import general_cpi, house_price_index_table, rental_price_index_table
 from areastats.sources.tables import read_table
@@ -58,6 +59,45 @@ def area_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def area_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every municipality, district and section of the atlas, the census and the rents, with the years each covers.
+
+    A row counts for its own area and for those above it.  A municipality has its latest name.
+    """
+    manifest = read_table(spark, data_dir, "export_files").select("file_id", "group_pos")
+    atlas, census = read_table(spark, data_dir, "atlas_rows"), read_table(spark, data_dir, "census_rows").join(manifest, "file_id")
+    year, nameless = F.col("periodo").try_cast("int"), F.lit(None).cast("string")
+    census_label = finest_label("secciones", "municipios", "provincias", "total_nacional", "seccion_censal")
+    parts = {
+        "atlas": (atlas, finest_label("secciones", "distritos", "municipalities"), year, F.nullif(F.trim(slice_text("municipalities", 7)), F.lit(""))),
+        "census": (census, census_label, (F.lit(FIRST_YEAR) + F.col("group_pos")).cast("int"), nameless),
+        "rent": (read_table(spark, data_dir, "rent_rows"), F.col("distritos"), year, nameless),
+    }
+    rows = reduce(DataFrame.unionByName, (
+        df.select(F.lit(source).alias("source"), location_codes(label).alias("at"), when.alias("year"), name.alias("name"))
+        for source, (df, label, when, name) in parts.items()
+    ))
+    # Few rows are left per area, source and year before they are repeated for the areas above.
+    codes = {"Municipality_code": "municipality", "District_code": "district", "Section_code": "section"}
+    seen = rows.where("at.municipality is not null").groupBy("source", "year", *(F.col(f"at.{part}").alias(c) for c, part in codes.items()))
+    seen = seen.agg(F.min("name").alias("name"))
+    # The smallest name of the latest year: years count backwards.
+    names = seen.where("name is not null").groupBy("Municipality_code").agg(
+        F.min(F.struct(F.coalesce(-F.col("year"), F.lit(2**31 - 1)).alias("age"), "name"))["name"].alias("Municipality_name")
+    )
+    levels = []
+    for depth, level in enumerate(("Municipality", "Districts", "Sections"), start=1):
+        kept = [F.when(F.lit(i < depth), F.col(c)).alias(c) for i, c in enumerate(codes)]
+        levels.append(F.when(F.col(list(codes)[depth - 1]).isNotNull(), F.struct(F.lit(level).alias("level"), *kept)))
+    spread = seen.select("source", "year", F.explode(F.array_compact(F.array(*levels))).alias("area")).select("source", "year", "area.*")
+    # An area has no more years than the exports cover.
+    years = [F.size(F.collect_set(F.when(F.col("source") == source, F.col("year")))).cast("bigint").alias(f"{source}_years") for source in parts]
+    areas = spread.groupBy("level", *codes).agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"), *years)
+    return areas.join(names, "Municipality_code", "left").select(
+        "level", *codes, "Municipality_name", "first_year", "last_year", *(f"{source}_years" for source in parts)
+    )
+
+
 def weighted_mean(value: str, weight: str) -> Column:
     """Mean of a column by weight over the rows that have both; null without weight."""
     both = F.col(value).isNotNull() & F.col(weight).isNotNull()

@@ -17,9 +17,12 @@ from areastats.jobs.pipelines import BIG_CITY, atlas_table, census_table, sectio
 from areastats.operators.combine import enrich, union_by_name
 from areastats.plans.atlas import NET_INCOME_PER_PERSON
 from areastats.plans.census import POPULATION
-from areastats.plans.prices import general_cpi, house_price_by_community, rental_price_index_table
+from areastats.plans.prices import (
+    GENERAL_CLASS, GENERAL_CLASS_LABEL, cpi_long, general_cpi, house_price_by_community, rental_price_index_table,
+)
 from areastats.session import fresh_folder
 from areastats.sources.datastore import datastore_records
+from areastats.sources.lookups import SPENDING_CLASSES
 from areastats.sources.tables import read_table
 
 EXPORT_TABLES = ("atlas_rows", "census_rows", "rent_rows", "hpi_rows", "cpi_rows")
@@ -250,6 +253,29 @@ def cpi_annual_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("Year", "Month", "general", "previous", change.alias("annual_change_pct"))
 
 
+def spending_class_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly price level of each spending class against all consumer prices, under English names.
+
+    Both means cover the months in which the class and the general index have a value.
+    """
+    rows = read_table(spark, data_dir, "cpi_rows")
+    monthly = cpi_long(rows).groupBy("label", "Year", "Month").agg(F.min("value").alias("value"))
+    months = monthly.join(general_cpi(rows), ["Year", "Month"], "left")
+    both = F.col("value").isNotNull() & F.col("general").isNotNull()
+    yearly = months.groupBy("label", "Year").agg(
+        F.count_if(both).alias("months"),
+        F.avg(F.when(both, F.col("value"))).alias("mean_index"),
+        F.avg(F.when(both, F.col("general"))).alias("general_index"),
+    )
+    names = F.create_map(*(F.lit(x) for name in SPENDING_CLASSES for x in (name[:4], name)))
+    english = F.coalesce(F.try_element_at(names, F.regexp_extract("label", "^[0-9]{4}", 0)), "label")
+    return yearly.select(
+        F.when(F.col("label") == GENERAL_CLASS, GENERAL_CLASS_LABEL).otherwise(F.col("label")).alias("class_label"),
+        english.alias("class_name"), "Year", "months", "mean_index", "general_index",
+        F.try_divide(100 * F.col("mean_index"), F.col("general_index")).alias("relative_price"),
+    )
+
+
 def rent_variation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """District rent index change recomputed from the index beside the annual
     variation the export reports, and their difference in percentage points."""

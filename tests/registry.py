@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from areastats.jobs import areas, exports, files, pipelines, portal, reports, site
+from areastats.jobs import areas, exports, files, pipelines, portal, register, reports, sections, site
 from areastats.streaming import jobs as streams
 
 JOBS = {
@@ -88,4 +88,10 @@ JOBS = {
     "census_age_structure": areas.census_age_structure,
     "residential_segregation": areas.residential_segregation,
     "income_inequality": areas.income_inequality,
+    "area_directory": areas.area_directory,
+    "register_census_comparison": register.register_census_comparison,
+    "register_cohort_change": register.register_cohort_change,
+    "section_density": sections.section_density,
+    "section_typology": sections.section_typology,
+    "spending_class_prices": reports.spending_class_prices,
 }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from areastats.jobs import areas, pipelines
 from areastats.plans.losses import missing_from_files
 from tests.oracle import SQL_DIR, compare, duck
+from tests.registry import JOBS
 
 DATASETS = ("income_atlas", "population_census", "rental_price_index", "house_price_index", "consumer_price_index")
 NAMES = sorted(p.stem for p in (SQL_DIR / "areas").glob("*.sql"))
@@ -25,7 +26,7 @@ def stored(spark, request):
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql_over_datasets(spark, stored, name):
     data_dir, con = stored
-    compare(getattr(areas, name)(spark, data_dir), con, (SQL_DIR / "areas" / f"{name}.sql").read_text(encoding="utf-8"), name)
+    compare(JOBS[name](spark, data_dir), con, (SQL_DIR / "areas" / f"{name}.sql").read_text(encoding="utf-8"), name)
 
 
 def test_lost_areas_are_found_with_the_files_that_lack_them(spark):
