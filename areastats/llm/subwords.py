@@ -28,6 +28,8 @@ SLICE_ROWS = 1000
 KEPT_PIECES = 1 << 23
 #: Characters handled together, so that long texts need bounded memory.
 SEGMENT_CHARS = 1 << 21
+#: Words with more characters are segmented one by one, as hardly any other has their length.
+LONG_WORD = 256
 #: Size of the tables that spare most look-ups of pieces and of neighbouring pieces.
 _FILTER_BITS, _PAIR_BITS = 20, 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -143,8 +145,48 @@ class PieceCoder:
                 start[end, rows[good]], piece[end, rows[good]] = begin, found[good]
         return self._followed(codes, start, piece)
 
+    def _segment_long(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``_segment`` for one long word: pieces are looked up at all places at once, then weighed place by place."""
+        length = len(codes)
+        ends, sizes, found = [], [], []
+        for size in range(min(self.longest, length), 0, -1):
+            begins = np.arange(length - size + 1)
+            hashes = _hashes(codes, begins, begins + size)
+            rows = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - _FILTER_BITS)])
+            at = np.minimum(np.searchsorted(self.keys, hashes[rows]), len(self.keys) - 1)
+            hit = self.keys[at] == hashes[rows]
+            ends.append(rows[hit] + size)
+            sizes.append(np.full(hit.sum(), size))
+            found.append(self.key_ids[at[hit]])
+        ends, sizes, found = map(np.concatenate, (ends, sizes, found))
+        # By end; the longest piece comes first, as before.
+        order = np.argsort(ends, kind="stable")
+        limits = np.searchsorted(ends[order], np.arange(1, length + 2)).tolist()
+        sizes, found = sizes[order].tolist(), found[order].tolist()
+        start, piece, best = [0] * (length + 1), [_UNKNOWN] * (length + 1), [0.0] * (length + 1)
+        scores, apart = self.scores.tolist(), {}
+        unknown = min(scores) - 10
+        for end in range(1, length + 1):
+            start[end], best[end] = end - 1, best[end - 1] + unknown
+            for i in range(limits[end - 1], limits[end]):
+                begin, new = end - sizes[i], found[i]
+                if self.merges:
+                    pair = (piece[begin] + 1, new)
+                    if begin and pair not in apart:
+                        apart[pair] = self._apart(*pair)
+                    if not begin or apart[pair]:
+                        start[end], piece[end] = begin, new
+                        break
+                elif best[begin] + scores[new] > best[end]:
+                    start[end], piece[end], best[end] = begin, new, best[begin] + scores[new]
+        steps, characters = [], codes.tolist()
+        while end:
+            steps.append(piece[end] if piece[end] != _UNKNOWN else -2 - characters[end - 1])
+            end = start[end]
+        return self._spelled_out(np.array(steps[::-1]), np.array([len(steps)]))
+
     def _followed(self, codes: np.ndarray, start: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Follows the back pointers of all words at once; characters without a piece become bytes."""
+        """Follows the back pointers of all words at once."""
         rows, end, steps = np.arange(len(codes)), np.full(len(codes), codes.shape[1]), []
         while end.any():
             found = piece[end, rows]
@@ -152,7 +194,10 @@ class PieceCoder:
             steps.append(np.where(end == 0, _UNKNOWN, np.where(found == _UNKNOWN, lone, found)))
             end = start[end, rows]
         steps = np.stack(steps[::-1], axis=1)
-        flat, sizes = steps[steps != _UNKNOWN], (steps != _UNKNOWN).sum(axis=1)
+        return self._spelled_out(steps[steps != _UNKNOWN], (steps != _UNKNOWN).sum(axis=1))
+
+    def _spelled_out(self, flat: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Replaces characters without a piece, which stand as -2 less their code, by the pieces of their bytes."""
         lone = flat < 0
         if lone.any():
             spelled = [self._bytes_of(-2 - c) for c in flat[lone].tolist()]
@@ -188,7 +233,13 @@ class PieceCoder:
         new = np.flatnonzero(number < 0)
         lengths = (ends - starts)[first[new]]
         flats, sizes, n = [self.flat], [self.sizes], len(self.sizes)
-        for length in np.unique(lengths).tolist():
+        for row in new[lengths > LONG_WORD].tolist():
+            flat, size = self._segment_long(codes[starts[first[row]] : ends[first[row]]])
+            flats.append(flat)
+            sizes.append(size)
+            number[row] = n
+            n += 1
+        for length in np.unique(lengths[lengths <= LONG_WORD]).tolist():
             rows = new[lengths == length]
             flat, size = self._segment(codes[starts[first[rows]][:, None] + np.arange(length)])
             flats.append(flat)

@@ -109,12 +109,71 @@ def test_subwords_equal_the_library():
 
     with open(subwords.default_model(), "rb") as file:
         coder = subwords.PieceCoder(file.read())
-    texts = [t for t in ODD if t is not None and len(t) < 1000] + ["Hello  world,\n\tnaïve 日本 🙂 12345", "the quick brown fox"]
+    texts = [t for t in ODD if t is not None] + ["Hello  world,\n\tnaïve 日本 🙂 12345", "the quick brown fox"]
+    chance = random.Random(5)
+    texts += ["".join(chance.choice("abcdehinorst日é🙂") for _ in range(n)) for n in (255, 256, 257, 30_000)]
     ids = coder.encode(texts)
     assert [i.tolist() for i in ids] == coder.model.encode(texts)
     assert [coder.decode(i) for i in ids] == texts
 
 
+class ScoredPieces:
+    """A model in which every piece has a score of its own and no bytes stand for unknown characters."""
+
+    def __init__(self, model_proto):
+        self.pieces = [("<unk>", 0.0), *model_proto]
+
+    def get_piece_size(self):
+        return len(self.pieces)
+
+    def id_to_piece(self, i):
+        return self.pieces[i][0]
+
+    def get_score(self, i):
+        return self.pieces[i][1]
+
+    def piece_to_id(self, piece):
+        return next((i for i, (p, _) in enumerate(self.pieces) if p == piece), 0)
+
+    def unk_id(self):
+        return 0
+
+    def is_unknown(self, i):
+        return i == 0
+
+    def is_byte(self, i):
+        return False
+
+    is_control = is_unused = is_byte
+
+    def normalize(self, text):
+        return text
+
+
+def test_highest_total_score_wins(monkeypatch):
+    from areastats.llm import subwords
+
+    chance = random.Random(11)
+    parts = {"".join(chance.choice("abc") for _ in range(chance.randint(1, 4))) for _ in range(40)} | set("abc")
+    pieces = [(p, -chance.uniform(1, 9)) for p in sorted(parts)]
+    monkeypatch.setattr(subwords, "SentencePieceProcessor", ScoredPieces)
+    coder = subwords.PieceCoder(pieces)
+    assert not coder.merges
+    scores = dict(pieces)
+
+    def highest(text):
+        best = [0.0]
+        for end in range(1, len(text) + 1):
+            best.append(max(best[i] + scores[text[i:end]] for i in range(max(0, end - 4), end) if text[i:end] in scores))
+        return best[-1]
+
+    texts = ["".join(chance.choice("abc") for _ in range(n)) for n in (1, 2, 7, 7, 40, 256, 257, 900)]
+    for text, ids in zip(texts, coder.encode(texts), strict=True):
+        found = [coder.pieces[i] for i in ids.tolist()]
+        assert "".join(found) == text
+        assert sum(scores[p] for p in found) == pytest.approx(highest(text))
+
+
 def test_fixed_patterns():
     text = "a@b@c.de x 1.2.3.4 x 1.2.3.999 x 4111 1111 1111 1111 x +1 (017) 555-7713 x 4111111111111112"
     found = [(kind, text[a:b]) for kind, a, b in personal_data.pattern_spans(text)]
