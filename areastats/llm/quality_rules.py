@@ -27,10 +27,11 @@ MIN_WORDS = 50
 #: A short text's word histogram strays by chance, so its limit is BASE + STRAY / sqrt(words).
 MAX_CHARACTER_DISTANCE = 0.25
 WORD_DISTANCE_BASE, WORD_DISTANCE_STRAY = 0.06, 2.5
-#: Languages with fewer documents have no reference: a mean of so few strays by chance.
-MIN_LANGUAGE_DOCUMENTS = 5
-#: Documents are also compared with the languages of at least this share, in case theirs is misnamed.
-COMMON_LANGUAGE_SHARE = 0.005
+#: The mean of n documents strays by chance; this, divided by n, is taken off distances to a text's own language.
+OWN_LANGUAGE_SLACK = 1.0
+#: Texts are also compared with other languages, in case theirs is misnamed.  This, divided by the other
+#: language's share of the documents, is added to the distance, so a rare one hardly vouches for others.
+OTHER_LANGUAGE_DOUBT = 0.001
 
 _SPACE = r"\x20\x09-\x0D"
 #: A window's position takes the low bits of its sort key, its hash the others.
@@ -45,11 +46,11 @@ def apply_quality_rules(
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``
     describe the whole text.  ``base_failed`` marks texts of fewer than 50 words and texts
     where more than half the words stand in repeated three-word windows; they are never
-    kept.  The others are kept unless a histogram is too far from both their own language
-    and all common ones (``character_distance``, ``word_distance``; null where nothing was
-    compared).  Texts without a language are compared with every language.  In languages
-    with fewer than ``MIN_LANGUAGE_DOCUMENTS`` usable documents the base rules alone decide.
-    A null text has no words.
+    kept.  The others are kept unless a histogram is too far from all languages
+    (``character_distance``, ``word_distance``; null where nothing was compared).  A text's own
+    language counts as closer the fewer documents it has, down to one that is always close enough;
+    another counts as farther the rarer it is.  Texts without a language are compared with every
+    language alike.  A null text has no words.
     """
     return _judged(docs, id_col, text_col, lang_col).drop("text_hash")
 
@@ -69,12 +70,15 @@ def _judged(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataF
     ensure_checkpoint_dir(docs.sparkSession)
     measured = text_statistics(docs, id_col, text_col, lang_col).checkpoint()
     judged = measured.crossJoin(F.broadcast(language_references(measured)))
-    unnamed = F.col("lang").isNull()
-    known = unnamed | F.exists("languages", lambda known: known["lang"] == F.col("lang"))
-    fitting = F.filter("languages", lambda known: unnamed | (known["lang"] == F.col("lang")) | known["common"])
-    judged = judged.withColumn("languages", F.when(known & (F.col("n_words") >= MIN_WORDS), fitting))
+    own = F.when(F.col("lang").isNull(), 0.0)
+    weighed = F.transform("languages", lambda known: F.struct(
+        known["characters"].alias("characters"), known["words"].alias("words"),
+        own.when(known["lang"] == F.col("lang"), -known["slack"]).otherwise(known["doubt"]).alias("added"),
+    ))
+    # What is added may already rule a language out.
+    judged = judged.withColumn("languages", F.when(F.col("n_words") >= MIN_WORDS, F.filter(weighed, lambda known: known["added"] < 1)))
     for part, distance in (("characters", "character_distance"), ("words", "word_distance")):
-        judged = judged.withColumn(distance, nearest(F.col(part), F.col(f"languages.{part}")))
+        judged = judged.withColumn(distance, nearest(part, "languages"))
     verdict = F.coalesce(F.col("character_distance") <= MAX_CHARACTER_DISTANCE, F.lit(True))
     limit = WORD_DISTANCE_BASE + WORD_DISTANCE_STRAY / F.sqrt(F.greatest("n_words", F.lit(1)))
     verdict &= F.coalesce(F.col("word_distance") <= limit, F.lit(True))
@@ -156,26 +160,30 @@ def _repeated(keys: str) -> Column:
 
 
 def language_references(measured: DataFrame) -> DataFrame:
-    """One row, whose ``languages`` hold the mean histograms of every language with enough documents."""
+    """One row, whose ``languages`` hold the mean histograms of every language and how far to trust them."""
     sizes = {"characters": len(CHARACTER_CLASSES) + 1, "words": len(COMMON_WORDS) + 1}
     usable = measured.where(f"lang is not null and not base_failed and n_words >= {MIN_WORDS}")
     means = [F.avg(F.get(part, F.lit(i))).alias(f"{part}_{i}") for part, n in sizes.items() for i in range(n)]
     by_lang = usable.groupBy("lang").agg(F.count("*").alias("n"), *means)
-    common = F.col("n") >= COMMON_LANGUAGE_SHARE * F.col("total")
     histograms = [F.array(*(f"{part}_{i}" for i in range(n))).alias(part) for part, n in sizes.items()]
     by_lang = by_lang.crossJoin(F.broadcast(usable.agg(F.count("*").alias("total"))))
-    by_lang = by_lang.where(F.col("n") >= MIN_LANGUAGE_DOCUMENTS)
-    return by_lang.agg(F.collect_list(F.struct("lang", common.alias("common"), *histograms)).alias("languages"))
+    slack = (OWN_LANGUAGE_SLACK / F.col("n")).alias("slack")
+    doubt = (OTHER_LANGUAGE_DOUBT * F.col("total") / F.col("n")).alias("doubt")
+    return by_lang.agg(F.collect_list(F.struct("lang", slack, doubt, *histograms)).alias("languages"))
 
 
-def nearest(shares: Column, references: Column) -> Column:
-    """The smallest Jensen-Shannon distance between a histogram and the references; null if there are none."""
+def nearest(part: str, references: str) -> Column:
+    """The smallest Jensen-Shannon distance between a histogram and the references' ones, with what each adds.
+
+    Null if there are no references.
+    """
 
     def term(p: Column, m: Column) -> Column:
         return F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
 
     def distance(q: Column) -> Column:
-        parts = F.zip_with(shares, q, lambda a, b: term(a, (a + b) / 2) + term(b, (a + b) / 2))
+        parts = F.zip_with(part, q, lambda a, b: term(a, (a + b) / 2) + term(b, (a + b) / 2))
         return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda s, x: s + x) / 2))
 
-    return F.array_min(F.transform(references, distance))
+    found = F.array_min(F.transform(references, lambda known: distance(known[part]) + known["added"]))
+    return F.when(found.isNotNull(), F.greatest(F.lit(0.0), found))

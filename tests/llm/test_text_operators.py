@@ -48,10 +48,28 @@ def test_quality_of_rare_languages(spark):
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     judged = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs).collect()}
     assert {i for i, r in judged.items() if not r.kept} == {-1, -2}
-    assert judged[2100].word_distance is not None and judged[2109].word_distance is None
+    assert judged[2100].character_distance > judged[2109].character_distance == 0
     assert quality_rules.keep_passing(docs).count() == len(rows) - 2
 
 
+def test_quality_hardly_depends_on_the_size_of_a_language(spark):
+    """Clean texts stay and noise goes whether a language has one document or more, rare or not."""
+    chance = random.Random(4)
+    common = {"en": "the of and to in is that this", "fr": "de la le et les des en un pour"}
+
+    def text(lang):
+        return " ".join(chance.choice(common[lang].split()) if i % 2 else f"{chance.choice('bdgklm')}o{chance.choice('nrst')}a" for i in range(400))
+
+    sizes = {f"fr{n}": n for n in (1, 2, 4, 5, 6, 9, 11)}
+    rows = [("en", text("en"), True) for _ in range(1960)] + [(lang, text("fr"), True) for lang, n in sizes.items() for _ in range(n)]
+    # Noise under the common language isn't vouched for by the rare one that holds nothing else.
+    rows += [("xx", " ".join(f"#{i * i}" for i in range(n, 400 + n)), None) for n in range(2)]
+    rows += [("en", " ".join(f"#{i * i}" for i in range(9, 409)), False)]
+    docs = spark.createDataFrame([(i, lang, t) for i, (lang, t, _) in enumerate(rows)], "doc_id long, lang string, text string")
+    kept = {r.doc_id: r.kept for r in quality_rules.apply_quality_rules(docs).collect()}
+    assert [i for i, (*_, good) in enumerate(rows) if good is not None and kept[i] != good] == []
+
+
 def test_html_layout():
     page = (
         "<head><title>no</title></head><p>One<p>Two <b>bold</b><ul><li>a<li>b<ul><li>c</ul></ul><ol><li>x<li>y</ol>"
