@@ -24,10 +24,16 @@ from areastats.session import ensure_checkpoint_dir
 
 #: Cells of the sketch that counts shingles, and the parts it travels in.
 SKETCH_BITS, SKETCH_PARTS = 22, 64
-#: Cells of the parity sketch and of a prefix's bitmap that travel with each class.
+#: Cells of the parity sketch that travels with each class, and of a prefix's bitmap.  Pairs that
+#: the sketch lets pass are compared by the bitmaps and by a parity sketch as large as their sets.
 PARITY_BITS, PREFIX_BITS = 512, 256
 #: Seeds of the orders; the first one supplies the candidates.
 ORDERS = (1, 2, 3)
+#: Bits of a shingle's place in the first order that name it, and how many names meet in one
+#: bucket or wait in a task.  Shingles that share a name cost time, never a link.
+NAME_BITS, BUCKET_NAMES, WAITING_NAMES = 40, 1_000_000, 1_000_000
+#: Shingles of this frequency class or a higher one are shared for certain and enter no bucket.
+FREQUENT = 16
 
 
 def jaccard_components(
@@ -59,19 +65,24 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     classes = found.where("class is not null").groupBy("class").agg(first, F.any_value("n_shingles").alias("size"))
     classes = classes.select("class", "first.doc_id", "first.text_hash", "size").checkpoint()
     frequency = frequency_classes(described.where("part is not null"))
-    # One text of each class is enough; the few others that come along repeat its rows.
+    # One text of each class is enough; the few others that come along repeat its names.
     texts = docs.withColumn("row", F.xxhash64("doc_id", "text_hash"))
     texts = mentioned(texts, classes.select(F.xxhash64("doc_id", "text_hash").alias("row"))).where("maybe").select("text")
-    prefixes = texts.mapInArrow(_prefixes(frequency, percent), "class long, prefix array<long>, marks array<long>").checkpoint()
-    members = prefixes.select(F.explode("prefix").alias("group"), "class")
-    marked = classes.join(prefixes.groupBy("class").agg(F.any_value("marks").alias("marks")), "class")
-    known = connect(docs, marked, members, _near(percent), shingle_sets, percent)
-    joined = known.join(classes.select(F.col("class").alias("node"), "doc_id"), "node")
-    lowest = joined.groupBy("root").agg(F.min("doc_id").alias("lowest"))
-    linked = joined.join(lowest, "root").select(F.col("node").alias("class"), "root", "lowest")
+    names = (classes.agg(F.sum("size")).first()[0] or 0) * (100 - percent) // 100
+    buckets = 1 + names // BUCKET_NAMES
+    prefixes = texts.withColumn("node", F.monotonically_increasing_id()).mapInArrow(_prefixes(frequency, percent, buckets), _PREFIXES).checkpoint()
+    members = prefixes.where("bucket is not null").groupBy("bucket").applyInArrow(_shared, "group long, class long, count long")
+    frequent = prefixes.select(F.explode("frequent").alias("group"), F.col("node").alias("class"), F.lit(1 << FREQUENT).cast("long").alias("count"))
+    # Row numbers stand for the classes from here on: they take a fraction of a signature's room.
+    nodes = prefixes.where("bucket is null").groupBy("class").agg(F.min_by(F.struct("node", "marks", "details"), "node").alias("first"))
+    nodes = classes.join(nodes, "class").select(F.col("first.node").alias("class"), "doc_id", "text_hash", "size", "first.marks", "first.details", F.col("class").alias("signature")).checkpoint()
+    known = connect(docs, nodes.drop("signature"), members.unionByName(frequent), _near(percent), shingle_sets, percent, _alike(percent))
+    joined = known.join(nodes.select(F.col("class").alias("node"), "doc_id", "signature"), "node")
+    lowest = joined.groupBy("root").agg(F.min("doc_id").alias("lowest"), F.min("signature").alias("copies"))
+    linked = joined.join(lowest, "root").select(F.col("signature").alias("class"), "copies", "lowest")
     named = classes.select("class", "doc_id").join(linked, "class", "left")
     named = named.select(
-        "class", F.coalesce("lowest", "doc_id").alias("component_id"), F.coalesce("root", "class").alias("copy_group")
+        "class", F.coalesce("lowest", "doc_id").alias("component_id"), F.coalesce("copies", "class").alias("copy_group")
     )
     full = found.where("class is not null").join(named, "class")
     # Documents without words carry no class, so that they do not meet in one partition.
@@ -153,13 +164,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = list(shingle_sets(batch["text"]))
         sketch.add(np.concatenate(sets))
-        yield _described(
+        yield _table(
+            _DESCRIBED_TYPES,
             doc_id=batch["doc_id"],
             text_hash=batch["text_hash"],
             n_shingles=pa.array([len(s) for s in sets], pa.int64()),
             **{"class": pa.array([signature(s) if len(s) else None for s in sets], pa.int64())},
         )
-    yield _described(**sketch.parts())
+    yield _table(_DESCRIBED_TYPES, **sketch.parts())
 
 
 _DESCRIBED = "doc_id long, text_hash long, n_shingles long, class long, part int, counts binary"
@@ -168,41 +180,116 @@ _DESCRIBED_TYPES = pa.schema(
 )
 
 
-def _described(**columns: pa.Array) -> pa.RecordBatch:
+def _table(schema: pa.Schema, **columns: pa.Array) -> pa.RecordBatch:
+    """Rows of a schema; columns that are not given are null."""
     rows = len(next(iter(columns.values())))
-    full = [columns.get(f.name, pa.nulls(rows, f.type)) for f in _DESCRIBED_TYPES]
-    return pa.record_batch(full, schema=_DESCRIBED_TYPES)
+    return pa.record_batch([columns.get(f.name, pa.nulls(rows, f.type)) for f in schema], schema=schema)
 
 
-def _prefixes(frequency: np.ndarray, percent: int):
-    """A function giving the sets of texts by their prefixes: shingles of the first order's, bitmaps of the others'."""
+_PREFIXES = "class long, node long, marks array<long>, details array<long>, frequent array<long>, bucket int, block binary"
+_PREFIXES_TYPES = pa.schema(
+    {
+        "class": pa.int64(), "node": pa.int64(), "marks": pa.list_(pa.int64()), "details": pa.list_(pa.int64()),
+        "frequent": pa.list_(pa.int64()), "bucket": pa.int32(), "block": pa.binary(),
+    }
+)
+
+
+def _prefixes(frequency: np.ndarray, percent: int, buckets: int):
+    """A function giving the sets of texts by their prefixes: names of the first order's shingles, bitmaps of the others'.
+
+    Names travel in blocks, one for each bucket and task, as they take least room together.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
         for batch in slices(batches):
-            sets = {signature(s): s for s in shingle_sets(batch["text"]) if len(s)}
-            first = [prefix(s, frequency, ORDERS[0], percent).view(np.int64) for s in sets.values()]
-            marks = [
-                np.concatenate([parity(s), *(filled(prefix(s, frequency, o, percent)) for o in ORDERS[1:])]).view(np.int64)
-                for s in sets.values()
-            ]
-            columns = [pa.array(list(sets), pa.int64()), pa.array(first, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))]
-            yield pa.record_batch(columns, ["class", "prefix", "marks"])
+            sets = {signature(s): (s, node) for s, node in zip(shingle_sets(batch["text"]), batch["node"].to_pylist(), strict=True) if len(s)}
+            marks, details, frequent = [], [], []
+            for members, node in sets.values():
+                often = frequency[_cells(members)].astype(np.uint64) << np.uint64(56)
+                first, *others = (prefix(members, often, order, percent) for order in ORDERS)
+                marks.append(parity(members).view(np.int64))
+                own = parity(members, max(PARITY_BITS, 1 << (len(members) - 1).bit_length()))
+                details.append(np.concatenate([*map(filled, others), own]).view(np.int64))
+                names = first << np.uint64(8) >> np.uint64(64 - NAME_BITS)
+                certain = first >= np.uint64(FREQUENT << 56)
+                frequent.append(names[certain].view(np.int64))
+                waiting.append((names[~certain], node))
+                held += len(names)
+            yield _table(_PREFIXES_TYPES, **{
+                "class": pa.array(list(sets), pa.int64()),
+                "node": pa.array([node for _, node in sets.values()], pa.int64()),
+                "marks": pa.array(marks, pa.list_(pa.int64())),
+                "details": pa.array(details, pa.list_(pa.int64())),
+                "frequent": pa.array(frequent, pa.list_(pa.int64())),
+            })
+            if held >= WAITING_NAMES:
+                yield _blocks(waiting, buckets)
+                waiting, held = [], 0
+        if waiting:
+            yield _blocks(waiting, buckets)
 
     return describe
 
 
+def _blocks(waiting: list[tuple[np.ndarray, int]], buckets: int) -> pa.RecordBatch:
+    """A row for each bucket with the names that fall in it, in order, and the nodes that hold them."""
+    names = np.concatenate([n for n, _ in waiting])
+    nodes = np.repeat(np.array([node for _, node in waiting], np.uint64), [len(n) for n, _ in waiting])
+    bucket = names % np.uint64(buckets)
+    order = np.lexsort((names, bucket))
+    names, nodes, bucket = names[order], nodes[order], bucket[order]
+    there, starts = np.unique(bucket, return_index=True)
+    blocks = []
+    for a, b in zip(starts, np.append(starts, len(names))[1:], strict=True):
+        # Steps between neighbours are small; with equal bytes side by side they compress well.
+        steps = np.diff(names[a:b], prepend=np.uint64(0))
+        blocks.append(pa.compress(np.stack([steps, nodes[a:b]]).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True))
+        blocks[-1] = int(b - a).to_bytes(8, "little") + blocks[-1]
+    return _table(_PREFIXES_TYPES, bucket=pa.array(there.astype(np.int32)), block=pa.array(blocks, pa.binary()))
+
+
+def _shared(table: pa.Table) -> pa.Table:
+    """The names of a bucket that several nodes hold, as rows (group, class, count)."""
+    parts = []
+    for block in table["block"].to_pylist():
+        n = int.from_bytes(block[:8], "little")
+        planes = np.frombuffer(pa.decompress(block[8:], 16 * n, "zstd"), np.uint8).reshape(8, -1)
+        steps, nodes = np.ascontiguousarray(planes.T).view(np.uint64).reshape(2, n)
+        parts.append((np.cumsum(steps, dtype=np.uint64), nodes))
+    names, nodes = (np.concatenate(x).view(np.int64) for x in zip(*parts, strict=True))
+    order = np.argsort(names, kind="stable")
+    names, nodes = names[order], nodes[order]
+    starts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+    sizes = np.diff(starts, append=len(names))
+    counts = np.repeat(sizes, sizes)
+    several = counts > 1
+    return pa.table({"group": names[several], "class": nodes[several], "count": counts[several]})
+
+
 def _near(percent: int) -> str:
-    """What every similar pair meets: close sizes, close parities and a shared prefix under every further order."""
+    """What every similar pair meets: close sizes and close parities."""
     differ = " + ".join(f"bit_count(marks[{i}] ^ marks_a[{i}])" for i in range(PARITY_BITS // 64))
-    tests = [
-        f"100 * least(size, size_a) >= {percent} * greatest(size, size_a)",
-        f"{100 + percent} * ({differ}) <= {100 - percent} * (size + size_a)",
-    ]
-    for k in range(len(ORDERS) - 1):
-        start = (PARITY_BITS + k * PREFIX_BITS) // 64
-        shared = " | ".join(f"(marks[{i}] & marks_a[{i}])" for i in range(start, start + PREFIX_BITS // 64))
-        tests.append(f"({shared}) <> 0")
-    return " and ".join(tests)
+    return f"100 * least(size, size_a) >= {percent} * greatest(size, size_a) and {_few(differ, percent)}"
+
+
+def _few(differ: str, percent: int) -> str:
+    return f"{100 + percent} * ({differ}) <= {100 - percent} * (size + size_a)"
+
+
+def _alike(percent: int) -> str:
+    """What every similar pair meets besides: a shared prefix under every further order and close parities of their own size."""
+    tests, words = [], PREFIX_BITS // 64
+    for start in range(0, words * (len(ORDERS) - 1), words):
+        tests.append("(" + " | ".join(f"(details[{i}] & details_a[{i}])" for i in range(start, start + words)) + ") <> 0")
+    start = words * (len(ORDERS) - 1)
+    least = f"(least(size(details), size(details_a)) - {start})"
+    # The halves of a sketch twice as long add up to the shorter one's cells.
+    word = lambda x: f"({x}[i] ^ if(size({x}) - {start} > {least}, {x}[i + {least}], 0L))"
+    differ = f"aggregate(sequence({start}, {start} + {least} - 1), 0, (n, i) -> n + bit_count({word('details')} ^ {word('details_a')}))"
+    far = f"greatest(size(details), size(details_a)) - {start} > 2 * {least}"
+    return " and ".join([*tests, f"({far} or {_few(differ, percent)})"])
 
 
 def parity(shingles: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
@@ -230,12 +317,11 @@ def frequency_classes(sketches: DataFrame) -> np.ndarray:
     return np.ceil(np.log2(1 + over)).astype(np.uint8)
 
 
-def prefix(shingles: np.ndarray, frequency: np.ndarray, order: int, percent: int) -> np.ndarray:
-    """The first members of a set under an order, enough that similar sets must share one."""
+def prefix(shingles: np.ndarray, often: np.ndarray, order: int, percent: int) -> np.ndarray:
+    """Places of the first members of a set under an order, enough that similar sets must share one.
+
+    ``often`` has the frequency class of each member in its highest byte, and so have the places.
+    """
     n = len(shingles)
     size = n + (-percent * n // 100) + 1
-    if n == 0:
-        return shingles
-    place = frequency[_cells(shingles)].astype(np.uint64) << np.uint64(56)
-    place |= mix(shingles, order) >> np.uint64(8)
-    return shingles[np.argpartition(place, size - 1)[:size]]
+    return np.partition(often | mix(shingles, order) >> np.uint64(8), size - 1)[:size]

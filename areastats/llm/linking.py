@@ -36,22 +36,24 @@ SLICE_ROWS, SHARE_MEMBERS = 500, 8_000_000
 Sets = Callable[[pa.Array], Iterator[np.ndarray]]
 
 
-def connect(docs: DataFrame, classes: DataFrame, members: DataFrame, near: str, sets: Sets, percent: int) -> DataFrame:
+def connect(docs: DataFrame, classes: DataFrame, members: DataFrame, near: str, sets: Sets, percent: int, alike: str = "") -> DataFrame:
     """(node, root) of the classes that have links; root is the smallest class they reach.
 
     ``docs`` are rows (doc_id, text_hash, text), ``classes`` rows (class, doc_id, text_hash, size,
-    marks) and ``members`` distinct rows (group, class).  ``near`` is a condition on ``size`` and
-    ``marks`` of one class and ``size_a`` and ``marks_a`` of the other that every similar pair
-    meets.  ``sets`` builds the set of each text.
+    marks) and ``members`` distinct rows (group, class, count) of the groups with several members;
+    those of other classes don't count.  ``near`` is a condition on ``size`` and ``marks`` of one
+    class and ``size_a`` and ``marks_a`` of the other that every similar pair meets.  ``alike`` is a second one, on ``size`` and a longer column ``details`` of ``classes``,
+    for the pairs that meet the first.  ``sets`` builds the set of each text.
     """
     facts = classes.select("class", "size", "marks")
-    shared = members.groupBy("group").count().where("count > 1")
-    members = stored(members.join(shared, "group"))
-    members = stored(members.join(members.groupBy("class").agg(F.sum("count").alias("score")), "class").select("group", "class", "score"))
+    # One row for each class keeps its groups in little room.
+    members = members.groupBy("class").agg(F.sum("count").alias("score"), F.collect_list("group").alias("groups"))
+    members = members.join(facts.select("class"), "class").checkpoint().select(F.explode("groups").alias("group"), "class", "score")
     leaders = members.groupBy("group").agg(F.max(F.struct("score", "class")).alias("lead"))
     led = members.join(leaders, "group").where("lead.class <> class")
     led = led.select(F.col("class").alias("b"), F.col("lead.class").alias("a"), F.col("lead.score").alias("score")).distinct()
     led = led.join(_named(facts, "a"), "a").join(facts.withColumnRenamed("class", "b"), "b").where(near)
+    led = _still_near(led.select("a", "b", "score", "size"), classes, alike)
     led = led.groupBy("b").agg(F.max(F.struct("score", "a", "size")).alias("lead"))
     led = stored(led.select("lead.a", "b", "lead.size"))
     compared = differences(with_texts(docs, classes, led.select("a", "b")), sets, percent).checkpoint()
@@ -74,8 +76,9 @@ def connect(docs: DataFrame, classes: DataFrame, members: DataFrame, near: str,
             rest.join(facts, "class")
             .join(chosen.select("group", *(F.col(c).alias(f"{c}_a") for c in ("class", "leader", "root", "size", "marks"))), "group")
             .where("root <> root_a and leader <> leader_a and leader <> class_a and leader_a <> class").where(near)
-            .select(F.greatest("class", "class_a").alias("b"), F.least("class", "class_a").alias("a")).distinct().checkpoint()
+            .select(F.greatest("class", "class_a").alias("b"), F.least("class", "class_a").alias("a")).distinct()
         )
+        pairs = _still_near(pairs, classes, alike).checkpoint()
         if not pairs.isEmpty():
             found = differences(with_texts(docs, classes, pairs), sets, percent).where("linked").select("a", "b")
             known = components(known.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found))
@@ -91,6 +94,16 @@ def _named(facts: DataFrame, side: str) -> DataFrame:
     return facts.select(F.col("class").alias(side), F.col("size").alias("size_a"), F.col("marks").alias("marks_a"))
 
 
+def _still_near(pairs: DataFrame, classes: DataFrame, alike: str) -> DataFrame:
+    """The rows of ``pairs`` (a, b and others) that meet the condition ``alike``, if there is one."""
+    if not alike:
+        return pairs
+    details = classes.select("class", F.col("size").alias("n"), "details")
+    both = pairs.join(details.toDF("a", "n_a", "details_a"), "a").join(details.toDF("b", "n_b", "details_b"), "b")
+    both = both.select(F.struct(*pairs.columns).alias("pair"), F.col("n_a").alias("size_a"), "details_a", F.col("n_b").alias("size"), F.col("details_b").alias("details"))
+    return both.where(alike).select("pair.*")
+
+
 def _among_followers(compared: DataFrame, led: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) among the followers of each leader that keep its similar followers connected.
 

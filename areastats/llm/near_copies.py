@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from areastats.llm.components import stored
 from areastats.llm.linking import connect, slices
 from areastats.llm.shingles import mix, shingle_sets, signature
 from areastats.session import ensure_checkpoint_dir
@@ -68,6 +69,7 @@ def near_copies(
     classes = classes.select("class", "first.doc_id", "first.text_hash", "size", "marks", "bands").checkpoint()
     # Classes of one document and of many count alike from here on.
     members = classes.select(F.explode("bands").alias("group"), "class")
+    members = stored(members.join(members.groupBy("group").count().where("count > 1"), "group"))
     differ = " + ".join(f"bit_count(marks[{i}] ^ marks_a[{i}])" for i in range(COORDINATES // 64))
     near = f"100 * least(size, size_a) >= {percent} * greatest(size, size_a) and {differ} <= {most_different_bits(percent)}"
     sets = lambda texts: shingle_sets(texts, words)

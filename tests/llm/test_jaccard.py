@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from areastats.llm import jaccard
@@ -108,3 +109,39 @@ def test_one_document_of_each_component_stays(spark):
     kept = jaccard.drop_similar(docs)
     assert kept.columns == docs.columns
     assert sorted(r.row for r in kept.collect()) == ["a", "b", "d", "f", "g", "h", "i"]
+
+
+def test_details_tell_long_unrelated_texts_apart_and_keep_similar_ones(spark):
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 1 << 63, 9000, dtype=np.uint64)
+    often = np.zeros(len(pool), np.uint64)
+
+    def row(members):
+        marks = [jaccard.filled(jaccard.prefix(members, often[: len(members)], o, 80)) for o in jaccard.ORDERS[1:]]
+        own = jaccard.parity(members, 1 << (len(members) - 1).bit_length())
+        return len(members), jaccard.parity(members).view(np.int64).tolist(), np.concatenate([*marks, own]).view(np.int64).tolist()
+
+    # Sets of 2,000 and 2,200 members have sketches of different lengths.
+    pairs = {"similar": (pool[:2000], pool[:2200]), "same length": (pool[:2000], pool[100:2040]), "unrelated": (pool[:2000], pool[4000:6200])}
+    rows = [(name, *row(x), *row(y)) for name, (x, y) in pairs.items()]
+    kinds = "name string, size long, marks array<long>, details array<long>, size_a long, marks_a array<long>, details_a array<long>"
+    table = spark.createDataFrame(rows, kinds)
+    assert {r.name for r in table.where(jaccard._alike(80)).collect()} == {"similar", "same length"}
+
+
+def test_frequent_shingles_link_outside_the_buckets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "FREQUENT", 0)
+    rows = made_up_texts()[:60]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in jaccard_components(docs).collect()) == all_pairs(rows)
+
+
+def test_names_take_a_third_of_plain_rows():
+    rng = np.random.default_rng(8)
+    names = [np.unique(rng.integers(0, 1 << 38, 180, dtype=np.uint64)) for _ in range(2000)]
+    names[7] = names[3]
+    blocks = jaccard._blocks([(n, node) for node, n in enumerate(names)], 4)
+    assert sum(len(b) for b in blocks["block"].to_pylist()) * 3 < 16 * sum(map(len, names))
+    found = [jaccard._shared(pa.table({"block": [b]})) for b in blocks["block"].to_pylist()]
+    held = {(g, c) for t in found for g, c in zip(t["group"].to_pylist(), t["class"].to_pylist(), strict=True)}
+    assert {(int(n), node) for n in names[3] for node in (3, 7)} <= held
