@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastats.llm.linking import slices
-from areastats.session import fresh_folder
+from areastats.session import fresh_folder, limit_batch_rows
 
 #: Texts encoded together, and pairs that a task gathers before it passes their counts on.
 SLICE_ROWS, WAITING_PAIRS = 200, 1_000_000
+#: Texts, or their tokens, that Spark and Python hold at a time for a task.
+BATCH_ROWS = 1_000
 #: Pairs with more than one in so many of all uncommon links; there are fewer than this many.
 FREQUENT = 500_000
 
@@ -143,7 +145,11 @@ def encode_both(docs: DataFrame, a: str, b: str, id_col: str = "doc_id", text_co
     Rows with a ``row`` number stand for one input row each: ``doc_id`` and the token ids ``a`` and
     ``b`` (empty for null, empty and changed texts; repeated rows come as often as they are).  Rows
     without one hold counts of links: ``a``, ``b`` and ``times`` of the same length.
+
+    The session passes at most ``BATCH_ROWS`` rows at a time to Python from then on, as the tokens
+    of more texts would take hundreds of megabytes on either side.
     """
+    limit_batch_rows(docs.sparkSession, BATCH_ROWS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = vocabularies(a, b)

@@ -3,9 +3,11 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from areastats.llm import alignment
+from areastats.session import BATCH_ROWS_KEY
 
 TEXTS = [
     "The cat sat on the mat.", "the cat sat on the mat, again and again", "", None, " ", "  two  blanks\n\n\tand tabs ",
@@ -69,3 +71,14 @@ def test_empty_table(spark, files):
     stored = alignment.encode_both(spark.createDataFrame([], "doc_id long, text string"), *files)
     assert alignment.token_groups(stored, *files).collect() == []
     assert alignment.link_scores(stored, *files).collect() == []
+
+
+def test_few_rows_travel_together(spark, files):
+    before = spark.conf.get(BATCH_ROWS_KEY)
+    spark.conf.set(BATCH_ROWS_KEY, "10000")
+    try:
+        alignment.encode_both(spark.createDataFrame([(1, "a text")], "doc_id long, text string"), *files)
+        sizes = lambda batches: (pa.record_batch([pa.array([b.num_rows], pa.int64())], ["n"]) for b in batches)
+        assert max(r.n for r in spark.range(0, 5000, 1, 1).mapInArrow(sizes, "n long").collect()) <= alignment.BATCH_ROWS
+    finally:
+        spark.conf.set(BATCH_ROWS_KEY, before)
