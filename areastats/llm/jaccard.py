@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areastats.llm.linking import connect, mentioned, slices
-from areastats.llm.shingles import mix, shingle_sets, signature
+from areastats.llm.shingles import mix, shingle_sets, signatures
 from areastats.session import ensure_checkpoint_dir
 
 #: Cells of the sketch that counts shingles, and the parts it travels in.
@@ -71,7 +71,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     names = (classes.agg(F.sum("size")).first()[0] or 0) * (100 - percent) // 100
     buckets = 1 + names // BUCKET_NAMES
     prefixes = texts.withColumn("node", F.monotonically_increasing_id()).mapInArrow(_prefixes(frequency, percent, buckets), _PREFIXES).checkpoint()
-    members = prefixes.where("bucket is not null").groupBy("bucket").applyInArrow(_shared, "group long, class long, count long")
+    members = prefixes.where("bucket is not null").groupBy("bucket").applyInArrow(lambda block: _merged(_shared(block)), "group long, class long, count long")
     frequent = prefixes.select(F.explode("frequent").alias("group"), F.col("node").alias("class"), F.lit(1 << FREQUENT).cast("long").alias("count"))
     # Row numbers stand for the classes from here on: they take a fraction of a signature's room.
     nodes = prefixes.where("bucket is null").groupBy("class").agg(F.min_by(F.struct("node", "marks", "details"), "node").alias("first"))
@@ -169,7 +169,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc_id=batch["doc_id"],
             text_hash=batch["text_hash"],
             n_shingles=pa.array([len(s) for s in sets], pa.int64()),
-            **{"class": pa.array([signature(s) if len(s) else None for s in sets], pa.int64())},
+            **{"class": pa.array(signatures(sets), mask=np.array([not len(s) for s in sets]))},
         )
     yield _table(_DESCRIBED_TYPES, **sketch.parts())
 
@@ -204,25 +204,32 @@ def _prefixes(frequency: np.ndarray, percent: int, buckets: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
         for batch in slices(batches):
-            sets = {signature(s): (s, node) for s, node in zip(shingle_sets(batch["text"]), batch["node"].to_pylist(), strict=True) if len(s)}
-            marks, details, frequent = [], [], []
-            for members, node in sets.values():
-                often = frequency[_cells(members)].astype(np.uint64) << np.uint64(56)
-                first, *others = (prefix(members, often, order, percent) for order in ORDERS)
-                marks.append(parity(members).view(np.int64))
-                own = parity(members, max(PARITY_BITS, 1 << (len(members) - 1).bit_length()))
-                details.append(np.concatenate([*map(filled, others), own]).view(np.int64))
-                names = first << np.uint64(8) >> np.uint64(64 - NAME_BITS)
-                certain = first >= np.uint64(FREQUENT << 56)
-                frequent.append(names[certain].view(np.int64))
-                waiting.append((names[~certain], node))
-                held += len(names)
+            sets = list(shingle_sets(batch["text"]))
+            classes, firsts = np.unique(signatures(sets), return_index=True)
+            rows = [(c, i) for c, i in zip(classes.tolist(), firsts.tolist(), strict=True) if len(sets[i])]
+            if not rows:
+                continue
+            sets, nodes = [sets[i] for _, i in rows], batch["node"].to_numpy()[[i for _, i in rows]]
+            ends = np.cumsum([len(s) for s in sets])[:-1]
+            members = np.concatenate(sets)
+            often = frequency[_cells(members)].astype(np.uint64) << np.uint64(56)
+            first, *others = ([_first(p, percent) for p in np.split(_places(members, often, order), ends)] for order in ORDERS)
+            own = [parity(s, max(PARITY_BITS, 1 << (len(s) - 1).bit_length())) for s in sets]
+            # Cells of a longer sketch that fall on one of a shorter sketch add up to it.
+            marks = [np.bitwise_xor.reduce(o.reshape(-1, PARITY_BITS // 8)) for o in own]
+            details = [np.concatenate([*map(filled, prefixes), o]) for *prefixes, o in zip(*others, own, strict=True)]
+            sizes = np.array([len(p) for p in first])
+            first, holders = np.concatenate(first), np.repeat(nodes, sizes)
+            names = first << np.uint64(8) >> np.uint64(64 - NAME_BITS)
+            certain = first >= np.uint64(FREQUENT << 56)
+            waiting.append((names[~certain], holders[~certain]))
+            held += len(waiting[-1][0])
             yield _table(_PREFIXES_TYPES, **{
-                "class": pa.array(list(sets), pa.int64()),
-                "node": pa.array([node for _, node in sets.values()], pa.int64()),
-                "marks": pa.array(marks, pa.list_(pa.int64())),
-                "details": pa.array(details, pa.list_(pa.int64())),
-                "frequent": pa.array(frequent, pa.list_(pa.int64())),
+                "class": pa.array([c for c, _ in rows], pa.int64()),
+                "node": pa.array(nodes, pa.int64()),
+                "marks": _lists(np.concatenate(marks), [len(m) // 8 for m in marks]),
+                "details": _lists(np.concatenate(details), [len(d) // 8 for d in details]),
+                "frequent": _lists(names[certain], np.add.reduceat(certain, np.cumsum(sizes) - sizes, dtype=np.int64)),
             })
             if held >= WAITING_NAMES:
                 yield _blocks(waiting, buckets)
@@ -233,12 +240,19 @@ def _prefixes(frequency: np.ndarray, percent: int, buckets: int):
     return describe
 
 
-def _blocks(waiting: list[tuple[np.ndarray, int]], buckets: int) -> pa.RecordBatch:
+def _lists(values: np.ndarray, sizes) -> pa.Array:
+    """A column of lists of the given sizes, from the bytes of all their 64-bit numbers."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
+
+
+def _blocks(waiting: list[tuple[np.ndarray, np.ndarray | int]], buckets: int) -> pa.RecordBatch:
     """A row for each bucket with the names that fall in it, in order, and the nodes that hold them."""
     names = np.concatenate([n for n, _ in waiting])
-    nodes = np.repeat(np.array([node for _, node in waiting], np.uint64), [len(n) for n, _ in waiting])
+    nodes = np.concatenate([np.broadcast_to(node, len(n)) for n, node in waiting]).astype(np.uint64)
     bucket = names % np.uint64(buckets)
-    order = np.lexsort((names, bucket))
+    # Names leave the highest bits free for the bucket.
+    order = np.argsort(bucket << np.uint64(NAME_BITS) | names)
     names, nodes, bucket = names[order], nodes[order], bucket[order]
     there, starts = np.unique(bucket, return_index=True)
     blocks = []
@@ -268,6 +282,26 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({"group": names[several], "class": nodes[several], "count": counts[several]})
 
 
+def _merged(rows: pa.Table) -> pa.Table:
+    """The rows of ``_shared`` with one group for all names that the same nodes hold.
+
+    Copies share many names, and one of them says as much as all.  The group's number comes from
+    its nodes, so equal groups of different buckets get the same one; ``count`` adds up.
+    """
+    names, nodes, counts = (rows[c].to_numpy() for c in ("group", "class", "count"))
+    if not len(names):
+        return rows
+    starts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+    sizes = np.diff(starts, append=len(names))
+    held = mix(np.add.reduceat(mix(nodes.view(np.uint64), 21), starts), 22).view(np.int64)
+    _, firsts, times = np.unique(held, return_index=True, return_counts=True)
+    repeats = np.zeros(len(starts), np.int64)
+    repeats[firsts] = times
+    repeats = np.repeat(repeats, sizes)
+    kept = repeats > 0
+    return pa.table({"group": np.repeat(held, sizes)[kept], "class": nodes[kept], "count": (counts * repeats)[kept]})
+
+
 def _near(percent: int) -> str:
     """What every similar pair meets: close sizes and close parities."""
     differ = " + ".join(f"bit_count(marks[{i}] ^ marks_a[{i}])" for i in range(PARITY_BITS // 64))
@@ -322,6 +356,13 @@ def prefix(shingles: np.ndarray, often: np.ndarray, order: int, percent: int) ->
 
     ``often`` has the frequency class of each member in its highest byte, and so have the places.
     """
-    n = len(shingles)
-    size = n + (-percent * n // 100) + 1
-    return np.partition(often | mix(shingles, order) >> np.uint64(8), size - 1)[:size]
+    return _first(_places(shingles, often, order), percent)
+
+
+def _places(shingles: np.ndarray, often: np.ndarray, order: int) -> np.ndarray:
+    return often | mix(shingles, order) >> np.uint64(8)
+
+
+def _first(places: np.ndarray, percent: int) -> np.ndarray:
+    size = len(places) + (-percent * len(places) // 100) + 1
+    return np.partition(places, size - 1)[:size]

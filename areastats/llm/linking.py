@@ -47,7 +47,7 @@ def connect(docs: DataFrame, classes: DataFrame, members: DataFrame, near: str,
     """
     facts = classes.select("class", "size", "marks")
     # One row for each class keeps its groups in little room.
-    members = members.groupBy("class").agg(F.sum("count").alias("score"), F.collect_list("group").alias("groups"))
+    members = members.groupBy("class").agg(F.sum("count").alias("score"), F.collect_set("group").alias("groups"))
     members = members.join(facts.select("class"), "class").checkpoint().select(F.explode("groups").alias("group"), "class", "score")
     leaders = members.groupBy("group").agg(F.max(F.struct("score", "class")).alias("lead"))
     led = members.join(leaders, "group").where("lead.class <> class")

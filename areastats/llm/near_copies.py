@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from areastats.llm.components import stored
 from areastats.llm.linking import connect, slices
-from areastats.llm.shingles import mix, shingle_sets, signature
+from areastats.llm.shingles import mix, shingle_sets, signatures
 from areastats.session import ensure_checkpoint_dir
 
 #: Bands of a sketch and coordinates of each.  Of pairs with a similarity of 0.85 they miss one
@@ -55,7 +55,7 @@ def near_copies(
             values = sketches(sets)
             columns = {
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "class": pa.array([signature(s) if len(s) else None for s in sets], pa.int64()),
+                "class": pa.array(signatures(sets), mask=np.array([not len(s) for s in sets])),
                 "marks": pa.array(list(_marks(values)), pa.list_(pa.int64())),
                 "bands": pa.array(list(_bands(values)), pa.list_(pa.int64())),
             }

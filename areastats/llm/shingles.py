@@ -14,12 +14,13 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-#: Bytes hashed at a time; bounds the memory a batch of long texts needs.
-SEGMENT_BYTES = 1 << 21
+#: Bytes hashed at a time; few enough for a processor's cache.
+SEGMENT_BYTES = 1 << 16
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
+_SEED = 0xD6E8FEB86659FD93
 _BYTE_VALUE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 _SLOT = np.random.default_rng(5).integers(1, 1 << 63, SHINGLE_WORDS + 1, dtype=np.uint64) | np.uint64(1)
@@ -27,10 +28,24 @@ _SLOT = np.random.default_rng(5).integers(1, 1 << 63, SHINGLE_WORDS + 1, dtype=n
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit finalizer; different seeds give unrelated orders of the same values."""
-    x = values ^ np.uint64(seed * 0xD6E8FEB86659FD93 & 0xFFFFFFFFFFFFFFFF)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = values ^ np.uint64(seed * _SEED & 0xFFFFFFFFFFFFFFFF)
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of an odd number, from 1 on."""
+    power = np.full(n, base, np.uint64)
+    power[0] = 1
+    return np.multiply.accumulate(power)
+
+
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_POWERS, _INVERSE_POWERS = _powers(_BASE, SEGMENT_BYTES), _powers(_INVERSE, SEGMENT_BYTES)
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,22 +76,17 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + SEGMENT_BYTES, "right")))
         low = starts[i]
         part = data[low : ends[j - 1]]
-        power = np.full(len(part) + 1, _BASE, np.uint64)
-        power[0] = 1
-        power = np.multiply.accumulate(power)
+        power, inverse = _POWERS, _INVERSE_POWERS
+        if len(part) > len(power):  # one long word
+            power, inverse = _powers(_BASE, len(part)), _powers(_INVERSE, 1)
         total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[part] * power[:-1], out=total[1:])
-        # Multiplying up to the segment's end makes equal words equal wherever they stand.
-        hashes[i:j] = (total[ends[i:j] - low] - total[starts[i:j] - low]) * power[len(part) - (starts[i:j] - low)]
-        hashes[i:j] *= _inverse_power(len(part))
+        np.cumsum(_BYTE_VALUE[part] * power[: len(part)], out=total[1:])
+        # Dividing by the power at its start makes equal words equal wherever they stand.
+        hashes[i:j] = (total[ends[i:j] - low] - total[starts[i:j] - low]) * inverse[starts[i:j] - low]
         i = j
     return mix(hashes), bounds
 
 
-def _inverse_power(n: int) -> np.uint64:
-    return np.uint64(pow(pow(_BASE, -1, 1 << 64), n, 1 << 64))
-
-
 def shingle_sets(column: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """For each text, the sorted hashes of its distinct shingles of ``width`` words, five at most."""
     data, offsets = text_buffers(column)
@@ -87,13 +97,25 @@ def shingle_sets(column: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.nd
     windows = mix(windows, width)
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         if b - a >= width:
-            yield np.unique(windows[a : b - width + 1])
+            members = np.sort(windows[a : b - width + 1])
+            repeated = members[1:] == members[:-1]
+            yield np.delete(members, np.flatnonzero(repeated)) if repeated.any() else members
         elif b > a:
             yield mix((words[a:b] * _SLOT[: b - a]).sum(keepdims=True), b - a)
         else:
             yield np.zeros(0, np.uint64)
 
 
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit signature of each set: equal sets have equal signatures, that of the empty set is 0."""
+    sizes = np.array([len(s) for s in sets], np.int64)
+    ends = np.cumsum(sizes)
+    total = np.zeros(sizes.sum() + 1, np.uint64)
+    np.cumsum(mix(np.concatenate([*sets, total[:0]]), 11), out=total[1:])
+    found = mix((total[ends] - total[ends - sizes]) ^ sizes.astype(np.uint64) * np.uint64(_SEED))
+    return np.where(sizes > 0, found, np.uint64(0)).view(np.int64)
+
+
 def signature(shingles: np.ndarray) -> int:
-    """A 64-bit signature of a set: equal sets have equal signatures."""
-    return int(mix(mix(shingles, 11).sum(keepdims=True), len(shingles)).view(np.int64)[0]) if len(shingles) else 0
+    """The signature of one set."""
+    return int(signatures([shingles])[0])

@@ -10,6 +10,7 @@ import pytest
 from areastats.llm import jaccard
 from areastats.llm.components import components
 from areastats.llm.jaccard import jaccard_components
+from areastats.llm.shingles import signature, signatures
 
 
 def shingles(text, width=5):
@@ -145,3 +146,23 @@ def test_names_take_a_third_of_plain_rows():
     found = [jaccard._shared(pa.table({"block": [b]})) for b in blocks["block"].to_pylist()]
     held = {(g, c) for t in found for g, c in zip(t["group"].to_pylist(), t["class"].to_pylist(), strict=True)}
     assert {(int(n), node) for n in names[3] for node in (3, 7)} <= held
+
+
+def test_names_of_the_same_copies_make_one_group():
+    # Nodes 1 and 2 share 50 names of their own and 10 with node 3; both kinds lie in several buckets.
+    names = [np.arange(60, dtype=np.uint64), np.arange(60, dtype=np.uint64), np.arange(50, 70, dtype=np.uint64)]
+    blocks = jaccard._blocks([(n, node) for node, n in enumerate(names, 1)], 4)["block"].to_pylist()
+    found = pa.concat_tables([jaccard._merged(jaccard._shared(pa.table({"block": [b]}))) for b in blocks])
+    held = {}
+    for group, node in zip(found["group"].to_pylist(), found["class"].to_pylist(), strict=True):
+        held.setdefault(group, set()).add(node)
+    assert sorted(map(sorted, held.values())) == [[1, 2], [1, 2, 3]]
+    score = found.group_by("class").aggregate([("count", "sum")]).to_pydict()
+    assert dict(zip(score["class"], score["count_sum"], strict=True)) == {1: 130, 2: 130, 3: 30}
+
+
+def test_signatures_of_a_batch_equal_those_of_single_sets():
+    sets = [np.array(s, np.uint64) for s in ([], [3], [3, 4], [], [4], [3, 4], [])]
+    found = signatures(sets).tolist()
+    assert found == [signature(s) for s in sets]
+    assert found[2] == found[5] and len(set(found)) == 4 and found[0] == 0
